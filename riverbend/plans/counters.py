@@ -211,3 +211,5 @@ SELECT 1 AS side, tick_id AS source_id, value AS num, NULL::VARCHAR AS text FROM
 UNION ALL
 SELECT 2, sale_id, NULL::BIGINT, '_' || category FROM category_sales
 """
+
+MOD_PLACEMENT_DUCKDB = "SELECT tick_id, key, value, ((key % 5 + 5) % 5)::INT AS partition FROM counter_ticks"

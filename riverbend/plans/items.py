@@ -86,7 +86,7 @@ def kafka_item_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 # DuckDB statements stating what the item jobs return, used to check them.
 SLIDING_TOP_ITEMS_DUCKDB = """
-WITH ev AS (SELECT decode(msg_value) AS item, epoch_ms(msg_time) // 5000 AS p FROM item_messages
+WITH ev AS (SELECT decode(msg_value) AS item, (epoch_us(msg_time) // 1000) // 5000 AS p FROM item_messages
             WHERE msg_value IS NOT NULL),
 pc AS (SELECT item, p, count(*) AS c FROM ev GROUP BY ALL),
 wins AS (SELECT DISTINCT unnest(range(p - 719, p + 1)) AS s FROM pc),
@@ -98,7 +98,7 @@ SELECT make_timestamp(s * 5000 * 1000) AS window_start, make_timestamp((s * 5000
 
 HOURLY_ITEM_COUNTS_DUCKDB = r"""
 WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM item_messages),
-n AS (SELECT make_timestamp((epoch_ms(msg_time) // 3600000) * 3600000 * 1000) AS hour_start,
+n AS (SELECT make_timestamp(((epoch_us(msg_time) // 1000) // 3600000) * 3600000 * 1000) AS hour_start,
              lower(regexp_replace(decode(msg_value), '^\s+|\s+$', '', 'g')) AS item FROM d)
 SELECT hour_start, item, count(*)::BIGINT AS sales FROM n WHERE item IS NOT NULL AND item <> '' GROUP BY ALL
 """

@@ -149,7 +149,7 @@ FROM category_sales
 """
 
 HOURLY_QUANTITY_LISTS_DUCKDB = """
-SELECT category, make_timestamp((epoch_ms(sold_at) // 3600000) * 3600000 * 1000) AS hour_start,
+SELECT category, make_timestamp(((epoch_us(sold_at) // 1000) // 3600000) * 3600000 * 1000) AS hour_start,
        list_sort(coalesce(list(quantity) FILTER (WHERE quantity IS NOT NULL), [])) AS quantities,
        count(quantity)::INT AS size, min(quantity) AS smallest, max(quantity) AS largest
 FROM category_sales GROUP BY ALL
@@ -158,3 +158,5 @@ FROM category_sales GROUP BY ALL
 CATEGORY_CITY_CROSS_DUCKDB = """
 SELECT city_id, city, category FROM cities CROSS JOIN (SELECT DISTINCT category FROM category_sales)
 """
+
+ALL_SALE_ROWS_DUCKDB = "SELECT sale_id, category, quantity, sold_at FROM category_sales"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbend.functions.times import epoch_ms, floor_ms, parse_event_time
+from riverbend.functions.times import epoch_ms, floor_ms, format_event_time, parse_event_time
 from riverbend.operators.ordered import ordered_prefix
 from riverbend.operators.partitioning import hash_partition, range_partition, rebalance
 from riverbend.session import work_dir
@@ -202,6 +202,19 @@ def trade_window_counts_ascending(spark: SparkSession, base_dir: str) -> DataFra
     return ascending_window_counts(_trades(spark, base_dir))
 
 
+def time_column_transforms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(quote_id, event_time, event_ms, text_again, arrival_lag_ms) parsed from quote time text.
+
+    Text not exactly in the feed format parses to NULL, and so do the
+    columns derived from it.
+    """
+    q = _quotes(spark, base_dir, "quote_id", "md_time", "received_at")
+    et = parse_event_time("md_time")
+    lag = F.call_function("div", F.unix_micros("received_at") - F.unix_micros(et), F.lit(1000).cast("bigint"))
+    return q.select("quote_id", et.alias("event_time"), epoch_ms(et).alias("event_ms"),
+                    format_event_time(et).alias("text_again"), lag.alias("arrival_lag_ms"))
+
+
 def typed_trades(trades: DataFrame) -> DataFrame:
     """Trades with ``event_time`` parsed from ``tx_time`` (NULL when not exactly the feed format)."""
     return trades.select("trade_id", parse_event_time("tx_time").alias("event_time"), "tx_time", "tx_code",
@@ -227,10 +240,10 @@ _TX_MS = "epoch_ms(try_strptime(tx_time, '%Y-%m-%d %H:%M:%S.%g'))"
 _MD_MS = "epoch_ms(try_strptime(md_time, '%Y-%m-%d %H:%M:%S.%g'))"
 
 TIMED_TRADES_DUCKDB = f"""
-CREATE OR REPLACE TEMP VIEW tt AS SELECT *, tx_code AS code, {_TX_MS} AS ms, ({_TX_MS} // 3000) * 3000 AS ws
-FROM trades WHERE {_VALID_TX};
-CREATE OR REPLACE TEMP VIEW tq AS SELECT *, md_code AS code, {_MD_MS} AS ms, ({_MD_MS} // 3000) * 3000 AS ws
-FROM quotes WHERE {_VALID_MD};
+WITH tt AS (SELECT *, tx_code AS code, {_TX_MS} AS ms, ({_TX_MS} // 3000) * 3000 AS ws
+            FROM trades WHERE {_VALID_TX} AND {_TX_MS} IS NOT NULL),
+tq AS (SELECT *, md_code AS code, {_MD_MS} AS ms, ({_MD_MS} // 3000) * 3000 AS ws
+       FROM quotes WHERE {_VALID_MD} AND {_MD_MS} IS NOT NULL)
 """
 
 FEED_UNION_DUCKDB = """
@@ -294,3 +307,15 @@ SELECT DISTINCT trade_id,
        tx_time, tx_code, tx_value, received_at
 FROM trades
 """
+
+TIME_TRANSFORMS_DUCKDB = r"""
+WITH q AS (
+  SELECT quote_id, received_at,
+         CASE WHEN regexp_full_match(md_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}')
+              THEN try_strptime(md_time, '%Y-%m-%d %H:%M:%S.%g') END AS et FROM quotes)
+SELECT quote_id, et::TIMESTAMPTZ AS event_time, epoch_ms(et) AS event_ms, strftime(et, '%Y-%m-%d %H:%M:%S.%g') AS text_again,
+       (epoch_us(received_at) - epoch_us(et)) // 1000 AS arrival_lag_ms
+FROM q
+"""
+
+ALL_TRADE_ROWS_DUCKDB = "SELECT trade_id, tx_time, tx_code, tx_value, received_at FROM trades"
