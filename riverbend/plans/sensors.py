@@ -100,6 +100,11 @@ def multi_feed_window_summary(spark: SparkSession, base_dir: str, out_dir: str |
     return L.window_summary(landed, "key", "ms", WINDOW_MS)
 
 
+def multi_feed_late_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(line_id, feed, key, event_time): the lines the multi-feed job routes to its late output."""
+    return multi_feed_late_lines(multi_feed_classification(spark, base_dir))
+
+
 def sensor_watermark_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """(line_id, key, event_time, window_start, watermark, status) per valid line, 2 s lateness."""
     c = classified_lines(spark, base_dir, LATENESS_MS)
@@ -186,7 +191,7 @@ FROM reading_lines r LEFT JOIN (
 GROUP BY r.feed
 """
 
-MULTI_FEED_SUMMARY_DUCKDB = r"""
+_MULTI_FEED_CLASSIFIED = r"""
 WITH parsed AS (
   SELECT line_id, feed, received_at, line, string_split(line, ',') AS parts FROM reading_lines
 ), valid AS (
@@ -202,7 +207,14 @@ per_feed AS (
 classified AS (
   SELECT v.*, w.watermark, (ms // 3000) * 3000 - CASE WHEN ms % 3000 < 0 THEN 3000 ELSE 0 END AS ws FROM valid v JOIN wm w USING (line_id)
 )
+"""
+
+MULTI_FEED_SUMMARY_DUCKDB = _MULTI_FEED_CLASSIFIED + """
 SELECT key, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3000) * 1000) AS window_end,
        count(*)::BIGINT AS rows, make_timestamp(min(ms) * 1000) AS first_time, make_timestamp(max(ms) * 1000) AS last_time
 FROM classified WHERE watermark < ws + 3000 - 1 GROUP BY key, ws
 """
+
+MULTI_FEED_LATE_DUCKDB = _MULTI_FEED_CLASSIFIED + """
+SELECT line_id, feed, key, make_timestamp(ms * 1000) AS event_time FROM classified WHERE watermark >= ws + 3000 - 1
+"""

@@ -89,8 +89,8 @@ def stream_trade_quote_join_csv(spark: SparkSession, base_dir: str, out_dir: str
         trades = trades.withWatermark("t_arrival", time_bound)
         quotes = quotes.withWatermark("q_arrival", time_bound)
         joined = trades.join(quotes, F.expr(
-            f"tx_code = md_code AND q_arrival BETWEEN t_arrival - INTERVAL {time_bound} "
-            f"AND t_arrival + INTERVAL {time_bound}")).select("tx_time", "tx_code", "tx_value")
+            f"tx_code = md_code AND q_arrival >= t_arrival - INTERVAL {time_bound} "
+            f"AND q_arrival <= t_arrival + INTERVAL {time_bound}")).select("tx_time", "tx_code", "tx_value")
     else:
         trades.createOrReplaceTempView("trades_stream")
         quotes.createOrReplaceTempView("quotes_stream")
@@ -100,6 +100,15 @@ def stream_trade_quote_join_csv(spark: SparkSession, base_dir: str, out_dir: str
     return read_csv(spark, f"{work}/csv", "tx_time string, tx_code string, tx_value double")
 
 
+def trade_quote_bounded_stream_join(spark: SparkSession, base_dir: str, bound_seconds: int = 60) -> DataFrame:
+    """The stream-stream code join limited to quotes arriving within ``bound_seconds`` of the trade.
+
+    Watermarks on both arrival times let Spark drop join state older than the
+    bound, so state stays proportional to the bound instead of the stream.
+    """
+    return stream_trade_quote_join_csv(spark, base_dir, time_bound=f"{bound_seconds} seconds")
+
+
 def timed_trades(trades: DataFrame) -> DataFrame:
     """Trades with a valid event time, plus ``ms`` and the 3 s ``ws`` (window start, ms)."""
     ms = epoch_ms(parse_event_time("tx_time"))
@@ -319,3 +328,8 @@ FROM q
 """
 
 ALL_TRADE_ROWS_DUCKDB = "SELECT trade_id, tx_time, tx_code, tx_value, received_at FROM trades"
+
+BOUNDED_CODE_JOIN_DUCKDB = """
+SELECT tx_time, tx_code, tx_value FROM trades JOIN quotes ON tx_code = md_code
+AND quotes.received_at BETWEEN trades.received_at - INTERVAL 60 SECOND AND trades.received_at + INTERVAL 60 SECOND
+"""
