@@ -1,39 +1,77 @@
 """Window callbacks: a user function sees the key, the window bounds and all its rows.
 
 Built-in aggregates are preferred whenever they express the result; this is
-for logic that needs the whole window at once.  Grouping is by key *and*
-window, so a hot key is cut into bounded time slices, and each call runs in
-pandas on Arrow batches.
+for logic that needs the whole window at once.
+
+Rows are hash-partitioned on (key, window) and sorted inside each partition,
+so the rows of one window arrive contiguously.  A ``mapInPandas`` task then
+walks its Arrow batches, cuts them at group boundaries and calls the function
+once per complete window; a window that continues into the next batch is
+carried over.  Only one window's rows are ever held at a time beyond the
+current batch, and there is no per-window round trip between the JVM and
+Python.  A hot key is cut into bounded time slices by the window itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbend.functions.times import floor_ms
 
+_WS = "_ws"
+
+
+def _group_bounds(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
+    """Start offsets of the runs of equal ``cols`` values in a sorted frame, plus its length."""
+    n = len(pdf)
+    if n == 0:
+        return np.array([0])
+    change = np.zeros(n, dtype=bool)
+    change[0] = True
+    for c in cols:
+        v = pdf[c].to_numpy()
+        change[1:] |= v[1:] != v[:-1]
+    return np.append(np.flatnonzero(change), n)
+
 
 def window_process(df: DataFrame, ms: str | Column, size_ms: int, keys: Sequence[str],
                    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], dict],
-                   schema: str) -> DataFrame:
+                   schema: str, num_partitions: int | None = None) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and tumbling window.
 
     ``fn`` returns one output row as a dict matching ``schema``.
     """
     m = F.col(ms) if isinstance(ms, str) else ms
-    tagged = df.withColumn("_ws", floor_ms(m, size_ms))
     key_list = list(keys)
+    group_cols = [*key_list, _WS]
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = (df.withColumn(_WS, floor_ms(m, size_ms))
+                .repartition(n, *group_cols)
+                .sortWithinPartitions(*group_cols))
 
-    def per_window(pdf: pd.DataFrame) -> pd.DataFrame:
-        start_ms = int(pdf["_ws"].iloc[0])
-        key = tuple(pdf[k].iloc[0] for k in key_list)
+    def call(group: pd.DataFrame) -> dict:
+        start_ms = int(group[_WS].iloc[0])
+        key = tuple(group[k].iloc[0] for k in key_list)
         start = pd.Timestamp(start_ms, unit="ms", tz="UTC")
         end = pd.Timestamp(start_ms + size_ms, unit="ms", tz="UTC")
-        row = fn(key, start, end, pdf.drop(columns=["_ws"]))
-        return pd.DataFrame([row])
+        return fn(key, start, end, group.drop(columns=[_WS]).reset_index(drop=True))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry: pd.DataFrame | None = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            bounds = _group_bounds(batch, group_cols)
+            out = [call(batch.iloc[a:b]) for a, b in zip(bounds[:-2], bounds[1:-1])]
+            carry = batch.iloc[bounds[-2]:bounds[-1]] if len(batch) else None
+            if out:
+                yield pd.DataFrame(out)
+        if carry is not None and len(carry):
+            yield pd.DataFrame([call(carry)])
 
-    return tagged.groupBy(*key_list, "_ws").applyInPandas(per_window, schema)
+    return arranged.mapInPandas(run, schema)

@@ -14,11 +14,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read one input table, optionally projected to ``columns``."""
+def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
+               spread: bool = True) -> DataFrame:
+    """Read one input table, optionally projected to ``columns``.
+
+    With ``spread``, a table whose files give fewer scan splits than the
+    cluster has cores (a small table stored as one row group) is spread
+    round-robin over all cores, so per-row work before the first shuffle is
+    not confined to one task.  Large tables already scan in many splits and
+    are left as they are.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
     if columns:
         df = df.select(*columns)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df
 
 
