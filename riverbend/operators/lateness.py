@@ -50,16 +50,19 @@ def _watermark(seen: Column, delay_ms: int) -> Column:
 
 
 def classify(rows: DataFrame, ms: str, order: Sequence[str], size_ms: int, delay_ms: int, lateness_ms: int,
-             feed: str | None = None, feeds: Sequence[str] | None = None) -> DataFrame:
+             feed: str | None = None, feeds: Sequence[str] | None = None, seed_ms: int | None = None) -> DataFrame:
     """Add ``ws`` (window start, ms), ``watermark`` and ``status`` to every row.
 
     ``order`` is the arrival order and must be unique.  With ``feed`` the
     watermark is the minimum over ``feeds`` (all feed values, including ones
-    without rows here) of each feed's own watermark.
+    without rows here) of each feed's own watermark.  ``seed_ms`` is the
+    highest event time seen before these rows (by earlier micro-batches of a
+    stream); it applies to the single watermark.
     """
     if feed is None:
         pref = ordered_prefix(rows, [], order, {"_seen": ("max", F.col(ms))}, inclusive=False)
-        wm = _watermark(F.col("_seen"), delay_ms)
+        seen = F.col("_seen") if seed_ms is None else F.greatest(F.col("_seen"), F.lit(seed_ms).cast("bigint"))
+        wm = _watermark(seen, delay_ms)
         drop = ["_seen"]
     else:
         feed_list = list(feeds or [])

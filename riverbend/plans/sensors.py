@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from riverbend.operators import lateness as L
 from riverbend.session import work_dir
 from riverbend.sources.delimited import parse_sensor_lines
-from riverbend.sources.tables import read_table
+from riverbend.sources.tables import read_table, stream_table
+from riverbend.streaming.late_data import classify_stream
 
 WINDOW_MS = 3000
 DELAY_MS = 10_000
@@ -69,6 +70,23 @@ def sensor_late_lines(spark: SparkSession, base_dir: str, out_dir: str | None =
     return late
 
 
+def sensor_late_lines_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Late lines of the sensor feed classified as a stream, batch by batch.
+
+    The table is read as arriving files; each micro-batch is classified
+    against the watermark carried over from earlier batches, and the on-time
+    window summary (``<out_dir>/summary``) and the late side output come from
+    the same landed classification.
+    """
+    work = out_dir or work_dir(spark, "sensor-stream")
+    stream = stream_table(spark, base_dir, "reading_lines", max_files_per_trigger)
+    landed = classify_stream(spark, stream, sensor_rows, "ms", ARRIVAL, WINDOW_MS, DELAY_MS, 0, work,
+                             f"{work}/checkpoint")
+    L.window_summary(landed, "key", "ms", WINDOW_MS).write.mode("overwrite").parquet(f"{work}/summary")
+    return late_rows(landed)
+
+
 def sensor_window_firings(spark: SparkSession, base_dir: str) -> DataFrame:
     """(key, window_start, firing, rows, first_time, last_time) under 2 s allowed lateness."""
     classified = classified_lines(spark, base_dir, LATENESS_MS)

@@ -85,3 +85,35 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, hpath = _filesystem(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, hpath = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path``."""
+    fs, hpath = _filesystem(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    fs, hpath = _filesystem(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

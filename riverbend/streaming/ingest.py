@@ -10,32 +10,30 @@ same folder with the same rows, so every record is stored exactly once.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverbend.session import local_path
+from riverbend.session import list_names, path_exists
 
 BATCH_COL = "batch_id"
 
 
-def _earlier_batches(table_path: str, batch_id: int) -> list[str]:
-    root = local_path(table_path)
-    if not os.path.isdir(root):
-        return []
+def earlier_batches(spark: SparkSession, table_path: str, batch_id: int) -> list[str]:
+    """Complete batch folders of the table written by batches before ``batch_id``."""
+    root = table_path.rstrip("/")
     out = []
-    for name in os.listdir(root):
+    for name in list_names(spark, root):
         if name.startswith(f"{BATCH_COL}=") and int(name.split("=", 1)[1]) < batch_id \
-                and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-            out.append(f"{table_path.rstrip('/')}/{name}")
-    return sorted(out)
+                and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            out.append(f"{root}/{name}")
+    return out
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, keys: Sequence[str]) -> None:
     """Store the batch's records whose id no earlier batch stored, in the batch's own folder."""
     fresh = batch.dropDuplicates(list(keys))
-    earlier = _earlier_batches(table_path, batch_id)
+    earlier = earlier_batches(spark, table_path, batch_id)
     if earlier:
         stored = spark.read.parquet(*earlier).select(*keys)
         fresh = fresh.join(stored, list(keys), "left_anti")

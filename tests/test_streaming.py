@@ -93,3 +93,25 @@ def test_list_push_one_element_per_row(spark, scratch):
         with open(os.path.join(scratch, name), encoding="utf-8") as fh:
             pushed += [tuple(json.loads(x)) for x in fh]
     assert sorted(pushed) == sorted(("l_words", r[0]) for r in rows)
+
+
+def test_stream_classification_across_batches_equals_batch(spark, sf_small, scratch):
+    from riverbend.plans import sensors
+
+    lines = read_table(spark, sf_small, "reading_lines", ["line_id", "feed", "received_at", "line"]) \
+        .withColumn("_u", F.unix_micros("received_at"))
+    qs = lines.approxQuantile("_u", [0.25, 0.5, 0.75], 0.0)
+    edges = [None, *qs, None]
+    base = os.path.join(scratch, "tables")
+    # The lines arrive as four files, written in arrival order, one per micro-batch.
+    for lo, hi in zip(edges, edges[1:]):
+        part = lines
+        if lo is not None:
+            part = part.where(F.col("_u") > lo)
+        if hi is not None:
+            part = part.where(F.col("_u") <= hi)
+        part.drop("_u").coalesce(1).write.mode("append").parquet(os.path.join(base, "reading_lines.parquet"))
+    streamed = sensors.sensor_late_lines_stream(spark, base, out_dir=os.path.join(scratch, "work"))
+    assert sorted(rows_of(streamed)) == sorted(rows_of(sensors.sensor_late_lines(spark, sf_small)))
+    summary = spark.read.parquet(os.path.join(scratch, "work", "summary"))
+    assert sorted(rows_of(summary)) == sorted(rows_of(sensors.sensor_window_summary(spark, sf_small)))
