@@ -19,7 +19,8 @@ from riverbend.operators.window_process import window_process
 from riverbend.operators.windows import tumbling_aggregate
 from riverbend.session import work_dir
 from riverbend.sources.tables import read_table, stream_table
-from riverbend.streaming.runner import read_latest, run_upsert
+from riverbend.streaming.keyed_state import group_average_stream
+from riverbend.streaming.runner import read_latest, run_append, run_upsert
 
 TICK_ORDER = ["tick_ms", "tick_id"]
 
@@ -110,6 +111,15 @@ def pairwise_key_average(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairwise_average(_ticks(spark, base_dir, "tick_id", "tick_ms", "key", "value"))
 
 
+def pairwise_key_average_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The pairwise key average computed on the ticks read as a stream, an open pair kept in state."""
+    work = out_dir or work_dir(spark, "pairwise-stream")
+    stream = stream_table(spark, base_dir, "counter_ticks", 1).select("tick_id", "tick_ms", "key", "value")
+    pairs = group_average_stream(stream, "key", TICK_ORDER, "value", 2, "pair_no", "average")
+    run_append(pairs, "parquet", f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
 def parity_routes(ticks: DataFrame) -> DataFrame:
     """Label each tick ``even`` or ``odd`` by its value (negatives included)."""
     return split_labels(ticks, [("even", F.col("value") % 2 == 0), ("odd", F.col("value") % 2 != 0)])

@@ -15,7 +15,10 @@ from riverbend.functions.times import bucket_start
 from riverbend.operators.joins import cross_join
 from riverbend.operators.ordered import ordered_prefix
 from riverbend.operators.ordering import first_n, group_first_n, sort_partitions, top_n
-from riverbend.sources.tables import read_table
+from riverbend.session import work_dir
+from riverbend.sources.tables import read_table, stream_table
+from riverbend.streaming.keyed_state import running_sum_stream
+from riverbend.streaming.runner import run_append
 
 ARRIVAL = ["sold_at", "sale_id"]
 HOUR_MS = 3_600_000
@@ -67,6 +70,19 @@ def running_category_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_quantity(_sales(spark, base_dir)).select("sale_id", "category", "running_quantity")
 
 
+def running_category_quantity_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The running quantity per category computed on the sales read as a stream.
+
+    Each category keeps its total in the state store; every sale emits one
+    row.  Results are appended to ``<out_dir>/out`` and returned.
+    """
+    work = out_dir or work_dir(spark, "running-quantity-stream")
+    stream = stream_table(spark, base_dir, "category_sales", 1).select("sale_id", "category", "quantity", "sold_at")
+    running = running_sum_stream(stream, "category", ARRIVAL, "quantity", "sale_id", "running_quantity")
+    run_append(running, "parquet", f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
 def totals_snapshot(sales: DataFrame, categories: list[str]) -> DataFrame:
     """Per sale, a map of each category seen so far to its running quantity, and their sum.
 

@@ -115,3 +115,12 @@ def test_stream_classification_across_batches_equals_batch(spark, sf_small, scra
     assert sorted(rows_of(streamed)) == sorted(rows_of(sensors.sensor_late_lines(spark, sf_small)))
     summary = spark.read.parquet(os.path.join(scratch, "work", "summary"))
     assert sorted(rows_of(summary)) == sorted(rows_of(sensors.sensor_window_summary(spark, sf_small)))
+
+
+def test_keyed_state_streams_equal_batch(spark, sf_small, scratch):
+    from riverbend.plans import sales
+
+    running = sales.running_category_quantity_stream(spark, sf_small, out_dir=os.path.join(scratch, "r"))
+    assert_matches_sql(running, sf_small, sales.RUNNING_QUANTITY_DUCKDB)
+    pairs = counters.pairwise_key_average_stream(spark, sf_small, out_dir=os.path.join(scratch, "p"))
+    assert_matches_sql(pairs, sf_small, counters.PAIRWISE_AVERAGE_DUCKDB)
