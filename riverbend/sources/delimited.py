@@ -114,3 +114,53 @@ def parse_sensor_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
 def split_valid(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows) of a parsed frame."""
     return parsed.where(F.col("valid")), parsed.where(~F.col("valid"))
+
+
+_NUMERIC_SHAPES = {"int": INTEGER_TEXT, "bigint": INTEGER_TEXT, "smallint": INTEGER_TEXT, "tinyint": INTEGER_TEXT,
+                   "double": DECIMAL_TEXT, "float": DECIMAL_TEXT}
+
+
+def delimited_scan(lines: DataFrame, fields: Sequence[tuple[str, str]], sep: str = " ", trim: bool = False,
+                   on_error: str = "fail", line_col: str = "value") -> DataFrame:
+    """Typed records from headerless delimited lines (batch or stream).
+
+    ``fields`` lists ``(name, type)`` for the leading fields; further fields
+    are ignored.  Lines are split at every ``sep`` (no quoting); with ``trim``
+    each field loses surrounding spaces and tabs.  A numeric field must be
+    written as a plain number.  ``on_error`` decides what a malformed line
+    does: ``fail`` stops the job on it, ``drop`` leaves it out, ``null`` keeps
+    it with NULL fields.  Other columns of ``lines`` are kept in front.
+    """
+    if on_error not in ("fail", "drop", "null"):
+        raise ValueError("on_error must be fail, drop or null")
+    import re
+
+    parts = F.split(F.col(line_col), re.escape(sep), -1)
+    if trim:
+        parts = F.transform(parts, lambda f: trim_blanks(f))
+    typed = []
+    checks = [F.size("_parts") >= len(fields)]
+    for i, (name, dtype) in enumerate(fields, 1):
+        text = _field(F.col("_parts"), i)
+        shape = _NUMERIC_SHAPES.get(dtype)
+        value = F.when(text.rlike(shape), text.try_cast(dtype)) if shape else text.cast(dtype)
+        typed.append((name, value))
+        if shape:
+            checks.append(value.isNotNull())
+    ok = checks[0]
+    for c in checks[1:]:
+        ok = ok & c
+    keep = [c for c in lines.columns if c != line_col]
+    staged = lines.withColumn("_parts", parts).withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    cols = []
+    for j, (name, value) in enumerate(typed):
+        if on_error == "fail" and j == 0:
+            value = F.when(F.col("_ok"), value).otherwise(
+                F.raise_error(F.concat(F.lit("malformed line: "), F.coalesce(F.col(line_col), F.lit("NULL")))))
+        elif on_error == "null":
+            value = F.when(F.col("_ok"), value)
+        cols.append(value.cast(dict(fields)[name]).alias(name))
+    out = staged
+    if on_error == "drop":
+        out = out.where(F.col("_ok"))
+    return out.select(*keep, *cols)

@@ -32,3 +32,22 @@ def test_sensor_lines(spark):
     got = _parse(spark, parse_sensor_lines, lines)
     assert [i for i, r in got.items() if r.valid] == [0, 4, 6]
     assert got[0].key == "sensor-1" and got[0].ms == 1772409600123 and got[6].ms == -5
+
+
+def test_generic_scan_error_modes(spark):
+    import pytest
+
+    from riverbend.sources.delimited import delimited_scan
+
+    # Word-count rows as space-separated text; the second line carries a non-numeric count.
+    lines = spark.createDataFrame([("a 1",), ("b x",), ("c 3 extra",)], "value string")
+    fields = [("word", "string"), ("som", "bigint")]
+    assert sorted(tuple(r) for r in delimited_scan(lines, fields, on_error="drop").collect()) == [("a", 1), ("c", 3)]
+    kept = [tuple(r) for r in delimited_scan(lines, fields, on_error="null").collect()]
+    assert sorted(kept, key=repr) == sorted([("a", 1), (None, None), ("c", 3)], key=repr)
+    with pytest.raises(Exception):
+        delimited_scan(lines, fields).collect()
+    scores = spark.createDataFrame([("1, ann, 7, 9.5",)], "value string")
+    typed = delimited_scan(scores, [("id", "int"), ("name", "string"), ("code", "int"), ("scode", "double")],
+                           sep=",", trim=True).collect()
+    assert tuple(typed[0]) == (1, "ann", 7, 9.5)
