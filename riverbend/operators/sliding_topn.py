@@ -25,13 +25,22 @@ from pyspark.sql import functions as F
 from riverbend.functions.times import epoch_ms
 
 
+def pane_counts(events: DataFrame, item: str, ts: str, slide_ms: int) -> DataFrame:
+    """(item, p, c): messages per item and slide-sized pane (``p`` is the pane index)."""
+    pane = F.floor(epoch_ms(ts) / F.lit(slide_ms)).cast("bigint")
+    return events.groupBy(item, pane.alias("p")).agg(F.count(F.lit(1)).alias("c"))
+
+
 def item_segments(events: DataFrame, item: str, ts: str, size_ms: int, slide_ms: int) -> DataFrame:
     """(item, first, last, sales): window-start indices ``first..last`` all with ``sales`` messages."""
+    return segments_from_panes(pane_counts(events, item, ts, slide_ms), item, size_ms, slide_ms)
+
+
+def segments_from_panes(panes: DataFrame, item: str, size_ms: int, slide_ms: int) -> DataFrame:
+    """Constant-count segments of window starts from (item, p, c) pane counts."""
     if size_ms % slide_ms:
         raise ValueError("the slide must divide the window size")
     span = size_ms // slide_ms
-    pane = F.floor(epoch_ms(ts) / F.lit(slide_ms)).cast("bigint")
-    panes = events.groupBy(item, pane.alias("p")).agg(F.count(F.lit(1)).alias("c"))
     deltas = panes.select(item, F.explode(F.array(
         F.struct((F.col("p") - F.lit(span - 1)).alias("s"), F.col("c").alias("d")),
         F.struct((F.col("p") + F.lit(1)).alias("s"), (-F.col("c")).alias("d")))).alias("e"))
@@ -48,7 +57,16 @@ def sliding_top_n(events: DataFrame, item: str, ts: str, size_ms: int, slide_ms:
 
     Ranked by sales descending, ties by item ascending.
     """
-    seg = item_segments(events, item, ts, size_ms, slide_ms)
+    return top_n_from_segments(item_segments(events, item, ts, size_ms, slide_ms), item, size_ms, slide_ms, n)
+
+
+def top_n_from_panes(panes: DataFrame, item: str, size_ms: int, slide_ms: int, n: int) -> DataFrame:
+    """Sliding top-N from pane counts already aggregated elsewhere (for example by a stream)."""
+    return top_n_from_segments(segments_from_panes(panes, item, size_ms, slide_ms), item, size_ms, slide_ms, n)
+
+
+def top_n_from_segments(seg: DataFrame, item: str, size_ms: int, slide_ms: int, n: int) -> DataFrame:
+    """Expand constant-count segments to their window starts and keep the best ``n`` per window."""
     per_window = seg.select(item, "sales", F.explode(F.sequence("first", "last")).alias("s"))
     w = Window.partitionBy("s").orderBy(F.col("sales").desc(), F.col(item).asc())
     top = per_window.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

@@ -16,6 +16,7 @@ from riverbend.session import work_dir
 from riverbend.sources.message_log import decode_records, utf8
 from riverbend.sources.tables import read_table, stream_table
 from riverbend.streaming.ingest import ingest_records
+from riverbend.streaming.top_items import run_sliding_top_n
 
 WINDOW_MS = 3_600_000
 SLIDE_MS = 5_000
@@ -41,6 +42,19 @@ def sliding_top_items(spark: SparkSession, base_dir: str, n: int = TOP_N) -> Dat
     return sliding_top_n(events, "item", "msg_time", WINDOW_MS, SLIDE_MS, n)
 
 
+def sliding_top_items_stream(spark: SparkSession, base_dir: str, n: int = TOP_N, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The sliding top items with the log read as a stream from its earliest record.
+
+    Pane counts live in the state store and are upserted per micro-batch;
+    the windows are ranked from the landed pane counts.
+    """
+    work = out_dir or work_dir(spark, "top-items-stream")
+    messages = stream_table(spark, base_dir, "item_messages", max_files_per_trigger)
+    return run_sliding_top_n(spark, sales_events(messages), "item", "msg_time", WINDOW_MS, SLIDE_MS, n, work,
+                             f"{work}/checkpoint")
+
+
 def approx_sliding_top_items(spark: SparkSession, base_dir: str, n: int = TOP_N) -> DataFrame:
     """(window_start, rank, item, sales): the sliding top items with ``sales`` as a double.
 

@@ -124,3 +124,8 @@ def test_keyed_state_streams_equal_batch(spark, sf_small, scratch):
     assert_matches_sql(running, sf_small, sales.RUNNING_QUANTITY_DUCKDB)
     pairs = counters.pairwise_key_average_stream(spark, sf_small, out_dir=os.path.join(scratch, "p"))
     assert_matches_sql(pairs, sf_small, counters.PAIRWISE_AVERAGE_DUCKDB)
+
+
+def test_sliding_top_items_stream_equals_batch(spark, sf_small, scratch):
+    streamed = items.sliding_top_items_stream(spark, sf_small, out_dir=scratch)
+    assert sorted(rows_of(streamed)) == sorted(rows_of(items.sliding_top_items(spark, sf_small)))
