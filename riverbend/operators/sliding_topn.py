@@ -65,6 +65,51 @@ def top_n_from_panes(panes: DataFrame, item: str, size_ms: int, slide_ms: int, n
     return top_n_from_segments(segments_from_panes(panes, item, size_ms, slide_ms), item, size_ms, slide_ms, n)
 
 
+def _div(c, k: int):
+    return F.call_function("div", c, F.lit(k).cast("bigint"))
+
+
+def bar_per_block(seg: DataFrame, item: str, n: int, candidates: int, block: int) -> DataFrame:
+    """(b, bar): per block ``b`` of ``block`` window starts, a count every top-``n`` item reaches.
+
+    For each window the ``n``-th best count among a few candidate items (the
+    highest peak counts) is a lower bound of the window's true ``n``-th best
+    count, since the candidates are a subset of all items.  The bar of a block
+    is the smallest such bound over all its windows; a block with a window
+    where fewer than ``n`` candidates sell gets no bar (0).  Only the
+    candidates' counts are expanded to windows.
+    """
+    peaks = seg.groupBy(item).agg(F.max("sales").alias("peak"))
+    chosen = peaks.orderBy(F.col("peak").desc(), F.col(item).asc()).limit(candidates).select(item)
+    cand = seg.join(F.broadcast(chosen), [item])
+    per_window = cand.select(item, "sales", F.explode(F.sequence("first", "last")).alias("s"))
+    w = Window.partitionBy("s").orderBy(F.col("sales").desc(), F.col(item).asc())
+    nth = per_window.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == n)
+    full = nth.groupBy(_div(F.col("s"), block).alias("b")).agg(F.min("sales").alias("bar"),
+                                                               F.count(F.lit(1)).alias("covered"))
+    return full.where(F.col("covered") == block).select("b", "bar")
+
+
+def pruned_top_n_from_segments(seg: DataFrame, item: str, size_ms: int, slide_ms: int, n: int,
+                               candidates: int = 16, block: int = 720) -> DataFrame:
+    """The same result as :func:`top_n_from_segments`, expanding only segments that can rank.
+
+    A segment is expanded over a block of windows only when its count reaches
+    the block's bar (:func:`bar_per_block`); anything below it is beaten by at
+    least ``n`` items in every window of the block.  The result stays exact,
+    while the long tail of rarely sold items is never expanded to windows.
+    """
+    bars = bar_per_block(seg, item, n, candidates, block)
+    per_block = seg.select(item, "sales", "first", "last",
+                           F.explode(F.sequence(_div(F.col("first"), block), _div(F.col("last"), block))).alias("b"))
+    kept = per_block.join(F.broadcast(bars), ["b"], "left").where(
+        F.col("bar").isNull() | (F.col("sales") >= F.col("bar")))
+    lo = F.greatest(F.col("first"), F.col("b") * F.lit(block))
+    hi = F.least(F.col("last"), F.col("b") * F.lit(block) + F.lit(block - 1))
+    clipped = kept.select(item, "sales", lo.alias("first"), hi.alias("last"))
+    return top_n_from_segments(clipped, item, size_ms, slide_ms, n)
+
+
 def top_n_from_segments(seg: DataFrame, item: str, size_ms: int, slide_ms: int, n: int) -> DataFrame:
     """Expand constant-count segments to their window starts and keep the best ``n`` per window."""
     per_window = seg.select(item, "sales", F.explode(F.sequence("first", "last")).alias("s"))

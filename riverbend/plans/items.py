@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.times import bucket_start
-from riverbend.operators.sliding_topn import sliding_top_n
+from riverbend.operators.sliding_topn import item_segments, pruned_top_n_from_segments, sliding_top_n
 from riverbend.session import work_dir
 from riverbend.sources.message_log import decode_records, utf8
 from riverbend.sources.tables import read_table, stream_table
@@ -56,13 +56,17 @@ def sliding_top_items_stream(spark: SparkSession, base_dir: str, n: int = TOP_N,
 
 
 def approx_sliding_top_items(spark: SparkSession, base_dir: str, n: int = TOP_N) -> DataFrame:
-    """(window_start, rank, item, sales): the sliding top items with ``sales`` as a double.
+    """(window_start, rank, item, sales): the sliding top items for very large logs, ``sales`` as a double.
 
-    The pane-and-segment plan already avoids the 720-fold expansion of the
-    rows, so the counts here are exact (zero error, within any bound).
+    Items whose counts stay below a per-block bar set by the best-selling
+    candidates are never expanded to windows, so the work follows the items
+    that can rank rather than the whole item universe.  The pruning is
+    exact: the counts carry no error.
     """
-    exact = sliding_top_items(spark, base_dir, n)
-    return exact.select("window_start", "rank", "item", F.col("sales").cast("double"))
+    events = sales_events(_messages(spark, base_dir, "msg_time", "msg_value"))
+    segments = item_segments(events, "item", "msg_time", WINDOW_MS, SLIDE_MS)
+    top = pruned_top_n_from_segments(segments, "item", WINDOW_MS, SLIDE_MS, n)
+    return top.select("window_start", "rank", "item", F.col("sales").cast("double"))
 
 
 def normalised_item(value) -> F.Column:
@@ -117,6 +121,10 @@ n AS (SELECT make_timestamp(((epoch_us(msg_time) // 1000) // 3600000) * 3600000
 SELECT hour_start, item, count(*)::BIGINT AS sales FROM n WHERE item IS NOT NULL AND item <> '' GROUP BY ALL
 """
 
+APPROX_TOP_ITEMS_DUCKDB = """
+SELECT window_start, rank, item, sales::DOUBLE AS sales FROM (""" + SLIDING_TOP_ITEMS_DUCKDB + """)
+"""
+
 KAFKA_INGEST_DUCKDB = """
 SELECT DISTINCT topic, partition, "offset", msg_time, decode(msg_key) AS msg_key, decode(msg_value) AS msg_value
 FROM item_messages

@@ -108,3 +108,10 @@ def test_sliding_top_n_matches_brute_force(spark):
             expected[(s, rank)] = (item, c)
     got_ms = {(int(k[0].timestamp() * 1000), k[1]): v for k, v in got.items()}
     assert got_ms == expected
+    from riverbend.operators.sliding_topn import item_segments, pruned_top_n_from_segments
+
+    for candidates, block in ((2, 1), (3, 2), (16, 4)):
+        pruned = pruned_top_n_from_segments(item_segments(df, "item", "ts", size, slide), "item", size, slide, n,
+                                            candidates=candidates, block=block)
+        assert {(int(r.window_start.timestamp() * 1000), r["rank"]): (r.item, r.sales)
+                for r in pruned.collect()} == expected
