@@ -155,9 +155,18 @@ def arrival_windows(ticks: DataFrame, size: str = "5 seconds") -> DataFrame:
                       "ticks", "total")
 
 
-def arrival_time_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed 5 s window counts and sums by the wall clock when the rows are processed."""
-    return arrival_windows(_ticks(spark, base_dir, "key", "value"))
+def arrival_time_windows(spark: SparkSession, base_dir: str, size: str = "5 seconds",
+                         out_dir: str | None = None) -> DataFrame:
+    """Keyed 5 s window counts and sums by the wall clock when each micro-batch is processed.
+
+    The ticks are read as a stream; every row is stamped with the processing
+    time of its micro-batch, and the windowed counts are upserted per batch
+    (update mode, since no event-time watermark can close a wall-clock window).
+    """
+    work = out_dir or work_dir(spark, "arrival-windows")
+    ticks = stream_table(spark, base_dir, "counter_ticks", 1).select("key", "value")
+    run_upsert(arrival_windows(ticks, size), f"{work}/out", f"{work}/checkpoint")
+    return read_latest(spark, f"{work}/out", ["key", "window_start"])
 
 
 def connected_streams_map(spark: SparkSession, base_dir: str) -> DataFrame:

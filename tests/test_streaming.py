@@ -129,3 +129,11 @@ def test_keyed_state_streams_equal_batch(spark, sf_small, scratch):
 def test_sliding_top_items_stream_equals_batch(spark, sf_small, scratch):
     streamed = items.sliding_top_items_stream(spark, sf_small, out_dir=scratch)
     assert sorted(rows_of(streamed)) == sorted(rows_of(items.sliding_top_items(spark, sf_small)))
+
+
+def test_processing_time_windows_count_every_tick(spark, sf_small, scratch):
+    out = counters.arrival_time_windows(spark, sf_small, out_dir=scratch)
+    ticks = read_table(spark, sf_small, "counter_ticks")
+    totals = out.agg(F.sum("ticks"), F.sum("total")).first()
+    assert totals[0] == ticks.count()
+    assert totals[1] == ticks.agg(F.sum("value")).first()[0]
