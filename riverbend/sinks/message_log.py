@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -31,9 +32,7 @@ def publish(records: DataFrame, target: KafkaTarget | str) -> None:
     if isinstance(target, KafkaTarget):
         out = records
         if "timestamp" in records.columns:
-            # The sink takes no timestamp column; the record time travels as a header.
-            from pyspark.sql import functions as F
-
+            # The record time travels as a header next to the broker's own timestamp.
             out = records.withColumn("headers", F.array(F.struct(
                 F.lit("event_time").alias("key"),
                 F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").cast("binary").alias("value"))))
