@@ -75,3 +75,52 @@ def window_process(df: DataFrame, ms: str | Column, size_ms: int, keys: Sequence
             yield pd.DataFrame([call(carry)])
 
     return arranged.mapInPandas(run, schema)
+
+
+def window_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ms: str, right_ms: str, size_ms: int,
+                   fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame, pd.DataFrame], list[dict]],
+                   schema: str, num_partitions: int | None = None) -> DataFrame:
+    """Call ``fn(key, start, end, left_rows, right_rows)`` once per key and tumbling window present on either side.
+
+    Either side's frame may be empty.  ``fn`` returns a list of output rows
+    (dicts matching ``schema``).  Both inputs are tagged, merged, hash
+    partitioned on (key, window) and sorted, then walked group by group as in
+    :func:`window_process`.
+    """
+    key_list = list(keys)
+    lcols = [c for c in left.columns if c not in key_list]
+    rcols = [c for c in right.columns if c not in key_list]
+    tagged_l = left.select(*key_list, floor_ms(F.col(left_ms), size_ms).alias(_WS), F.lit(0).alias("_side"),
+                           *[F.col(c).alias(f"_l_{c}") for c in lcols])
+    tagged_r = right.select(*key_list, floor_ms(F.col(right_ms), size_ms).alias(_WS), F.lit(1).alias("_side"),
+                            *[F.col(c).alias(f"_r_{c}") for c in rcols])
+    group_cols = [*key_list, _WS]
+    n = num_partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = (tagged_l.unionByName(tagged_r, allowMissingColumns=True)
+                .repartition(n, *group_cols).sortWithinPartitions(*group_cols, "_side"))
+
+    def call(group: pd.DataFrame) -> list[dict]:
+        start_ms = int(group[_WS].iloc[0])
+        key = tuple(group[k].iloc[0] for k in key_list)
+        side = group["_side"].to_numpy()
+        lrows = group.loc[side == 0, [f"_l_{c}" for c in lcols]].set_axis(lcols, axis=1).reset_index(drop=True)
+        rrows = group.loc[side == 1, [f"_r_{c}" for c in rcols]].set_axis(rcols, axis=1).reset_index(drop=True)
+        return fn(key, pd.Timestamp(start_ms, unit="ms", tz="UTC"), pd.Timestamp(start_ms + size_ms, unit="ms", tz="UTC"),
+                  lrows, rrows)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry: pd.DataFrame | None = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            bounds = _group_bounds(batch, group_cols)
+            out = [row for a, b in zip(bounds[:-2], bounds[1:-1]) for row in call(batch.iloc[a:b])]
+            carry = batch.iloc[bounds[-2]:bounds[-1]] if len(batch) else None
+            if out:
+                yield pd.DataFrame(out)
+        if carry is not None and len(carry):
+            rows = call(carry)
+            if rows:
+                yield pd.DataFrame(rows)
+
+    return arranged.mapInPandas(run, schema)

@@ -115,3 +115,21 @@ def test_sliding_top_n_matches_brute_force(spark):
                                             candidates=candidates, block=block)
         assert {(int(r.window_start.timestamp() * 1000), r["rank"]): (r.item, r.sales)
                 for r in pruned.collect()} == expected
+
+
+def test_window_cogroup_hands_both_sides_to_the_callback(spark):
+    from riverbend.operators.window_process import window_cogroup
+
+    # Trades and snapshots made up for the test; times are ms after an epoch-aligned origin, 3 s windows.
+    trades = spark.createDataFrame([(1000, "A", 10.0), (2900, "B", 20.0)], "t long, code string, v double")
+    quotes = spark.createDataFrame([(2000, "A", 11.0), (2500, "A", 12.0), (3000, "B", 21.0)],
+                                   "t long, code string, v double")
+
+    def sizes(key, start, end, left, right):
+        return [{"code": key[0], "start_ms": int(start.timestamp() * 1000), "l": len(left), "r": len(right),
+                 "lsum": float(left["v"].sum()), "rsum": float(right["v"].sum())}]
+
+    out = window_cogroup(trades, quotes, ["code"], "t", "t", 3000, sizes,
+                         "code string, start_ms long, l long, r long, lsum double, rsum double")
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [("A", 0, 1, 2, 10.0, 23.0), ("B", 0, 1, 0, 20.0, 0.0), ("B", 3000, 0, 1, 0.0, 21.0)]
