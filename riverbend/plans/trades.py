@@ -73,24 +73,33 @@ def trade_quote_sql_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_trade_quote_join_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                                time_bound: str | None = None) -> DataFrame:
+                                bound_seconds: int | None = None) -> DataFrame:
     """Stream-stream SQL join of trades and quotes on code, trade columns appended to CSV.
 
-    With no ``time_bound`` the join keeps every row of both sides in state,
-    as the unbounded join requires.  ``time_bound`` (e.g. ``"10 minutes"``)
-    adds watermarks on arrival time and an arrival-time condition so state
-    can be dropped.  Returns the CSV folder read back.
+    With no ``bound_seconds`` the join keeps every row of both sides in state,
+    as the unbounded join requires.  ``bound_seconds`` adds watermarks on
+    arrival time and a condition that the quote arrives within that many
+    seconds of the trade, so state can be dropped.  The bounded join is also
+    keyed by arrival bucket: each quote is offered to its own bucket and the
+    two neighbours, the trade looks only in its own bucket, so a hot code's
+    state is probed one bucket at a time and every pair still meets exactly
+    once.  Returns the CSV folder read back.
     """
     work = out_dir or work_dir(spark, "trade-quote-stream-join")
     trades = stream_table(spark, base_dir, "trades").select("tx_time", "tx_code", "tx_value",
                                                             F.col("received_at").alias("t_arrival"))
     quotes = stream_table(spark, base_dir, "quotes").select("md_code", F.col("received_at").alias("q_arrival"))
-    if time_bound:
-        trades = trades.withWatermark("t_arrival", time_bound)
-        quotes = quotes.withWatermark("q_arrival", time_bound)
+    if bound_seconds:
+        width = F.lit(bound_seconds * 1_000_000).cast("bigint")
+        bound = f"INTERVAL {int(bound_seconds)} SECONDS"
+        trades = (trades.withWatermark("t_arrival", f"{int(bound_seconds)} seconds")
+                  .withColumn("t_bucket", F.call_function("div", F.unix_micros("t_arrival"), width)))
+        q_bucket = F.call_function("div", F.unix_micros("q_arrival"), width)
+        quotes = (quotes.withWatermark("q_arrival", f"{int(bound_seconds)} seconds")
+                  .withColumn("q_bucket", F.explode(F.array(q_bucket - 1, q_bucket, q_bucket + 1))))
         joined = trades.join(quotes, F.expr(
-            f"tx_code = md_code AND q_arrival >= t_arrival - INTERVAL {time_bound} "
-            f"AND q_arrival <= t_arrival + INTERVAL {time_bound}")).select("tx_time", "tx_code", "tx_value")
+            f"tx_code = md_code AND t_bucket = q_bucket AND q_arrival >= t_arrival - {bound} "
+            f"AND q_arrival <= t_arrival + {bound}")).select("tx_time", "tx_code", "tx_value")
     else:
         trades.createOrReplaceTempView("trades_stream")
         quotes.createOrReplaceTempView("quotes_stream")
@@ -106,7 +115,7 @@ def trade_quote_bounded_stream_join(spark: SparkSession, base_dir: str, bound_se
     Watermarks on both arrival times let Spark drop join state older than the
     bound, so state stays proportional to the bound instead of the stream.
     """
-    return stream_trade_quote_join_csv(spark, base_dir, time_bound=f"{bound_seconds} seconds")
+    return stream_trade_quote_join_csv(spark, base_dir, bound_seconds=bound_seconds)
 
 
 def timed_trades(trades: DataFrame) -> DataFrame:
