@@ -148,6 +148,34 @@ def trade_quote_window_join(spark: SparkSession, base_dir: str) -> DataFrame:
                        _quotes(spark, base_dir, "md_time", "md_code", "md_value"))
 
 
+def trade_quote_window_join_stream(spark: SparkSession, base_dir: str, watermark: str = "1 hour",
+                                   out_dir: str | None = None) -> DataFrame:
+    """The same-window trade/quote join with both feeds read as streams.
+
+    Each side carries a watermark on its event time, and the join key
+    includes the window, so Spark drops a window's state once both
+    watermarks have passed it; rows later than ``watermark`` behind the
+    newest event would be dropped, so it should exceed the feeds' disorder.
+    Pairs are appended to Parquet and returned.
+    """
+    work = out_dir or work_dir(spark, "window-join-stream")
+
+    def side(name: str, time_col: str, code_col: str, value_col: str, prefix: str) -> DataFrame:
+        raw = stream_table(spark, base_dir, name).select(time_col, code_col, value_col)
+        et = parse_event_time(time_col)
+        timed = raw.withColumn(f"{prefix}_et", et).where(F.col(f"{prefix}_et").isNotNull())
+        return (timed.withWatermark(f"{prefix}_et", watermark)
+                .withColumn(f"{prefix}_ws", F.window(f"{prefix}_et", f"{WINDOW_MS} milliseconds").start))
+
+    t = side("trades", "tx_time", "tx_code", "tx_value", "t")
+    q = side("quotes", "md_time", "md_code", "md_value", "q")
+    joined = t.join(q, F.expr("tx_code = md_code AND t_ws = q_ws")).select(
+        F.col("tx_code").alias("code"), F.col("t_ws").alias("window_start"), "tx_time", "md_time", "tx_value",
+        "md_value")
+    run_append(joined, "parquet", f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
 def _side_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (code, window): trade and quote row counts, 0 for an empty side (a co-group)."""
     t = timed_trades(_trades(spark, base_dir, "tx_time", "tx_code")).groupBy("code", "ws").agg(

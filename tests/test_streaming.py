@@ -137,3 +137,8 @@ def test_processing_time_windows_count_every_tick(spark, sf_small, scratch):
     totals = out.agg(F.sum("ticks"), F.sum("total")).first()
     assert totals[0] == ticks.count()
     assert totals[1] == ticks.agg(F.sum("value")).first()[0]
+
+
+def test_window_join_stream_equals_batch(spark, sf_small, scratch):
+    streamed = trades.trade_quote_window_join_stream(spark, sf_small, out_dir=scratch)
+    assert sorted(rows_of(streamed)) == sorted(rows_of(trades.trade_quote_window_join(spark, sf_small)))
