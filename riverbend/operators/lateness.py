@@ -50,14 +50,16 @@ def _watermark(seen: Column, delay_ms: int) -> Column:
 
 
 def classify(rows: DataFrame, ms: str, order: Sequence[str], size_ms: int, delay_ms: int, lateness_ms: int,
-             feed: str | None = None, feeds: Sequence[str] | None = None, seed_ms: int | None = None) -> DataFrame:
+             feed: str | None = None, feeds: Sequence[str] | None = None, seed_ms: int | None = None,
+             feed_seeds: dict[str, int] | None = None) -> DataFrame:
     """Add ``ws`` (window start, ms), ``watermark`` and ``status`` to every row.
 
     ``order`` is the arrival order and must be unique.  With ``feed`` the
     watermark is the minimum over ``feeds`` (all feed values, including ones
     without rows here) of each feed's own watermark.  ``seed_ms`` is the
     highest event time seen before these rows (by earlier micro-batches of a
-    stream); it applies to the single watermark.
+    stream); it applies to the single watermark.  ``feed_seeds`` holds the
+    same per feed.
     """
     if feed is None:
         pref = ordered_prefix(rows, [], order, {"_seen": ("max", F.col(ms))}, inclusive=False)
@@ -70,7 +72,13 @@ def classify(rows: DataFrame, ms: str, order: Sequence[str], size_ms: int, delay
             raise ValueError("feeds must list every feed value")
         aggs = {f"_seen_{i}": ("max", F.when(F.col(feed) == F.lit(f), F.col(ms))) for i, f in enumerate(feed_list)}
         pref = ordered_prefix(rows, [], order, aggs, inclusive=False)
-        per_feed = [_watermark(F.col(f"_seen_{i}"), delay_ms) for i in range(len(feed_list))]
+        seeds = feed_seeds or {}
+        per_feed = []
+        for i, f in enumerate(feed_list):
+            seen = F.col(f"_seen_{i}")
+            if seeds.get(f) is not None:
+                seen = F.greatest(seen, F.lit(int(seeds[f])).cast("bigint"))
+            per_feed.append(_watermark(seen, delay_ms))
         wm = per_feed[0] if len(per_feed) == 1 else F.least(*per_feed)
         drop = list(aggs)
     ws = floor_ms(F.col(ms), size_ms)

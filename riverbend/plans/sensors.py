@@ -87,6 +87,32 @@ def sensor_late_lines_stream(spark: SparkSession, base_dir: str, out_dir: str |
     return late_rows(landed)
 
 
+def sensor_window_firings_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                 max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Window firings under 2 s allowed lateness, from lines classified batch by batch on a stream."""
+    work = out_dir or work_dir(spark, "firings-stream")
+    stream = stream_table(spark, base_dir, "reading_lines", max_files_per_trigger)
+    landed = classify_stream(spark, stream, sensor_rows, "ms", ARRIVAL, WINDOW_MS, DELAY_MS, LATENESS_MS, work,
+                             f"{work}/checkpoint")
+    return L.window_firings(landed, "key", "ms", ARRIVAL)
+
+
+def multi_feed_window_summary_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                     max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The slowest-feed window summary on a stream; each feed's watermark is carried across batches.
+
+    The feeds are those of the table; the late lines are written beside the
+    landed classification (``<out_dir>/late``).
+    """
+    work = out_dir or work_dir(spark, "multi-feed-stream")
+    feeds = L.feed_values(_lines(spark, base_dir), "feed")
+    stream = stream_table(spark, base_dir, "reading_lines", max_files_per_trigger)
+    landed = classify_stream(spark, stream, sensor_rows, "ms", ARRIVAL, WINDOW_MS, DELAY_MS, 0, work,
+                             f"{work}/checkpoint", feed="feed", feeds=feeds)
+    multi_feed_late_lines(landed).write.mode("overwrite").parquet(f"{work}/late")
+    return L.window_summary(landed, "key", "ms", WINDOW_MS)
+
+
 def sensor_window_firings(spark: SparkSession, base_dir: str) -> DataFrame:
     """(key, window_start, firing, rows, first_time, last_time) under 2 s allowed lateness."""
     classified = classified_lines(spark, base_dir, LATENESS_MS)

@@ -23,34 +23,45 @@ from riverbend.session import list_names, path_exists
 from riverbend.streaming.ingest import BATCH_COL
 
 
-def seed_before(spark: SparkSession, state_path: str, batch_id: int) -> int | None:
-    """Highest event time recorded by batches before ``batch_id`` (None if none)."""
+def seeds_before(spark: SparkSession, state_path: str, batch_id: int) -> dict[str, int]:
+    """Highest event time per feed recorded by batches before ``batch_id`` (``""`` for all feeds)."""
     done = [f"{state_path}/{n}" for n in list_names(spark, state_path)
             if n.startswith(f"{BATCH_COL}=") and int(n.split("=", 1)[1]) < batch_id
             and path_exists(spark, f"{state_path}/{n}/_SUCCESS")]
     if not done:
-        return None
-    value = spark.read.parquet(*done).agg(F.max("max_ms")).first()[0]
-    return None if value is None else int(value)
+        return {}
+    rows = spark.read.parquet(*done).groupBy("feed").agg(F.max("max_ms").alias("m")).collect()
+    return {r["feed"]: int(r["m"]) for r in rows if r["m"] is not None}
 
 
 def classify_stream(spark: SparkSession, stream: DataFrame, to_rows: Callable[[DataFrame], DataFrame], ms: str,
                     order: Sequence[str], size_ms: int, delay_ms: int, lateness_ms: int, out_dir: str,
-                    checkpoint: str, available_now: bool = True) -> DataFrame:
+                    checkpoint: str, available_now: bool = True, feed: str | None = None,
+                    feeds: Sequence[str] | None = None) -> DataFrame:
     """Classify every row of ``stream`` (after ``to_rows``) and land it under ``out_dir/classified``.
 
-    Returns the landed classification so far.
+    With ``feed`` the watermark is the minimum over ``feeds`` of per-feed
+    watermarks, each carried across batches.  Returns the landed
+    classification so far.
     """
     root = out_dir.rstrip("/")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = to_rows(batch)
-        seed = seed_before(spark, f"{root}/state", batch_id)
-        classified = classify(rows, ms, order, size_ms, delay_ms, lateness_ms, seed_ms=seed)
+        seeds = seeds_before(spark, f"{root}/state", batch_id)
+        if feed is None:
+            classified = classify(rows, ms, order, size_ms, delay_ms, lateness_ms, seed_ms=seeds.get(""))
+            tops = rows.agg(F.max(ms).alias("m")).select(F.lit("").alias("feed"), "m")
+        else:
+            classified = classify(rows, ms, order, size_ms, delay_ms, lateness_ms, feed=feed, feeds=feeds,
+                                  feed_seeds=seeds)
+            tops = rows.groupBy(F.col(feed).alias("feed")).agg(F.max(ms).alias("m"))
         classified.write.mode("overwrite").parquet(f"{root}/classified/{BATCH_COL}={batch_id}")
-        top = rows.agg(F.max(ms).alias("m")).first()[0]
-        best = max(v for v in (seed, top) if v is not None) if (seed is not None or top is not None) else None
-        (spark.createDataFrame([(best,)], "max_ms bigint").coalesce(1)
+        merged = dict(seeds)
+        for r in tops.collect():
+            if r["m"] is not None:
+                merged[r["feed"]] = max(int(r["m"]), merged.get(r["feed"], int(r["m"])))
+        (spark.createDataFrame(sorted(merged.items()), "feed string, max_ms bigint").coalesce(1)
          .write.mode("overwrite").parquet(f"{root}/state/{BATCH_COL}={batch_id}"))
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

@@ -115,6 +115,10 @@ def test_stream_classification_across_batches_equals_batch(spark, sf_small, scra
     assert sorted(rows_of(streamed)) == sorted(rows_of(sensors.sensor_late_lines(spark, sf_small)))
     summary = spark.read.parquet(os.path.join(scratch, "work", "summary"))
     assert sorted(rows_of(summary)) == sorted(rows_of(sensors.sensor_window_summary(spark, sf_small)))
+    firings = sensors.sensor_window_firings_stream(spark, base, out_dir=os.path.join(scratch, "firings"))
+    assert sorted(rows_of(firings)) == sorted(rows_of(sensors.sensor_window_firings(spark, sf_small)))
+    multi = sensors.multi_feed_window_summary_stream(spark, base, out_dir=os.path.join(scratch, "multi"))
+    assert sorted(rows_of(multi)) == sorted(rows_of(sensors.multi_feed_window_summary(spark, sf_small)))
 
 
 def test_keyed_state_streams_equal_batch(spark, sf_small, scratch):
