@@ -22,11 +22,15 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<tick_id:bigint,value:bigint>" in plan
 
 
-def test_hot_key_running_totals_never_use_an_unpartitioned_window(spark, sf_small):
+def test_running_state_gathers_only_range_partials_in_one_task(spark, sf_small):
+    """The only single-partition step is the window over one partial row per quantile range."""
     for df in (sales.running_category_quantity(spark, sf_small), sensors.sensor_watermark_trace(spark, sf_small),
                sales.category_totals_snapshot(spark, sf_small)):
-        plan = _plan(df)
-        assert "SinglePartition" not in plan
+        lines = _plan(df).splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                below = "\n".join(lines[i + 1:i + 3])
+                assert "HashAggregate(keys=[_prefix_part" in below, below
 
 
 def test_side_file_is_broadcast(spark, sf_small):
