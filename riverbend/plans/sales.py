@@ -176,3 +176,14 @@ SELECT city_id, city, category FROM cities CROSS JOIN (SELECT DISTINCT category
 """
 
 ALL_SALE_ROWS_DUCKDB = "SELECT sale_id, category, quantity, sold_at FROM category_sales"
+
+TOTALS_SNAPSHOT_DUCKDB = """
+WITH o AS (SELECT sale_id, category, coalesce(quantity, 0) AS q,
+                  row_number() OVER (ORDER BY sold_at, sale_id) AS pos FROM category_sales),
+r AS (SELECT category, pos, sum(q) OVER (PARTITION BY category ORDER BY pos) AS run FROM o),
+g AS (SELECT o.sale_id, o.pos, c.category FROM o CROSS JOIN (SELECT DISTINCT category FROM o) c),
+j AS (SELECT g.sale_id, g.category, r.run FROM g ASOF LEFT JOIN r ON g.category = r.category AND g.pos >= r.pos)
+SELECT sale_id, map_from_entries(list((category, run::BIGINT)) FILTER (WHERE run IS NOT NULL)) AS totals,
+       coalesce(sum(run), 0)::BIGINT AS grand_total
+FROM j GROUP BY sale_id
+"""

@@ -26,6 +26,9 @@ CASES = [
     (sales.running_category_quantity, sales.RUNNING_QUANTITY_DUCKDB),
     (sales.collection_column_transforms, sales.HOURLY_QUANTITY_LISTS_DUCKDB),
     (sales.category_city_cross, sales.CATEGORY_CITY_CROSS_DUCKDB),
+    (sales.category_totals_snapshot, sales.TOTALS_SNAPSHOT_DUCKDB),
+    (people.person_age_lookup, people.NAME_AGE_LOOKUP_DUCKDB),
+    (lines.malformed_line_quarantine, lines.QUARANTINE_DUCKDB),
     (people.person_city_join, people.PERSON_CITY_JOIN_DUCKDB),
     (people.person_city_left_join, people.PERSON_CITY_LEFT_JOIN_DUCKDB),
     (people.person_city_right_join, people.PERSON_CITY_RIGHT_JOIN_DUCKDB),
