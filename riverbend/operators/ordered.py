@@ -128,6 +128,9 @@ def ordered_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     # Null-safe on the keys, so a NULL key keeps its offsets like any other key.
     renamed = offsets.select(F.col(_PART).alias("_o_part"), *[F.col(k).alias(f"_o_key_{i}") for i, k in enumerate(keys)],
                              *[c for c in offsets.columns if c.startswith("_off_")])
+    if not keys:
+        # Unkeyed: one offset row per range, at most ``n`` rows, so every task can hold them.
+        renamed = F.broadcast(renamed)
     cond = [F.col(_PART) == F.col("_o_part")] + [F.col(k).eqNullSafe(F.col(f"_o_key_{i}")) for i, k in enumerate(keys)]
     joined = running.join(renamed, on=cond, how="left").drop("_o_part", *[f"_o_key_{i}" for i in range(len(keys))])
     result_cols = []
