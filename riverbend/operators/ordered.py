@@ -42,21 +42,50 @@ def _as_number(c: Column, dtype) -> Column:
     return c.cast("double")
 
 
-def range_bucket(df: DataFrame, order_col: Column, n: int, relative_error: float = 0.001) -> Column:
-    """Column with the number (0..n-1) of the quantile range holding ``order_col``.
+# Expression trees for the range number stay small up to this many cuts; above
+# it the JVM binary search of Bucketizer is used.
+_TREE_CUTS = 255
 
-    Boundaries come from ``approxQuantile`` over the whole input, so ranges
-    hold about the same number of rows whatever the skew of any key.  The
-    number is non-decreasing along ``order_col``; NULLs go to range 0.
+
+def auto_ranges(df: DataFrame, bytes_per_range: int = 256 * 1024 * 1024, cap: int = 8192) -> int:
+    """Number of quantile ranges for ``df``: its estimated size over ``bytes_per_range``.
+
+    Never fewer than the shuffle partitions and never more than ``cap``; an
+    unknown size counts as large.
+    """
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # statistics are an estimate; without them assume a large input
+        size = cap * bytes_per_range
+    return max(base, min(cap, -(-size // bytes_per_range)))
+
+
+def with_range_bucket(df: DataFrame, order_col: Column, n: int, name: str) -> DataFrame:
+    """Add ``name``, the number of the quantile range holding ``order_col``.
+
+    Boundaries come from ``approxQuantile`` over the whole input (only the
+    ``n - 1`` cuts reach the driver), so ranges hold about the same number of
+    rows whatever the skew of any key.  The number is non-decreasing along
+    ``order_col`` and depends on the row alone, so every use of it agrees;
+    NULLs go to range 0.
     """
     dtype = df.select(order_col.alias("_o")).schema["_o"].dataType
     numeric = _as_number(order_col, dtype)
     if n <= 1:
-        return F.lit(0)
-    probe = df.select(numeric.alias("_o"))
-    cuts = probe.approxQuantile("_o", [i / n for i in range(1, n)], relative_error)
+        return df.withColumn(name, F.lit(0))
+    relative_error = min(0.001, 0.25 / n)
+    cuts = df.select(numeric.alias("_o")).approxQuantile("_o", [i / n for i in range(1, n)], relative_error)
     bounds = sorted(set(float(c) for c in cuts if c is not None and not math.isnan(c)))
-    return _bisect(F.coalesce(numeric, F.lit(-math.inf)), bounds, 0, len(bounds))
+    if len(bounds) <= _TREE_CUTS:
+        return df.withColumn(name, _bisect(F.coalesce(numeric, F.lit(-math.inf)), bounds, 0, len(bounds)))
+    from pyspark.ml.feature import Bucketizer
+
+    staged = df.withColumn("_range_in", F.coalesce(numeric, F.lit(-math.inf)))
+    splits = [-math.inf, *[b for b in bounds if math.isfinite(b)], math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="_range_in", outputCol="_range_out",
+                          handleInvalid="keep").transform(staged)
+    return bucketed.withColumn(name, F.col("_range_out").cast("int")).drop("_range_in", "_range_out")
 
 
 def _bisect(x: Column, bounds: list[float], lo: int, hi: int) -> Column:
@@ -99,13 +128,12 @@ def ordered_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     for kind, _ in aggs.values():
         if kind not in SUPPORTED:
             raise ValueError(f"unsupported prefix aggregate {kind!r}")
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or auto_ranges(df)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     tmp = {name: f"_prefix_v_{i}" for i, name in enumerate(aggs)}
 
-    ranged = (df.select("*", *[expr.alias(tmp[name]) for name, (_, expr) in aggs.items()])
-              .withColumn(_PART, range_bucket(df, order_cols[0], n)))
+    ranged = with_range_bucket(df.select("*", *[expr.alias(tmp[name]) for name, (_, expr) in aggs.items()]),
+                               order_cols[0], n, _PART)
 
     # Step 2: partials per (partition, key) and their offsets from earlier partitions.
     partials = ranged.groupBy(_PART, *keys).agg(

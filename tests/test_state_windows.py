@@ -51,10 +51,12 @@ def test_ordered_prefix_equals_plain_window_with_hot_and_null_keys(spark):
     ref = df.select("id", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("s"), F.max("v").over(w).alias("m"),
                     F.count(F.lit(1)).over(w).alias("c"))
     assert sorted(tuple(r) for r in out.select("id", "s", "m", "c").collect()) == sorted(tuple(r) for r in ref.collect())
-    excl = ordered_prefix(df, [], ["t", "id"], {"m": ("max", F.col("v"))}, inclusive=False, num_partitions=5)
     w2 = Window.orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
-    ref2 = df.select("id", F.max("v").over(w2).alias("m"))
-    assert sorted(tuple(r) for r in excl.select("id", "m").collect()) == sorted(tuple(r) for r in ref2.collect())
+    ref2 = sorted(tuple(r) for r in df.select("id", F.max("v").over(w2).alias("m")).collect())
+    # 5 ranges use the comparison tree; 600 ranges (about 500 distinct cuts) use the binary-search bucketizer.
+    for n in (5, 600):
+        excl = ordered_prefix(df, [], ["t", "id"], {"m": ("max", F.col("v"))}, inclusive=False, num_partitions=n)
+        assert sorted(tuple(r) for r in excl.select("id", "m").collect()) == ref2
 
 
 def _windowed(spark):
