@@ -17,7 +17,7 @@ from riverbend.operators.ordered import ordered_prefix
 from riverbend.operators.partitioning import hash_partition, range_partition, rebalance
 from riverbend.session import work_dir
 from riverbend.sinks.files import read_csv
-from riverbend.sinks.tables import upsert_by_key, read_keyed_table
+from riverbend.sinks.tables import read_bucketed_table, upsert_bucketed
 from riverbend.sources.tables import read_table, stream_table
 from riverbend.streaming.runner import run_append
 
@@ -267,16 +267,20 @@ def typed_trades(trades: DataFrame) -> DataFrame:
                          "tx_value", "received_at")
 
 
-def trades_dedup_load(spark: SparkSession, base_dir: str, table_dir: str | None = None, reruns: int = 2) -> DataFrame:
+def trades_dedup_load(spark: SparkSession, base_dir: str, table_dir: str | None = None, reruns: int = 2,
+                      id_range: int = 1 << 20) -> DataFrame:
     """Load the at-least-once feed into a table keyed by trade_id, ``reruns`` times.
 
-    Each load is a keyed merge (upsert), so reloading the same or an
-    overlapping feed leaves the table unchanged.  Returns the final table.
+    Each load is a keyed merge (upsert) over ranges of ``id_range`` trade
+    ids: only the ranges the feed touches are rewritten, so reloading the
+    same or an overlapping feed leaves the table's content unchanged and a
+    feed of new ids rewrites only its own ranges.  Returns the final table.
     """
     table = table_dir or work_dir(spark, "trades-table")
     for _ in range(max(1, reruns)):
-        upsert_by_key(spark, typed_trades(_trades(spark, base_dir)), table, ["trade_id"])
-    return read_keyed_table(spark, table)
+        upsert_bucketed(spark, typed_trades(_trades(spark, base_dir)), table, "trade_id", id_range)
+    return read_bucketed_table(spark, table, ["trade_id", "event_time", "tx_time", "tx_code", "tx_value",
+                                              "received_at"])
 
 
 # DuckDB statements stating what the trade jobs return, used to check them.

@@ -146,3 +146,29 @@ def test_processing_time_windows_count_every_tick(spark, sf_small, scratch):
 def test_window_join_stream_equals_batch(spark, sf_small, scratch):
     streamed = trades.trade_quote_window_join_stream(spark, sf_small, out_dir=scratch)
     assert sorted(rows_of(streamed)) == sorted(rows_of(trades.trade_quote_window_join(spark, sf_small)))
+
+
+def test_bucketed_merge_rewrites_only_touched_ranges(spark, scratch):
+    from riverbend.sinks.tables import current_buckets, read_bucketed_table, upsert_bucketed
+
+    first = spark.createDataFrame([(i, f"v{i}") for i in range(0, 40)], "id long, v string")
+    upsert_bucketed(spark, first, scratch, "id", width=10)
+    before = current_buckets(spark, scratch)
+    assert sorted(before) == [0, 1, 2, 3]
+    later = spark.createDataFrame([(35, "new35"), (41, "v41"), (41, "v41")], "id long, v string")
+    upsert_bucketed(spark, later, scratch, "id", width=10)
+    after = current_buckets(spark, scratch)
+    assert after[0] == before[0] and after[1] == before[1] and after[3] != before[3] and 4 in after
+    rows = dict(tuple(r) for r in read_bucketed_table(spark, scratch, ["id", "v"]).collect())
+    assert len(rows) == 41 and rows[35] == "new35" and rows[41] == "v41" and rows[0] == "v0"
+    upsert_bucketed(spark, later, scratch, "id", width=10)
+    assert read_bucketed_table(spark, scratch, ["id", "v"]).count() == 41
+
+
+def test_keyed_merge_on_composite_keys(spark, scratch):
+    from riverbend.sinks.tables import read_keyed_table, upsert_by_key
+
+    rows = spark.createDataFrame([("t", 0, 1, "a"), ("t", 0, 1, "a"), ("t", 1, 1, "b")], "topic string, p int, o long, v string")
+    upsert_by_key(spark, rows, scratch, ["topic", "p", "o"])
+    upsert_by_key(spark, spark.createDataFrame([("t", 1, 1, "c")], rows.schema), scratch, ["topic", "p", "o"])
+    assert sorted(tuple(r) for r in read_keyed_table(spark, scratch).collect()) == [("t", 0, 1, "a"), ("t", 1, 1, "c")]
