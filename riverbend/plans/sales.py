@@ -83,6 +83,31 @@ def running_category_quantity_stream(spark: SparkSession, base_dir: str, out_dir
     return spark.read.parquet(f"{work}/out")
 
 
+def category_totals_per_trigger(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = 1) -> DataFrame:
+    """(batch_id, totals, grand_total): a snapshot of every category's running quantity per trigger.
+
+    The sales are read as a stream and summed per category in the state
+    store (complete mode: one row per category, a small result).  Each
+    micro-batch turns the category totals into one map and writes it under
+    its batch id, so a replayed trigger rewrites its own snapshot.
+    """
+    work = out_dir or work_dir(spark, "totals-per-trigger")
+    sales = stream_table(spark, base_dir, "category_sales", max_files_per_trigger)
+    totals = sales.groupBy("category").agg(F.sum(F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))).alias("q"))
+
+    def snapshot(batch: DataFrame, batch_id: int) -> None:
+        row = batch.agg(F.map_from_entries(F.collect_list(F.struct("category", "q"))).alias("totals"),
+                        F.sum("q").alias("grand_total"))
+        row.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "totals", "grand_total") \
+            .write.mode("overwrite").parquet(f"{work}/snapshots/batch={batch_id}")
+
+    writer = (totals.writeStream.outputMode("complete").foreachBatch(snapshot)
+              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True))
+    writer.start().awaitTermination()
+    return spark.read.parquet(f"{work}/snapshots").drop("batch")
+
+
 def totals_snapshot(sales: DataFrame, categories: list[str]) -> DataFrame:
     """Per sale, a map of each category seen so far to its running quantity, and their sum.
 

@@ -172,3 +172,14 @@ def test_keyed_merge_on_composite_keys(spark, scratch):
     upsert_by_key(spark, rows, scratch, ["topic", "p", "o"])
     upsert_by_key(spark, spark.createDataFrame([("t", 1, 1, "c")], rows.schema), scratch, ["topic", "p", "o"])
     assert sorted(tuple(r) for r in read_keyed_table(spark, scratch).collect()) == [("t", 0, 1, "a"), ("t", 1, 1, "c")]
+
+
+def test_totals_per_trigger_end_at_the_final_totals(spark, sf_small, scratch):
+    from riverbend.plans import sales
+
+    snaps = sales.category_totals_per_trigger(spark, sf_small, out_dir=scratch).collect()
+    last = max(snaps, key=lambda r: r.batch_id)
+    last_sale = read_table(spark, sf_small, "category_sales").orderBy(F.col("sold_at").desc(),
+                                                                      F.col("sale_id").desc()).first().sale_id
+    final = sales.category_totals_snapshot(spark, sf_small).where(F.col("sale_id") == last_sale).first()
+    assert last.totals == final.totals and last.grand_total == final.grand_total
