@@ -34,8 +34,11 @@ def _group_bounds(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
     change = np.zeros(n, dtype=bool)
     change[0] = True
     for c in cols:
-        v = pdf[c].to_numpy()
-        change[1:] |= v[1:] != v[:-1]
+        col = pdf[c]
+        missing = col.isna().to_numpy()
+        v = col.to_numpy()
+        differs = (v[1:] != v[:-1]) & ~(missing[1:] & missing[:-1])
+        change[1:] |= differs | (missing[1:] != missing[:-1])
     return np.append(np.flatnonzero(change), n)
 
 

@@ -135,3 +135,16 @@ def test_window_cogroup_hands_both_sides_to_the_callback(spark):
                          "code string, start_ms long, l long, r long, lsum double, rsum double")
     got = sorted(tuple(r) for r in out.collect())
     assert got == [("A", 0, 1, 2, 10.0, 23.0), ("B", 0, 1, 0, 20.0, 0.0), ("B", 3000, 0, 1, 0.0, 21.0)]
+
+
+def test_window_callback_groups_null_keys_together(spark):
+    rows = [(i * 100, None if i % 2 else 7, 1) for i in range(20)]
+    df = spark.createDataFrame(rows, "tick_ms long, key long, value long")
+
+    def count(key, start, end, group):
+        return {"key": key[0], "window_start": start, "window_end": end, "ticks": len(group),
+                "total": int(group["value"].sum())}
+
+    out = window_process(df, "tick_ms", 5000, ["key"], count,
+                         "key bigint, window_start timestamp, window_end timestamp, ticks bigint, total bigint")
+    assert sorted((r.key is None, r.ticks) for r in out.collect()) == [(False, 10), (True, 10)]
