@@ -135,7 +135,7 @@ def ordered_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     ranged = with_range_bucket(df.select("*", *[expr.alias(tmp[name]) for name, (_, expr) in aggs.items()]),
                                order_cols[0], n, _PART)
 
-    # Step 2: partials per (partition, key) and their offsets from earlier partitions.
+    # Step 2: partials per (range, key) and their offsets from earlier ranges.
     partials = ranged.groupBy(_PART, *keys).agg(
         *[_agg(kind, F.col(tmp[name])).alias(tmp[name]) for name, (kind, _) in aggs.items()])
     earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -144,7 +144,7 @@ def ordered_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
         *[(F.sum if kind in ("sum", "count") else F.max if kind == "max" else F.min)(F.col(tmp[name]))
           .over(earlier).alias(f"_off_{tmp[name]}") for name, (kind, _) in aggs.items()])
 
-    # Step 3: running aggregate inside each (partition, key) slice, plus its offset.
+    # Step 3: running aggregate inside each (range, key) slice, plus its offset.
     frame_end = Window.currentRow if inclusive else -1
     inside = Window.partitionBy(_PART, *keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
     running = ranged.select(
