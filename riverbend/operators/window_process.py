@@ -52,10 +52,12 @@ def window_process(df: DataFrame, ms: str | Column, size_ms: int, keys: Sequence
     m = F.col(ms) if isinstance(ms, str) else ms
     key_list = list(keys)
     group_cols = [*key_list, _WS]
-    tagged = df.withColumn(_WS, floor_ms(m, size_ms))
-    # Without an explicit count, adaptive execution may merge small partitions.
-    spread = tagged.repartition(num_partitions, *group_cols) if num_partitions else tagged.repartition(*group_cols)
-    arranged = spread.sortWithinPartitions(*group_cols)
+    # An explicit partition count keeps the Python work spread over all tasks;
+    # adaptive execution would merge small partitions into a few.
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = (df.withColumn(_WS, floor_ms(m, size_ms))
+                .repartition(n, *group_cols)
+                .sortWithinPartitions(*group_cols))
 
     def call(group: pd.DataFrame) -> dict:
         start_ms = int(group[_WS].iloc[0])
@@ -98,9 +100,9 @@ def window_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], left_
     tagged_r = right.select(*key_list, floor_ms(F.col(right_ms), size_ms).alias(_WS), F.lit(1).alias("_side"),
                             *[F.col(c).alias(f"_r_{c}") for c in rcols])
     group_cols = [*key_list, _WS]
-    merged = tagged_l.unionByName(tagged_r, allowMissingColumns=True)
-    spread = merged.repartition(num_partitions, *group_cols) if num_partitions else merged.repartition(*group_cols)
-    arranged = spread.sortWithinPartitions(*group_cols, "_side")
+    n = num_partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = (tagged_l.unionByName(tagged_r, allowMissingColumns=True)
+                .repartition(n, *group_cols).sortWithinPartitions(*group_cols, "_side"))
 
     def call(group: pd.DataFrame) -> list[dict]:
         start_ms = int(group[_WS].iloc[0])
