@@ -9,7 +9,6 @@ code runs unchanged in tests and on a cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,10 +70,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    fs, hpath = _filesystem(spark, path)
+    fs.mkdirs(hpath)
     return path
 
 

@@ -39,15 +39,14 @@ def odd_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from riverbend.session import build_session
+    from riverbend.session import build_session, checkpoint_root
 
-    ckpt = tempfile.mkdtemp(prefix="riverbend-test-ckpt-")
     session = build_session("local[8]", 8, "riverbend-tests", {
-        "spark.checkpoint.dir": ckpt,
         "spark.driver.memory": "8g",
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="riverbend-test-wh-"),
     })
     session.sparkContext.setLogLevel("ERROR")
+    checkpoint_root(session)  # the configured folder, or a private one when none is set
     yield session
     session.stop()
 
