@@ -183,3 +183,26 @@ def test_totals_per_trigger_end_at_the_final_totals(spark, sf_small, scratch):
                                                                       F.col("sale_id").desc()).first().sale_id
     final = sales.category_totals_snapshot(spark, sf_small).where(F.col("sale_id") == last_sale).first()
     assert last.totals == final.totals and last.grand_total == final.grand_total
+
+
+def test_ingest_resumes_after_a_stop_without_loss_or_repeats(spark, sf_small, scratch):
+    from riverbend.sources.message_log import decode_records
+    from riverbend.streaming.ingest import ingest_records
+
+    log = read_table(spark, sf_small, "item_messages")
+    middle = log.agg(F.percentile_approx(F.unix_micros("msg_time"), 0.5)).first()[0]
+    topic = os.path.join(scratch, "topic")
+    schema = log.schema
+
+    def run():
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(topic)
+                  .selectExpr("topic", "partition", "offset", "msg_time AS timestamp", "msg_key AS key",
+                              "msg_value AS value"))
+        return ingest_records(spark, decode_records(stream), os.path.join(scratch, "table"),
+                              os.path.join(scratch, "ckpt"), ["topic", "partition", "offset"])
+
+    # The log arrives in two parts; the job stops after the first and restarts from its checkpoint.
+    log.where(F.unix_micros("msg_time") < middle).coalesce(1).write.mode("append").parquet(topic)
+    run()
+    log.where(F.unix_micros("msg_time") >= middle).coalesce(1).write.mode("append").parquet(topic)
+    assert_matches_sql(run(), sf_small, items.KAFKA_INGEST_DUCKDB)
