@@ -115,6 +115,9 @@ def totals_snapshot(sales: DataFrame, categories: list[str]) -> DataFrame:
     distributed pass along the arrival order; no row stream is funnelled
     through a single task.
     """
+    if not categories:
+        return sales.select("sale_id", F.create_map().cast("map<string,bigint>").alias("totals"),
+                            F.lit(0).cast("bigint").alias("grand_total"))
     qty = F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))
     aggs = {}
     for i, c in enumerate(categories):
