@@ -99,7 +99,8 @@ def kafka_item_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     work = out_dir or work_dir(spark, "item-ingest")
     records = stream_table(spark, base_dir, "item_messages").withColumnRenamed("msg_key", "key") \
         .withColumnRenamed("msg_value", "value").withColumnRenamed("msg_time", "timestamp")
-    return ingest_records(spark, decode_records(records), f"{work}/table", f"{work}/checkpoint", RECORD_ID)
+    return ingest_records(spark, decode_records(records), f"{work}/table", f"{work}/checkpoint", RECORD_ID,
+                          position="offset")
 
 
 # DuckDB statements stating what the item jobs return, used to check them.

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riverbend.session import list_names, path_exists
 
@@ -30,12 +31,24 @@ def earlier_batches(spark: SparkSession, table_path: str, batch_id: int) -> list
     return out
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, keys: Sequence[str]) -> None:
-    """Store the batch's records whose id no earlier batch stored, in the batch's own folder."""
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, keys: Sequence[str],
+                position: str | None = None) -> None:
+    """Store the batch's records whose id no earlier batch stored, in the batch's own folder.
+
+    ``position`` names an id column that grows along the log (an offset).  A
+    stored copy of a record shares its position, so only stored rows at or
+    above the batch's lowest position are read; Parquet skips the older row
+    groups by their statistics instead of scanning every id ever landed.
+    """
     fresh = batch.dropDuplicates(list(keys))
     earlier = earlier_batches(spark, table_path, batch_id)
     if earlier:
         stored = spark.read.parquet(*earlier).select(*keys)
+        if position is not None:
+            lowest = fresh.agg(F.min(position)).first()[0]
+            if lowest is None:
+                return
+            stored = stored.where(F.col(position) >= F.lit(lowest))
         fresh = fresh.join(stored, list(keys), "left_anti")
     fresh.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COL}={batch_id}")
 
@@ -46,7 +59,7 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def ingest_records(spark: SparkSession, records: DataFrame, table_path: str, checkpoint: str,
-                   keys: Sequence[str], available_now: bool = True) -> DataFrame:
+                   keys: Sequence[str], available_now: bool = True, position: str | None = None) -> DataFrame:
     """Stream ``records`` into the keyed table at ``table_path``; return the table.
 
     With ``available_now`` the query processes everything available and
@@ -54,7 +67,7 @@ def ingest_records(spark: SparkSession, records: DataFrame, table_path: str, che
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, table_path, keys)
+        merge_batch(spark, batch, batch_id, table_path, keys, position)
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:

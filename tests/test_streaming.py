@@ -199,7 +199,7 @@ def test_ingest_resumes_after_a_stop_without_loss_or_repeats(spark, sf_small, sc
                   .selectExpr("topic", "partition", "offset", "msg_time AS timestamp", "msg_key AS key",
                               "msg_value AS value"))
         return ingest_records(spark, decode_records(stream), os.path.join(scratch, "table"),
-                              os.path.join(scratch, "ckpt"), ["topic", "partition", "offset"])
+                              os.path.join(scratch, "ckpt"), ["topic", "partition", "offset"], position="offset")
 
     # The log arrives in two parts; the job stops after the first and restarts from its checkpoint.
     log.where(F.unix_micros("msg_time") < middle).coalesce(1).write.mode("append").parquet(topic)
