@@ -51,3 +51,21 @@ def test_generic_scan_error_modes(spark):
     typed = delimited_scan(scores, [("id", "int"), ("name", "string"), ("code", "int"), ("scode", "double")],
                            sep=",", trim=True).collect()
     assert tuple(typed[0]) == (1, "ann", 7, 9.5)
+
+
+def test_generic_scan_on_a_stream_of_text_files(spark, scratch):
+    import os
+
+    from riverbend.sources.delimited import delimited_scan
+    from riverbend.sources.text import line_stream
+    from riverbend.streaming.runner import run_append
+
+    folder = os.path.join(scratch, "in")
+    # Order lines made up for the test; one has a decimal comma and is dropped.
+    spark.createDataFrame([("1 ann b1 10.5",), ("2 bo b2 4,0",), ("3 ann b3 2.0",)], "value string") \
+        .coalesce(1).write.text(folder)
+    fields = [("id", "int"), ("name", "string"), ("book", "string"), ("price", "double")]
+    typed = delimited_scan(line_stream(spark, folder), fields, on_error="drop")
+    run_append(typed, "parquet", os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "out")).collect())
+    assert got == [(1, "ann", "b1", 10.5), (3, "ann", "b3", 2.0)]
