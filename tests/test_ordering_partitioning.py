@@ -81,3 +81,20 @@ def test_replicate_sends_every_row_to_each_task(spark):
     assert out.count() == 63
     tagged = with_partition_id(out, "p")
     assert tagged.where(F.col("p") != F.col("replica")).count() == 0
+
+
+def test_trade_copies_keep_their_placement_promises(spark, sf_mid):
+    from riverbend.plans import counters, sales, trades
+
+    sizes = [len(p) for p in trades.rebalanced_copy(spark, sf_mid, n=8).rdd.glom().collect()]
+    assert len(sizes) == 8 and max(sizes) - min(sizes) <= 0.03 * (sum(sizes) / 8)
+    by_code = with_partition_id(trades.hash_partitioned_copy(spark, sf_mid), "p")
+    assert by_code.groupBy("tx_code").agg(F.countDistinct("p").alias("n")).where("n > 1").count() == 0
+    ranges = (with_partition_id(trades.range_partitioned_copy(spark, sf_mid), "p").groupBy("p")
+              .agg(F.min("tx_code").alias("lo"), F.max("tx_code").alias("hi")).orderBy("p").collect())
+    assert all(a.hi < b.lo for a, b in zip(ranges, ranges[1:]))
+    placed = counters.mod_partitioned_copy(spark, sf_mid)
+    assert placed.where(F.col("partition") != F.pmod("key", F.lit(5))).count() == 0
+    for part in sales.sorted_partitions(spark, sf_mid).rdd.glom().collect():
+        keys = [(r.category, -(r.quantity if r.quantity is not None else -10**9)) for r in part]
+        assert keys == sorted(keys)
