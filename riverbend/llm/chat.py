@@ -77,9 +77,10 @@ def best_branches(spark: SparkSession, messages: DataFrame, per_tree: int = 1) -
         further = hop.select(F.col("message_id").alias("up"), F.col("up").alias("next"),
                              F.col("total").alias("more"), F.col("depth").alias("deeper"))
         hop = (
-            hop.join(further, "up", "left")
-            .select("message_id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                    (F.col("depth") + F.coalesce("deeper", F.lit(0))).alias("depth"))
+            open_.join(further, "up")
+            .select("message_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+                    (F.col("depth") + F.col("deeper")).alias("depth"))
+            .union(hop.where("up is null"))  # these have reached their root
             .checkpoint()
         )
     leaves = messages.select("tree_id", "message_id").join(
