@@ -34,8 +34,3 @@ def map_from_columns(names: list[str], values: list[Column], keep: list[Column]
         arr = F.filter(F.arrays_zip(arr.alias("e"), flags.alias("k")), lambda z: z["k"])
         arr = F.transform(arr, lambda z: z["e"])
     return F.map_from_entries(arr)
-
-
-def map_value_sum(m: Column | str) -> Column:
-    """Sum of a map's values (0 for an empty map)."""
-    return F.aggregate(F.map_values(_col(m)), F.lit(0).cast("bigint"), lambda acc, v: acc + v)

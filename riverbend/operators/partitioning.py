@@ -27,12 +27,12 @@ def rule_partition(df: DataFrame, n: int, partition_expr: Column) -> DataFrame:
 
 
 def replicate(df: DataFrame, p: int, replica_col: str = "replica") -> DataFrame:
-    """Send every row to each of ``p`` parallel tasks: ``p`` copies tagged ``0..p-1``.
+    """Give each of ``p`` consumers every row: ``p`` copies tagged ``0..p-1``.
 
-    The copies are then placed by replica number, one replica per partition.
+    Copies stay in the partitions of their rows, so each replica is worked on
+    by as many tasks as the input has.
     """
-    copies = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(p - 1))).alias(replica_col))
-    return copies.repartitionById(p, F.col(replica_col))
+    return df.select("*", F.explode(F.sequence(F.lit(0), F.lit(p - 1))).alias(replica_col))
 
 
 def with_partition_id(df: DataFrame, name: str = "partition") -> DataFrame:

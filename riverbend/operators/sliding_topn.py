@@ -57,12 +57,12 @@ def sliding_top_n(events: DataFrame, item: str, ts: str, size_ms: int, slide_ms:
 
     Ranked by sales descending, ties by item ascending.
     """
-    return top_n_from_segments(item_segments(events, item, ts, size_ms, slide_ms), item, size_ms, slide_ms, n)
+    return pruned_top_n_from_segments(item_segments(events, item, ts, size_ms, slide_ms), item, size_ms, slide_ms, n)
 
 
 def top_n_from_panes(panes: DataFrame, item: str, size_ms: int, slide_ms: int, n: int) -> DataFrame:
     """Sliding top-N from pane counts already aggregated elsewhere (for example by a stream)."""
-    return top_n_from_segments(segments_from_panes(panes, item, size_ms, slide_ms), item, size_ms, slide_ms, n)
+    return pruned_top_n_from_segments(segments_from_panes(panes, item, size_ms, slide_ms), item, size_ms, slide_ms, n)
 
 
 def _div(c, k: int):
@@ -91,7 +91,7 @@ def bar_per_block(seg: DataFrame, item: str, n: int, candidates: int, block: int
 
 
 def pruned_top_n_from_segments(seg: DataFrame, item: str, size_ms: int, slide_ms: int, n: int,
-                               candidates: int = 16, block: int = 720) -> DataFrame:
+                               candidates: int = 16, block: int = 24) -> DataFrame:
     """The same result as :func:`top_n_from_segments`, expanding only segments that can rank.
 
     A segment is expanded over a block of windows only when its count reaches
@@ -102,7 +102,7 @@ def pruned_top_n_from_segments(seg: DataFrame, item: str, size_ms: int, slide_ms
     bars = bar_per_block(seg, item, n, candidates, block)
     per_block = seg.select(item, "sales", "first", "last",
                            F.explode(F.sequence(_div(F.col("first"), block), _div(F.col("last"), block))).alias("b"))
-    kept = per_block.join(F.broadcast(bars), ["b"], "left").where(
+    kept = per_block.join(bars, ["b"], "left").where(
         F.col("bar").isNull() | (F.col("sales") >= F.col("bar")))
     lo = F.greatest(F.col("first"), F.col("b") * F.lit(block))
     hi = F.least(F.col("last"), F.col("b") * F.lit(block) + F.lit(block - 1))

@@ -15,6 +15,7 @@ Python.  A hot key is cut into bounded time slices by the window itself.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,31 @@ def _group_bounds(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
     return np.append(np.flatnonzero(change), n)
 
 
+def _whole_groups(batches: Iterator[pd.DataFrame], cols: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Each group of the sorted rows as one frame; a group's pieces are joined once, when it ends."""
+    pieces: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        bounds = _group_bounds(batch, cols)
+        if pieces:
+            meeting = pd.concat([pieces[-1].iloc[-1:], batch.iloc[:1]], ignore_index=True)
+            if len(_group_bounds(meeting, cols)) > 2:
+                yield pd.concat(pieces, ignore_index=True)
+                pieces = []
+        for first, end in zip(bounds[:-2], bounds[1:-1]):
+            yield pd.concat([*pieces, batch.iloc[first:end]], ignore_index=True) if pieces else batch.iloc[first:end]
+            pieces = []
+        pieces.append(batch.iloc[bounds[-2]:])
+    if pieces:
+        yield pd.concat(pieces, ignore_index=True)
+
+
+def _frames(rows: Iterator[dict], size: int = 10_000) -> Iterator[pd.DataFrame]:
+    while held := list(islice(rows, size)):
+        yield pd.DataFrame(held)
+
+
 def window_process(df: DataFrame, ms: str | Column, size_ms: int, keys: Sequence[str],
                    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], dict],
                    schema: str, num_partitions: int | None = None) -> DataFrame:
@@ -67,17 +93,7 @@ def window_process(df: DataFrame, ms: str | Column, size_ms: int, keys: Sequence
         return fn(key, start, end, group.drop(columns=[_WS]).reset_index(drop=True))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: pd.DataFrame | None = None
-        for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
-            bounds = _group_bounds(batch, group_cols)
-            out = [call(batch.iloc[a:b]) for a, b in zip(bounds[:-2], bounds[1:-1])]
-            carry = batch.iloc[bounds[-2]:bounds[-1]] if len(batch) else None
-            if out:
-                yield pd.DataFrame(out)
-        if carry is not None and len(carry):
-            yield pd.DataFrame([call(carry)])
+        return _frames(map(call, _whole_groups(batches, group_cols)))
 
     return arranged.mapInPandas(run, schema)
 
@@ -114,18 +130,6 @@ def window_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], left_
                   lrows, rrows)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: pd.DataFrame | None = None
-        for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
-            bounds = _group_bounds(batch, group_cols)
-            out = [row for a, b in zip(bounds[:-2], bounds[1:-1]) for row in call(batch.iloc[a:b])]
-            carry = batch.iloc[bounds[-2]:bounds[-1]] if len(batch) else None
-            if out:
-                yield pd.DataFrame(out)
-        if carry is not None and len(carry):
-            rows = call(carry)
-            if rows:
-                yield pd.DataFrame(rows)
+        return _frames(row for group in _whole_groups(batches, group_cols) for row in call(group))
 
     return arranged.mapInPandas(run, schema)

@@ -20,7 +20,7 @@ from riverbend.operators.windows import tumbling_aggregate
 from riverbend.session import work_dir
 from riverbend.sources.tables import read_table, stream_table
 from riverbend.streaming.keyed_state import group_average_stream
-from riverbend.streaming.runner import read_latest, run_append, run_upsert
+from riverbend.streaming.runner import read_latest, read_totals, run_append, run_partials, run_upsert
 
 TICK_ORDER = ["tick_ms", "tick_id"]
 
@@ -40,31 +40,17 @@ def global_tumbling_sum(spark: SparkSession, base_dir: str, size_ms: int = 2000)
     return window_total(_ticks(spark, base_dir, "tick_ms", "value"), size_ms)
 
 
-def merged_window_total(a: DataFrame, b: DataFrame, size_ms: int, watermark: str | None = None) -> DataFrame:
-    """Bag union of two same-typed inputs, then the unkeyed window sum (batch or stream)."""
-    merged = a.union(b)
-    if watermark:
-        merged = (merged.withColumn("_event", F.timestamp_millis("tick_ms"))
-                  .withWatermark("_event", watermark))
-        out = merged.groupBy(F.window("_event", f"{size_ms} milliseconds")).agg(
-            F.sum(F.col("value").cast("bigint")).alias("total"))
-        return out.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                          "total")
-    return window_total(merged, size_ms)
-
-
-def union_tumbling_sum(spark: SparkSession, base_dir: str, size_ms: int = 2000, watermark: str = "1 hour",
-                       out_dir: str | None = None) -> DataFrame:
+def union_tumbling_sum(spark: SparkSession, base_dir: str, size_ms: int = 2000, out_dir: str | None = None) -> DataFrame:
     """Merge the streams of tasks 0-1 and tasks 2-3 and sum per 2 s window.
 
-    Runs as a streaming query to completion; window totals are upserted per
-    micro-batch and the final table is returned.
+    Runs as a streaming query to completion; each micro-batch lands its own
+    window sums, and their totals are returned.
     """
     left = stream_table(spark, base_dir, "counter_ticks").where(F.col("task").isin(0, 1)).select("tick_ms", "value")
     right = stream_table(spark, base_dir, "counter_ticks").where(F.col("task").isin(2, 3)).select("tick_ms", "value")
     work = out_dir or work_dir(spark, "union-tumbling-sum")
-    run_upsert(merged_window_total(left, right, size_ms, watermark), f"{work}/out", f"{work}/checkpoint")
-    return read_latest(spark, f"{work}/out", ["window_start"])
+    run_partials(left.union(right), lambda batch: window_total(batch, size_ms), f"{work}/out", f"{work}/checkpoint")
+    return read_totals(spark, f"{work}/out", ["window_start", "window_end"], "total")
 
 
 def keyed_tumbling_sum(spark: SparkSession, base_dir: str, size_ms: int = 5000) -> DataFrame:

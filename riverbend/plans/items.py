@@ -88,10 +88,12 @@ def item_hourly_counts_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_item_counts(_messages(spark, base_dir))
 
 
-def kafka_item_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def kafka_item_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      committed: dict[int, int] | None = None) -> DataFrame:
     """Land the item-sales log into a table keyed by (topic, partition, offset), resumably.
 
-    The log is consumed as a stream from its earliest record, decoded to
+    The log is consumed as a stream from the ``committed`` offset of each
+    partition, or from its earliest record where there is none, decoded to
     text, and merged per micro-batch into the keyed table; progress lives in
     the checkpoint, so a restart neither loses nor repeats records.  Here the
     log is read from a landed copy of the topic with the same columns.
@@ -99,6 +101,9 @@ def kafka_item_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     work = out_dir or work_dir(spark, "item-ingest")
     records = stream_table(spark, base_dir, "item_messages").withColumnRenamed("msg_key", "key") \
         .withColumnRenamed("msg_value", "value").withColumnRenamed("msg_time", "timestamp")
+    if committed:
+        start = F.create_map(*(F.lit(x) for pair in committed.items() for x in pair))[F.col("partition")]
+        records = records.where(F.col("offset") >= F.coalesce(start, F.lit(0)))
     return ingest_records(spark, decode_records(records), f"{work}/table", f"{work}/checkpoint", RECORD_ID,
                           position="offset")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riverbend.functions.collections import expand_counts, first_element, last_element, map_from_columns
 from riverbend.functions.times import bucket_start
-from riverbend.operators.joins import broadcast_if_small, cross_join
+from riverbend.operators.joins import cross_join
 from riverbend.operators.ordered import ordered_prefix
 from riverbend.operators.ordering import first_n, group_first_n, sort_partitions, top_n
 from riverbend.session import work_dir
@@ -159,17 +159,15 @@ def collection_column_transforms(spark: SparkSession, base_dir: str) -> DataFram
                         first_element("quantities").alias("smallest"), last_element("quantities").alias("largest"))
 
 
-def category_city_cross(spark: SparkSession, base_dir: str, max_categories: int = 100_000) -> DataFrame:
+def category_city_cross(spark: SparkSession, base_dir: str) -> DataFrame:
     """(city_id, city, category): every city paired with every distinct category.
 
     The output is the product of two dimension lists, so it grows with the
     number of cities and categories, never with the sales.  The distinct
-    categories are reduced first (map-side) and, when their count is within
-    ``max_categories``, shipped to every task next to the city rows.
+    categories are reduced first (map-side).
     """
     cities = read_table(spark, base_dir, "cities", ["city_id", "city"])
-    categories, _ = broadcast_if_small(read_table(spark, base_dir, "category_sales", ["category"]).distinct(),
-                                       max_categories)
+    categories = read_table(spark, base_dir, "category_sales", ["category"]).distinct()
     return cross_join(cities, categories).select("city_id", "city", "category")
 
 

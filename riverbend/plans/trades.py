@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.times import epoch_ms, floor_ms, format_event_time, parse_event_time
+from riverbend.operators.joins import spread_hot_keys
 from riverbend.operators.ordered import ordered_prefix
 from riverbend.operators.partitioning import hash_partition, range_partition, rebalance
 from riverbend.session import work_dir
-from riverbend.sinks.files import read_csv
+from riverbend.sinks.files import EXACT_TEXT, read_csv
 from riverbend.sinks.tables import read_bucketed_table, upsert_bucketed
 from riverbend.sources.tables import read_table, stream_table
 from riverbend.streaming.runner import run_append
@@ -27,7 +28,7 @@ TRADE_COLUMNS = ["trade_id", "tx_time", "tx_code", "tx_value", "received_at"]
 # SQL joins of trades with quote snapshots on the instrument code, no time condition.
 TRADE_QUOTE_JOIN_SQL = """
 SELECT tx_time, tx_code, tx_value, md_time, md_code, md_value
-FROM {trades} JOIN {quotes} ON tx_code = md_code
+FROM {trades} AS t JOIN {quotes} AS q ON tx_code = md_code AND t.salt = q.salt
 """
 TRADE_COLUMNS_JOIN_SQL = """
 SELECT tx_time, tx_code, tx_value FROM {trades} JOIN {quotes} ON tx_code = md_code
@@ -67,8 +68,9 @@ def range_partitioned_copy(spark: SparkSession, base_dir: str, n: int = 8) -> Da
 
 def trade_quote_sql_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """SQL inner join of trades and quotes on exactly equal codes; six columns per pair."""
-    _trades(spark, base_dir).createOrReplaceTempView("trades_feed")
-    _quotes(spark, base_dir).createOrReplaceTempView("quote_snapshots")
+    trades, quotes = spread_hot_keys(_trades(spark, base_dir), _quotes(spark, base_dir), "tx_code", "md_code")
+    trades.createOrReplaceTempView("trades_feed")
+    quotes.createOrReplaceTempView("quote_snapshots")
     return spark.sql(TRADE_QUOTE_JOIN_SQL.format(trades="trades_feed", quotes="quote_snapshots"))
 
 
@@ -105,7 +107,7 @@ def stream_trade_quote_join_csv(spark: SparkSession, base_dir: str, out_dir: str
         quotes.createOrReplaceTempView("quotes_stream")
         joined = spark.sql(TRADE_COLUMNS_JOIN_SQL.format(trades="trades_stream", quotes="quotes_stream"))
     run_append(joined, "csv", f"{work}/csv", f"{work}/checkpoint",
-               options={"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+               options=EXACT_TEXT)
     return read_csv(spark, f"{work}/csv", "tx_time string, tx_code string, tx_value double")
 
 
@@ -148,15 +150,14 @@ def trade_quote_window_join(spark: SparkSession, base_dir: str) -> DataFrame:
                        _quotes(spark, base_dir, "md_time", "md_code", "md_value"))
 
 
-def trade_quote_window_join_stream(spark: SparkSession, base_dir: str, watermark: str = "1 hour",
+def trade_quote_window_join_stream(spark: SparkSession, base_dir: str, watermark: str | None = None,
                                    out_dir: str | None = None) -> DataFrame:
     """The same-window trade/quote join with both feeds read as streams.
 
-    Each side carries a watermark on its event time, and the join key
-    includes the window, so Spark drops a window's state once both
-    watermarks have passed it; rows later than ``watermark`` behind the
-    newest event would be dropped, so it should exceed the feeds' disorder.
-    Pairs are appended to Parquet and returned.
+    Without ``watermark`` all rows stay in state and no pair is lost.  With
+    one, Spark drops a window's state once both feeds have passed it, and
+    rows further than that behind the newest event are lost with it.  Pairs
+    are appended to Parquet and returned.
     """
     work = out_dir or work_dir(spark, "window-join-stream")
 
@@ -164,7 +165,7 @@ def trade_quote_window_join_stream(spark: SparkSession, base_dir: str, watermark
         raw = stream_table(spark, base_dir, name).select(time_col, code_col, value_col)
         et = parse_event_time(time_col)
         timed = raw.withColumn(f"{prefix}_et", et).where(F.col(f"{prefix}_et").isNotNull())
-        return (timed.withWatermark(f"{prefix}_et", watermark)
+        return ((timed.withWatermark(f"{prefix}_et", watermark) if watermark else timed)
                 .withColumn(f"{prefix}_ws", F.window(f"{prefix}_et", f"{WINDOW_MS} milliseconds").start))
 
     t = side("trades", "tx_time", "tx_code", "tx_value", "t")

@@ -104,12 +104,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
-def path_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under ``path``."""
-    fs, hpath = _filesystem(spark, path)
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder."""
     fs, hpath = _filesystem(spark, path)

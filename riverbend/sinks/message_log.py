@@ -66,11 +66,18 @@ def read_topic(spark: SparkSession, target: KafkaTarget | str) -> DataFrame:
     """All records of a topic as a batch: ``key``, ``value`` (binary) and ``timestamp``."""
     if isinstance(target, KafkaTarget):
         reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", target.bootstrap_servers)
-                  .option("subscribe", target.topic).option("startingOffsets", "earliest"))
-        return reader.load()
+                  .option("subscribe", target.topic).option("startingOffsets", "earliest").option("includeHeaders", "true"))
+        return with_event_time(reader.load())
     return spark.read.parquet(target)
 
 
+def with_event_time(records: DataFrame) -> DataFrame:
+    """``records`` with the time of their ``event_time`` header as ``timestamp``; the broker's time where there is none."""
+    sent = F.filter("headers", lambda header: header["key"] == "event_time")
+    return records.withColumn(
+        "timestamp", F.coalesce(F.get(sent, 0)["value"].cast("string").cast("timestamp"), F.col("timestamp"))).drop("headers")
+
+
 def read_distinct_keys(records: DataFrame) -> DataFrame:
     """A reader's view that keeps one record per key (repeated deliveries dropped)."""
     return records.dropDuplicates(["key"])

@@ -16,36 +16,10 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Inputs up to this size may be spread over all cores when they scan as too few splits.
-SPREAD_MAX_BYTES = 2 * 1024 * 1024 * 1024
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
-               spread: bool = True) -> DataFrame:
-    """Read one input table, optionally projected to ``columns``.
-
-    With ``spread``, a small table whose files give fewer scan splits than
-    the cluster has cores (one stored as a single row group, say) is spread
-    round-robin over all cores, so per-row work before the first shuffle is
-    not confined to one task.  Only tables up to ``SPREAD_MAX_BYTES`` are
-    spread, where that shuffle is cheap; large tables already scan in many
-    splits and are never reshuffled for this.
-    """
+def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read one input table, optionally projected to ``columns``."""
     df = spark.read.parquet(table_path(base_dir, name))
-    if columns:
-        df = df.select(*columns)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores and _estimated_bytes(df) <= SPREAD_MAX_BYTES:
-            df = df.repartition(cores)
-    return df
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # without statistics, treat the input as large and leave it alone
-        return SPREAD_MAX_BYTES + 1
+    return df.select(*columns) if columns else df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ batch -- a keyed table with last-write-wins semantics.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,28 @@ def run_upsert(stream: DataFrame, out_path: str, checkpoint: str, available_now:
     return q
 
 
+def run_partials(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Land ``partial(batch)``, an aggregate that can be added up, for each micro-batch under its batch id.
+
+    No state is kept and no row is ever late, so the totals are exact in
+    whatever order the input arrives.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(f"{out_path}/{BATCH_COL}={batch_id}")
+
+    q = _start(stream.writeStream.foreachBatch(write_batch), available_now, checkpoint)
+    if available_now:
+        q.awaitTermination()
+    return q
+
+
+def read_totals(spark: SparkSession, out_path: str, keys: Sequence[str], total: str) -> DataFrame:
+    """Per key, the sum of ``total`` over the partials landed so far."""
+    return spark.read.parquet(out_path).groupBy(*keys).agg(F.sum(total).alias(total))
+
+
 def read_latest(spark: SparkSession, out_path: str, keys: Sequence[str]) -> DataFrame:
     """Per key, the row written by the latest micro-batch."""
     df = spark.read.parquet(out_path)

@@ -1,11 +1,10 @@
 """Sliding-window word count as a resumable stream job.
 
-Lines with their logging time arrive as files in a folder.  Counts per word
-and 2 s window sliding by 1 s live in the query's state store; each
-micro-batch's updated counts are written under its batch id, and the
-checkpoint records progress and state together.  Stopped and started again
-with the same checkpoint, the job continues where it stopped: no file is
-read twice and no window loses what it had counted.
+Lines with their logging time arrive as files in a folder.  Each micro-batch
+lands its own counts per word and 2 s window sliding by 1 s under its batch
+id, and the final counts are their sums.  Stopped and started again with the
+same checkpoint, the job continues where it stopped: no file is read twice,
+and lines may arrive in any order.
 """
 
 from __future__ import annotations
@@ -14,27 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.tokenize import whitespace_tokens
-from riverbend.streaming.runner import read_latest, run_upsert
+from riverbend.session import list_names
+from riverbend.streaming.runner import BATCH_COL, read_totals, run_partials
 
 LINE_SCHEMA = "logged_at timestamp, line string"
 
 
-def sliding_counts_stream(lines: DataFrame, size: str = "2 seconds", slide: str = "1 second",
-                          watermark: str = "10 minutes") -> DataFrame:
-    """(window_start, window_end, word, count) over a stream of (logged_at, line)."""
+def sliding_counts(lines: DataFrame, size: str = "2 seconds", slide: str = "1 second") -> DataFrame:
+    """(window_start, window_end, word, count) over (logged_at, line)."""
     words = lines.select("logged_at", F.explode(whitespace_tokens("line")).alias("word"))
-    counted = (words.withWatermark("logged_at", watermark)
-               .groupBy(F.window("logged_at", size, slide), "word").agg(F.count(F.lit(1)).alias("count")))
+    counted = words.groupBy(F.window("logged_at", size, slide), "word").agg(F.count(F.lit(1)).alias("count"))
     return counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                           "word", "count")
 
 
 def run_sliding_word_count(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every file now in ``source_dir`` (resuming from ``checkpoint``); return the counts so far."""
+    """Process every file now in ``source_dir`` (resuming from ``checkpoint``); write and return the final counts.
+
+    They go to ``<out_dir>/final/batches=<n>``, n micro-batches having been counted.
+    """
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source_dir)
-    run_upsert(sliding_counts_stream(lines), out_dir, checkpoint)
-    return read_latest(spark, out_dir, ["window_start", "word"])
+    parts = f"{out_dir}/parts"
+    run_partials(reader.parquet(source_dir), sliding_counts, parts, checkpoint)
+    landed = sum(name.startswith(f"{BATCH_COL}=") for name in list_names(spark, parts))
+    final = f"{out_dir}/final/batches={landed}"
+    counts = read_totals(spark, parts, ["window_start", "window_end", "word"], "count")
+    counts.write.mode("ignore").parquet(final)  # there already if no file came since the last run
+    return spark.read.parquet(final)

@@ -8,31 +8,30 @@ from riverbend.operators.ordering import first_n, group_first_n, sort_partitions
 from riverbend.operators.partitioning import (hash_partition, range_partition, rebalance, replicate,
                                               rule_partition, with_partition_id)
 
-RANKING = [(1, 2, "zs"), (2, 4, "ls"), (3, 3, "ww"), (4, 1, "xw"), (5, 1, "aw"), (6, 1, "mw")]
+LAPS = [(1, 30, "kite"), (2, 10, "wren"), (3, 20, "dove"), (4, 10, "rook"), (5, 30, "coot"), (6, 30, "teal"), (7, 40, "swan")]
 
 
-def _ranking(spark):
-    return spark.createDataFrame(RANKING, "seq long, k int, v string")
+def _laps(spark):
+    return spark.createDataFrame(LAPS, "seq long, k int, v string")
 
 
 def test_first_n(spark):
-    out = [(r.k, r.v) for r in first_n(_ranking(spark), 3, ["seq"]).collect()]
-    assert out == [(2, "zs"), (4, "ls"), (3, "ww")]
+    assert [(r.k, r.v) for r in first_n(_laps(spark), 2, ["seq"]).collect()] == [(30, "kite"), (10, "wren")]
 
 
 def test_group_first_n_by_arrival(spark):
-    out = sorted((r.k, r.v) for r in group_first_n(_ranking(spark), ["k"], 2, ["seq"]).collect())
-    assert out == [(1, "aw"), (1, "xw"), (2, "zs"), (3, "ww"), (4, "ls")]
+    out = sorted((r.k, r.v) for r in group_first_n(_laps(spark), ["k"], 2, ["seq"]).collect())
+    assert out == [(10, "rook"), (10, "wren"), (20, "dove"), (30, "coot"), (30, "kite"), (40, "swan")]
 
 
 def test_group_top_n_sorted(spark):
-    out = sorted((r.k, r.v) for r in group_first_n(_ranking(spark), ["k"], 2, [F.col("v").asc()]).collect())
-    assert out == [(1, "aw"), (1, "mw"), (2, "zs"), (3, "ww"), (4, "ls")]
+    out = sorted((r.k, r.v) for r in group_first_n(_laps(spark), ["k"], 1, [F.col("v").desc()]).collect())
+    assert out == [(10, "wren"), (20, "dove"), (30, "teal"), (40, "swan")]
 
 
 def test_global_top_n(spark):
-    out = [(r["rank"], r.k, r.v) for r in top_n(_ranking(spark), 3, [F.col("k").asc(), F.col("v").desc()]).collect()]
-    assert out == [(1, 1, "xw"), (2, 1, "mw"), (3, 1, "aw")]
+    out = [(r["rank"], r.k, r.v) for r in top_n(_laps(spark), 3, [F.col("k").desc(), F.col("v").asc()]).collect()]
+    assert out == [(1, 40, "swan"), (2, 30, "coot"), (3, 30, "kite")]
 
 
 def test_sort_partitions_sorts_each_partition(spark):
@@ -45,17 +44,15 @@ def test_sort_partitions_sorts_each_partition(spark):
 
 
 def _skewed(spark):
-    # Key k appears k times, k = 1..6: 21 rows.
-    rows = [(k, f"hello{k}") for k in range(1, 7) for _ in range(k)]
-    return spark.createDataFrame(rows, "k int, v string")
+    """Forty rows: half of them with key 13, the others with keys 0 to 19."""
+    return spark.range(40).select(F.when(F.col("id") < 20, 13).otherwise(F.col("id") - 20).cast("int").alias("k"), "id")
 
 
 def test_rule_partition_places_by_key_mod_5(spark):
     placed = with_partition_id(rule_partition(_skewed(spark), 5, F.col("k")), "p")
-    sizes = {r.p: r.n for r in placed.groupBy("p").agg(F.count("*").alias("n")).collect()}
-    assert sizes == {0: 5, 1: 7, 2: 2, 3: 3, 4: 4}
-    neg = spark.createDataFrame([(-2,), (-7,)], "k int")
-    assert sorted(r.p for r in with_partition_id(rule_partition(neg, 5, F.col("k")), "p").collect()) == [3, 3]
+    assert {r.p: r["count"] for r in placed.groupBy("p").count().collect()} == {0: 4, 1: 4, 2: 4, 3: 24, 4: 4}
+    negative = spark.createDataFrame([(-1,), (-6,), (-10,)], "k int")
+    assert sorted(r.p for r in with_partition_id(rule_partition(negative, 5, F.col("k")), "p").collect()) == [0, 4, 4]
 
 
 def test_hash_and_range_keep_keys_together(spark):
@@ -63,7 +60,7 @@ def test_hash_and_range_keep_keys_together(spark):
         tagged = with_partition_id(placed, "p")
         per_key = tagged.groupBy("k").agg(F.countDistinct("p").alias("n")).collect()
         assert all(r.n == 1 for r in per_key)
-        assert tagged.count() == 21
+        assert tagged.count() == 40
     ranges = (with_partition_id(range_partition(_skewed(spark), 3, "k"), "p")
               .groupBy("p").agg(F.min("k").alias("lo"), F.max("k").alias("hi")).orderBy("p").collect())
     for a, b in zip(ranges, ranges[1:]):
@@ -76,11 +73,10 @@ def test_rebalance_evens_out_skew(spark):
     assert sum(sizes) == 10000 and max(sizes) - min(sizes) <= 0.05 * (10000 / 8)
 
 
-def test_replicate_sends_every_row_to_each_task(spark):
-    out = replicate(_skewed(spark), 3)
-    assert out.count() == 63
-    tagged = with_partition_id(out, "p")
-    assert tagged.where(F.col("p") != F.col("replica")).count() == 0
+def test_replicate_gives_every_replica_all_rows_in_many_partitions(spark):
+    out = with_partition_id(replicate(_skewed(spark).repartition(6), 3), "p")
+    per_replica = out.groupBy("replica").agg(F.count_distinct("id").alias("ids"), F.count("*").alias("n"), F.count_distinct("p").alias("parts"))
+    assert sorted(tuple(r) for r in per_replica.collect()) == [(i, 40, 40, 6) for i in range(3)]
 
 
 def test_trade_copies_keep_their_placement_promises(spark, sf_mid):

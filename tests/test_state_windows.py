@@ -16,10 +16,10 @@ from riverbend.plans.sales import running_quantity, totals_snapshot
 
 
 def test_pairwise_average_truncates_and_drops_unfinished_pair(spark):
-    rows = [(1, 1, 3), (2, 1, 5), (3, 1, 7), (4, 1, 4), (5, 1, 2), (6, 2, -3), (7, 2, -4)]
+    rows = [(1, 8, 10), (2, 9, -8), (3, 8, 25), (4, 9, -1), (5, 8, -6), (6, 8, 1), (7, 8, 99)]
     ticks = spark.createDataFrame([(i, i * 10, k, v) for i, k, v in rows], "tick_id long, tick_ms long, key long, value long")
     out = sorted(tuple(r) for r in pairwise_average(ticks).collect())
-    assert out == [(1, 1, 4), (1, 2, 5), (2, 1, -3)]
+    assert out == [(8, 1, 17), (8, 2, -2), (9, 1, -4)]
 
 
 def test_running_totals_per_key(spark):

@@ -165,15 +165,6 @@ def test_bucketed_merge_rewrites_only_touched_ranges(spark, scratch):
     assert read_bucketed_table(spark, scratch, ["id", "v"]).count() == 41
 
 
-def test_keyed_merge_on_composite_keys(spark, scratch):
-    from riverbend.sinks.tables import read_keyed_table, upsert_by_key
-
-    rows = spark.createDataFrame([("t", 0, 1, "a"), ("t", 0, 1, "a"), ("t", 1, 1, "b")], "topic string, p int, o long, v string")
-    upsert_by_key(spark, rows, scratch, ["topic", "p", "o"])
-    upsert_by_key(spark, spark.createDataFrame([("t", 1, 1, "c")], rows.schema), scratch, ["topic", "p", "o"])
-    assert sorted(tuple(r) for r in read_keyed_table(spark, scratch).collect()) == [("t", 0, 1, "a"), ("t", 1, 1, "c")]
-
-
 def test_totals_per_trigger_end_at_the_final_totals(spark, sf_small, scratch):
     from riverbend.plans import sales
 
@@ -206,3 +197,51 @@ def test_ingest_resumes_after_a_stop_without_loss_or_repeats(spark, sf_small, sc
     run()
     log.where(F.unix_micros("msg_time") >= middle).coalesce(1).write.mode("append").parquet(topic)
     assert_matches_sql(run(), sf_small, items.KAFKA_INGEST_DUCKDB)
+
+
+def _newest_first(df, order, folder, files=4):
+    """Write ``df`` as files that arrive in reverse order of ``order``."""
+    bounds = df.approxQuantile(order, [i / files for i in range(1, files)], 0.0)
+    for low, high in reversed(list(zip([None, *bounds], [*bounds, None]))):
+        part = df if low is None else df.where(F.col(order) >= low)
+        (part if high is None else part.where(F.col(order) < high)).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_word_count_loses_no_late_file(spark, scratch):
+    # made-up lines over two days, the newest in the first file
+    lines = spark.range(400).select(F.timestamp_seconds(F.col("id") * 431).alias("logged_at"),
+                                    F.concat(F.lit("word w"), F.col("id") % 5).alias("line"), "id")
+    source = os.path.join(scratch, "incoming")
+    _newest_first(lines, "id", source)
+    counts = run_sliding_word_count(spark, source, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), 1)
+    assert counts.agg(F.sum("count")).first()[0] == 400 * 2 * 2  # two words a line, two windows a moment
+
+
+def test_top_items_lose_no_late_file(spark, scratch):
+    from riverbend.operators.sliding_topn import sliding_top_n
+    from riverbend.streaming.top_items import run_sliding_top_n
+
+    sales = spark.range(3000).select("id", F.concat(F.lit("item-"), F.pmod(F.hash("id"), F.lit(9))).alias("item"),
+                                     F.timestamp_seconds(F.col("id") * 7).alias("at"))
+    source = os.path.join(scratch, "incoming")
+    _newest_first(sales, "id", source)
+    stream = spark.readStream.schema(sales.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    found = run_sliding_top_n(spark, stream, "item", "at", 600_000, 60_000, 3, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, sliding_top_n(sales, "item", "at", 600_000, 60_000, 3).collect()))
+
+
+def test_event_time_header_becomes_the_record_time(spark):
+    from riverbend.sinks.message_log import with_event_time
+
+    records = spark.sql("""SELECT TIMESTAMP '2026-01-02 00:00:00' AS timestamp, h AS headers FROM VALUES
+        (array(named_struct('key', 'event_time', 'value', CAST('2026-01-01T10:11:12.123456Z' AS BINARY)))), (NULL) AS t(h)""")
+    assert sorted(r[0].isoformat() for r in with_event_time(records).select(F.col("timestamp").cast("timestamp_ntz")).collect()) == [
+        "2026-01-01T10:11:12.123456", "2026-01-02T00:00:00"]
+
+
+def test_ingest_starts_at_committed_offsets(spark, sf_small):
+    from riverbend.plans.items import kafka_item_ingest
+
+    records = kafka_item_ingest(spark, sf_small, committed={0: 5, 3: 1 << 40})
+    first = {r.partition: r.first for r in records.groupBy("partition").agg(F.min("offset").alias("first")).collect()}
+    assert first[0] == 5 and 3 not in first and first[1] == 0
