@@ -238,9 +238,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: in
     rows = docs.select(F.struct("*").alias("row"))
     kept = rows.join(wanted, F.col("row.doc_id").cast("long").eqNullSafe(F.col("keeper_id")))
     alone = kept.where("rows_of_id = 1").select("row.*")
+    # hashed after the join: the text depends on both its sides
+    doubtful = fingerprint_column(F.when(F.col("rows_of_id") > 1, F.col("row.text")), shingle_words)
     shared = (
-        kept.where("rows_of_id > 1")
-        .where(fingerprint_column(F.col("row.text"), shingle_words) == F.col("keeper_fp"))
+        kept.where("rows_of_id > 1").where(doubtful == F.col("keeper_fp"))
         .dropDuplicates(["group_key"]).select("row.*")
     )
     return alone.union(shared)
