@@ -1,4 +1,4 @@
-"""Collection columns: sorted lists from pre-aggregated counts, first/last, maps."""
+"""Collection columns: sorted lists from pre-aggregated counts, first and last."""
 
 from __future__ import annotations
 
@@ -23,14 +23,3 @@ def first_element(arr: Column | str) -> Column:
 def last_element(arr: Column | str) -> Column:
     """Last element, or NULL for an empty array."""
     return F.try_element_at(_col(arr), F.lit(-1))
-
-
-def map_from_columns(names: list[str], values: list[Column], keep: list[Column] | None = None) -> Column:
-    """A ``map<string, ...>`` of name to value, optionally keeping only entries whose flag is true."""
-    entries = [F.struct(F.lit(n).alias("key"), v.alias("value")) for n, v in zip(names, values)]
-    arr = F.array(*entries)
-    if keep is not None:
-        flags = F.array(*keep)
-        arr = F.filter(F.arrays_zip(arr.alias("e"), flags.alias("k")), lambda z: z["k"])
-        arr = F.transform(arr, lambda z: z["e"])
-    return F.map_from_entries(arr)

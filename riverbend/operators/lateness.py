@@ -14,7 +14,7 @@ every allowed row.  Late rows are dropped from the window and may be routed
 to a side output.
 
 The "highest earlier event time" is a prefix maximum along the arrival
-order, computed by :func:`riverbend.operators.ordered.ordered_prefix`, so no
+order, computed range by range (:mod:`riverbend.operators.ordered`), so no
 single task ever sees all rows.  One classification feeds every output
 (summary, firings, late rows, reports), so a row can never be both counted
 and reported late.
@@ -26,17 +26,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riverbend.functions.times import floor_ms
-from riverbend.operators.ordered import ordered_prefix
+from riverbend.operators.ordered import ordered_prefix, with_running_state
 
 ON_TIME = "on_time"
 ALLOWED = "allowed"
 LATE = "late"
 
-# Upper bound on the number of feeds that keep their own watermark.
-MAX_FEEDS = 1000
-
 
 def status_of(watermark: Column, window_end: Column, lateness_ms: int) -> Column:
     """``on_time``, ``allowed`` or ``late`` from the watermark a row meets and its window end."""
@@ -50,49 +48,35 @@ def _watermark(seen: Column, delay_ms: int) -> Column:
 
 
 def classify(rows: DataFrame, ms: str, order: Sequence[str], size_ms: int, delay_ms: int, lateness_ms: int,
-             feed: str | None = None, feeds: Sequence[str] | None = None, seed_ms: int | None = None,
-             feed_seeds: dict[str, int] | None = None) -> DataFrame:
+             feed: str | None = None, n_feeds: int = 0, seeds: dict[str, int] | None = None) -> DataFrame:
     """Add ``ws`` (window start, ms), ``watermark`` and ``status`` to every row.
 
     ``order`` is the arrival order and must be unique.  With ``feed`` the
-    watermark is the minimum over ``feeds`` (all feed values, including ones
-    without rows here) of each feed's own watermark.  ``seed_ms`` is the
-    highest event time seen before these rows (by earlier micro-batches of a
-    stream); it applies to the single watermark.  ``feed_seeds`` holds the
-    same per feed.
+    watermark is the minimum of each feed's own; ``n_feeds`` is how many feeds
+    there are, those without rows here included.  ``seeds`` holds the highest
+    event time seen before these rows (by earlier micro-batches of a stream)
+    for each feed, or under ``""`` for the single watermark.
     """
+    seeds = seeds or {}
     if feed is None:
-        pref = ordered_prefix(rows, [], order, {"_seen": ("max", F.col(ms))}, inclusive=False)
-        seen = F.col("_seen") if seed_ms is None else F.greatest(F.col("_seen"), F.lit(seed_ms).cast("bigint"))
-        wm = _watermark(seen, delay_ms)
-        drop = ["_seen"]
+        seen = ordered_prefix(rows, [], order, {"_seen": ("max", F.col(ms))}, inclusive=False).withColumn(
+            "_seen", F.greatest("_seen", F.lit(seeds.get("")).cast("bigint")))
     else:
-        feed_list = list(feeds or [])
-        if not feed_list:
-            raise ValueError("feeds must list every feed value")
-        aggs = {f"_seen_{i}": ("max", F.when(F.col(feed) == F.lit(f), F.col(ms))) for i, f in enumerate(feed_list)}
-        pref = ordered_prefix(rows, [], order, aggs, inclusive=False)
-        seeds = feed_seeds or {}
-        per_feed = []
-        for i, f in enumerate(feed_list):
-            seen = F.col(f"_seen_{i}")
-            if seeds.get(f) is not None:
-                seen = F.greatest(seen, F.lit(int(seeds[f])).cast("bigint"))
-            per_feed.append(_watermark(seen, delay_ms))
-        wm = per_feed[0] if len(per_feed) == 1 else F.least(*per_feed)
-        drop = list(aggs)
-    ws = floor_ms(F.col(ms), size_ms)
-    out = pref.withColumn("ws", ws).withColumn("watermark", wm.cast("bigint"))
-    out = out.withColumn("status", status_of(F.col("watermark"), F.col("ws") + F.lit(size_ms), lateness_ms))
-    return out.drop(*drop)
-
-
-def feed_values(df: DataFrame, feed: str) -> list[str]:
-    """All distinct feed values (a small, checked set)."""
-    vals = [r[0] for r in df.select(feed).distinct().limit(MAX_FEEDS + 1).collect()]
-    if len(vals) > MAX_FEEDS:
-        raise ValueError(f"more than {MAX_FEEDS} feeds; per-feed watermarks need a bounded set")
-    return sorted(v for v in vals if v is not None)
+        # until every feed has delivered, the silent ones hold the watermark at its start
+        seen = with_running_state(
+            rows, order, feed, F.col(ms), "max", lambda state: min(state.values()) if len(state) >= n_feeds else None,
+            "_seen", T.LongType(), inclusive=False, start=seeds)
+    return (
+        seen.withColumn("ws", floor_ms(F.col(ms), size_ms))
+        .withColumn("watermark", _watermark(F.col("_seen"), delay_ms).cast("bigint"))
+        .withColumn("status", status_of(F.col("watermark"), F.col("ws") + F.lit(size_ms), lateness_ms))
+        .drop("_seen")
+    )
+
+
+def count_feeds(df: DataFrame, feed: str) -> int:
+    """How many different feeds ``df`` has."""
+    return df.agg(F.count_distinct(feed)).first()[0]
 
 
 def window_summary(classified: DataFrame, key: str, ms: str, size_ms: int) -> DataFrame:

@@ -6,117 +6,92 @@ that arrived before it.  A plain ``Window.partitionBy(key).orderBy(order)``
 sends a whole key -- possibly a third of the data -- through one task, and an
 unkeyed one sends everything through one task.
 
-Here the work is split in three steps:
-
-1. Cut the leading order column into ``n`` ranges at approximate quantiles
-   (a distributed sketch; only ``n`` numbers reach the driver) and tag every
-   row with its range number.  The tag is a pure function of the row, so it
-   is the same in every branch and after any recomputation, and it is
-   monotone along the order, so a hot key is spread over many ranges.
-2. Aggregate per ``(range, key)`` and turn those partials into offsets with
-   a small window over range numbers (one row per range and key, never raw
-   rows).
-3. Finish with a running window inside each ``(range, key)`` slice, combined
-   with its offset.
+Here the order is cut into ranges of about equal size, whatever the skew of any
+key.  One aggregate per range and key gives what earlier ranges add up to, and
+that enters each range as its first row.  So every range is finished by itself,
+and the raw rows are shuffled once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from operator import add
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PART = "_prefix_part"
-
-SUPPORTED = ("sum", "max", "min", "count")
-
-
-def _as_number(c: Column, dtype) -> Column:
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    return c.cast("double")
-
-
-# Expression trees for the range number stay small up to this many cuts; above
-# it the JVM binary search of Bucketizer is used.
-_TREE_CUTS = 255
+ROWS_PER_RANGE = 2_000_000
+#: Rows whose running states are held at a time.
+ROWS_AT_ONCE = 256
+_RANGE, _IS_ROW, _VALUE, _BEFORE = "_prefix_range", "_prefix_is_row", "_prefix_value", "_prefix_before"
+_AGGREGATES = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
+_COMBINED = {"sum": add, "max": max, "min": min}
+
+
+def order_numbers(df: DataFrame, order: Sequence[str | Column]) -> list[Column]:
+    """The numeric ``order`` columns as whole numbers that sort alike, timestamps in microseconds, NULL first."""
+    numbers = []
+    for column, field in zip(order, df.select(*order).schema):
+        column = F.col(column) if isinstance(column, str) else column
+        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            column = F.unix_micros(column.cast("timestamp"))
+        elif isinstance(field.dataType, T.DateType):
+            column = F.unix_date(column)
+        elif not isinstance(field.dataType, T.IntegralType):
+            break
+        numbers.append(F.coalesce(column.cast("long"), F.lit(-(1 << 63))))
+    return numbers
+
+
+def _with_cuts_passed(df: DataFrame, number: Column, cuts: list[float], name: str) -> DataFrame:
+    """Add ``name``: how many of the sorted ``cuts`` are at or below ``number``."""
+    if not cuts:
+        return df.withColumn(name, F.lit(0))
+    splits = [-math.inf, *cuts, math.inf]
+    placed = Bucketizer(splits=splits, inputCol="_cut_in", outputCol="_cut_out").transform(
+        df.withColumn("_cut_in", number.cast("double")))
+    return placed.withColumn(name, F.col("_cut_out").cast("int")).drop("_cut_in", "_cut_out")
 
 
-def auto_ranges(df: DataFrame, bytes_per_range: int = 256 * 1024 * 1024, cap: int = 8192) -> int:
-    """Number of quantile ranges for ``df``: its estimated size over ``bytes_per_range``.
+def with_ranges(df: DataFrame, order: Sequence[str | Column], n: int | None = None) -> tuple[DataFrame, int]:
+    """Add the number of the range of the order that a row is in; also returns how many numbers there are.
 
-    Never fewer than the shuffle partitions and never more than ``cap``; an
-    unknown size counts as large.
+    Ranges are cut at ``n`` quantiles of the first order column (by default,
+    one for every ``ROWS_PER_RANGE`` rows), and where many rows are tied on
+    it, at quantiles of the second.  The first column must be a whole number,
+    a date or a timestamp.  A row's number depends on the row alone and never
+    falls along the order.
     """
-    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # statistics are an estimate; without them assume a large input
-        size = cap * bytes_per_range
-    return max(base, min(cap, -(-size // bytes_per_range)))
-
-
-def with_range_bucket(df: DataFrame, order_col: Column, n: int, name: str) -> DataFrame:
-    """Add ``name``, the number of the quantile range holding ``order_col``.
-
-    Boundaries come from ``approxQuantile`` over the whole input (only the
-    ``n - 1`` cuts reach the driver), so ranges hold about the same number of
-    rows whatever the skew of any key.  The number is non-decreasing along
-    ``order_col`` and depends on the row alone, so every use of it agrees;
-    NULLs go to range 0.
-    """
-    dtype = df.select(order_col.alias("_o")).schema["_o"].dataType
-    numeric = _as_number(order_col, dtype)
-    if n <= 1:
-        return df.withColumn(name, F.lit(0))
-    relative_error = min(0.001, 0.25 / n)
-    cuts = df.select(numeric.alias("_o")).approxQuantile("_o", [i / n for i in range(1, n)], relative_error)
-    bounds = sorted(set(float(c) for c in cuts if c is not None and not math.isnan(c)))
-    if len(bounds) <= _TREE_CUTS:
-        return df.withColumn(name, _bisect(F.coalesce(numeric, F.lit(-math.inf)), bounds, 0, len(bounds)))
-    from pyspark.ml.feature import Bucketizer
-
-    staged = df.withColumn("_range_in", F.coalesce(numeric, F.lit(-math.inf)))
-    splits = [-math.inf, *[b for b in bounds if math.isfinite(b)], math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_range_in", outputCol="_range_out",
-                          handleInvalid="keep").transform(staged)
-    return bucketed.withColumn(name, F.col("_range_out").cast("int")).drop("_range_in", "_range_out")
-
-
-def _bisect(x: Column, bounds: list[float], lo: int, hi: int) -> Column:
-    """Number of ``bounds`` strictly below ``x``, as a balanced tree of comparisons."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(x <= F.lit(bounds[mid]), _bisect(x, bounds, lo, mid)).otherwise(_bisect(x, bounds, mid + 1, hi))
-
-
-def _combine(kind: str, a: Column, b: Column) -> Column:
-    if kind in ("sum", "count"):
-        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    if kind == "max":
-        return F.greatest(a, b)
-    return F.least(a, b)
-
-
-def _agg(kind: str, c: Column) -> Column:
-    if kind == "sum":
-        return F.sum(c)
-    if kind == "max":
-        return F.max(c)
-    if kind == "min":
-        return F.min(c)
-    return F.count(c)
+    n = n or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(df.count() / ROWS_PER_RANGE))
+    first, *others = order_numbers(df, order)
+
+    def quantiles(rows: DataFrame, number: Column, count: int) -> list[float]:
+        shares = [i / count for i in range(1, count)]
+        return rows.select(number.cast("double").alias("o")).approxQuantile("o", shares, min(0.001, 0.25 / count)) if shares else []
+
+    found = quantiles(df, first, n)
+    tied = sorted({a for a, b in zip(found, found[1:]) if a == b}) if others else []
+    after_tied = [math.nextafter(value, math.inf) for value in tied]
+    cuts = sorted({*found, *after_tied})
+    ranged = _with_cuts_passed(df, first, cuts, _RANGE)
+    if not tied:
+        return ranged, len(cuts) + 1
+    is_tied = first.cast("double").isin(tied)
+    inner = sorted(set(quantiles(df.where(is_tied), others[0], len(found) - len(set(found)) + 2)))
+    ranged = _with_cuts_passed(ranged, first, after_tied, "_tied_before")
+    ranged = _with_cuts_passed(ranged, others[0], inner, "_inner")
+    number = F.col(_RANGE) + len(inner) * F.col("_tied_before") + F.when(is_tied, F.col("_inner")).otherwise(0)
+    return ranged.withColumn(_RANGE, number).drop("_tied_before", "_inner"), len(cuts) + 1 + len(inner) * len(tied)
 
 
 def ordered_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    aggs: dict[str, tuple[str, Column]], inclusive: bool = True,
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_ranges: int | None = None) -> DataFrame:
     """Add one prefix aggregate column per entry of ``aggs``.
 
     ``aggs`` maps an output name to ``(kind, expression)`` with kind one of
@@ -126,53 +101,86 @@ def ordered_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     0 for ``sum``/``count`` and null for ``max``/``min``.
     """
     for kind, _ in aggs.values():
-        if kind not in SUPPORTED:
+        if kind not in _AGGREGATES:
             raise ValueError(f"unsupported prefix aggregate {kind!r}")
-    n = num_partitions or auto_ranges(df)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    tmp = {name: f"_prefix_v_{i}" for i, name in enumerate(aggs)}
-
-    ranged = with_range_bucket(df.select("*", *[expr.alias(tmp[name]) for name, (_, expr) in aggs.items()]),
-                               order_cols[0], n, _PART)
-
-    # Step 2: partials per (range, key) and their offsets from earlier ranges.
-    partials = ranged.groupBy(_PART, *keys).agg(
-        *[_agg(kind, F.col(tmp[name])).alias(tmp[name]) for name, (kind, _) in aggs.items()])
-    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = partials.select(
-        _PART, *keys,
-        *[(F.sum if kind in ("sum", "count") else F.max if kind == "max" else F.min)(F.col(tmp[name]))
-          .over(earlier).alias(f"_off_{tmp[name]}") for name, (kind, _) in aggs.items()])
-
-    # Step 3: running aggregate inside each (range, key) slice, plus its offset.
-    frame_end = Window.currentRow if inclusive else -1
-    inside = Window.partitionBy(_PART, *keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
-    running = ranged.select(
-        "*",
-        *[(F.sum if kind in ("sum", "count") else F.max if kind == "max" else F.min)(
-            F.col(tmp[name]) if kind != "count" else F.col(tmp[name]).isNotNull().cast("bigint"))
-          .over(inside).alias(f"_run_{tmp[name]}") for name, (kind, _) in aggs.items()])
-
-    # Null-safe on the keys, so a NULL key keeps its offsets like any other key.
-    renamed = offsets.select(F.col(_PART).alias("_o_part"), *[F.col(k).alias(f"_o_key_{i}") for i, k in enumerate(keys)],
-                             *[c for c in offsets.columns if c.startswith("_off_")])
-    if not keys:
-        # Unkeyed: one offset row per range, at most ``n`` rows, so every task can hold them.
-        renamed = F.broadcast(renamed)
-    cond = [F.col(_PART) == F.col("_o_part")] + [F.col(k).eqNullSafe(F.col(f"_o_key_{i}")) for i, k in enumerate(keys)]
-    joined = running.join(renamed, on=cond, how="left").drop("_o_part", *[f"_o_key_{i}" for i in range(len(keys))])
-    result_cols = []
-    for name, (kind, _) in aggs.items():
-        value = _combine(kind, F.col(f"_off_{tmp[name]}"), F.col(f"_run_{tmp[name]}"))
-        if kind in ("sum", "count"):
-            value = value.cast("bigint") if kind == "count" else value
-        result_cols.append(value.alias(name))
-    drop = [_PART, *tmp.values(), *[f"_run_{t}" for t in tmp.values()], *[f"_off_{t}" for t in tmp.values()]]
-    return joined.select("*", *result_cols).drop(*drop)
+    values = {name: f"{_VALUE}_{i}" for i, name in enumerate(aggs)}
+    ranged, _ = with_ranges(df.select("*", *(
+        (expr.isNotNull().cast("long") if kind == "count" else expr).alias(values[name])
+        for name, (kind, expr) in aggs.items())), order, num_ranges)
+
+    def aggregated(over=None) -> dict[str, Column]:
+        found = {name: _AGGREGATES[kind](values[name]) for name, (kind, _) in aggs.items()}
+        return {name: value.over(over) for name, value in found.items()} if over else found
+
+    earlier = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        ranged.groupBy(_RANGE, *keys).agg(*(value.alias(values[name]) for name, value in aggregated().items()))
+        .select(_RANGE, *keys, F.lit(False).alias(_IS_ROW),
+                *(value.alias(values[name]) for name, value in aggregated(earlier).items()))
+    )
+    inside = Window.partitionBy(_RANGE, *keys).orderBy(_IS_ROW, *order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    running = {name: F.coalesce(value, F.lit(0)) if aggs[name][0] in ("sum", "count") else value
+               for name, value in aggregated(inside).items()}
+    return (
+        ranged.withColumn(_IS_ROW, F.lit(True)).unionByName(before, allowMissingColumns=True)
+        .select(*df.columns, _IS_ROW, *(value.alias(name) for name, value in running.items()))
+        .where(_IS_ROW).drop(_IS_ROW)
+    )
 
 
 def row_number_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "row_no",
-                      num_partitions: int | None = None) -> DataFrame:
+                      num_ranges: int | None = None) -> DataFrame:
     """1-based position of each row within its key along ``order``."""
-    return ordered_prefix(df, keys, order, {name: ("count", F.lit(1))}, inclusive=True,
-                          num_partitions=num_partitions)
+    return ordered_prefix(df, keys, order, {name: ("count", F.lit(1))}, num_ranges=num_ranges)
+
+
+def with_running_state(df: DataFrame, order: Sequence[str], by: str, value: Column, kind: str,
+                       look: Callable[[dict[str, int]], object], result: str, result_type: T.DataType,
+                       inclusive: bool = True, start: dict[str, int] | None = None,
+                       num_ranges: int | None = None) -> DataFrame:
+    """Add ``result``: what ``look`` reads from the state of all ``by`` values when a row arrives.
+
+    The state maps each ``by`` seen so far to the ``sum``, ``max`` or ``min``
+    of its whole-number ``value``, the row's own included if ``inclusive``;
+    ``start`` is the state before the first row.  Rows where either is NULL
+    leave the state as it is.  Any number of ``by`` values may occur.
+    """
+    ranged, count = with_ranges(df.withColumn(_VALUE, value.cast("long")), order, num_ranges)
+    along = Window.partitionBy(by).orderBy(_RANGE)
+    # what a value adds up to holds from the next range to the one where it is found again
+    holds = F.sequence(F.col(_RANGE) + 1, F.coalesce(F.lead(_RANGE).over(along), F.lit(count)))
+    before = (
+        ranged.where(F.col(by).isNotNull() & F.col(_VALUE).isNotNull())
+        .groupBy(_RANGE, by).agg(_AGGREGATES[kind](_VALUE).alias(_VALUE))
+        .select(by, _AGGREGATES[kind](_VALUE).over(along).alias(_VALUE), holds.alias("ranges"))
+        .select(by, _VALUE, F.explode("ranges").alias(_RANGE))
+        .groupBy(_RANGE).agg(F.map_from_entries(F.collect_list(F.struct(by, _VALUE))).alias(_BEFORE))
+    )
+    marked = (
+        ranged.unionByName(before, allowMissingColumns=True)
+        .repartition(_RANGE).sortWithinPartitions(_RANGE, F.col(_BEFORE).isNull(), *order)
+    )
+    combine, names, first = _COMBINED[kind], df.columns, start or {}
+    schema = T.StructType([*marked.select(*names).schema, T.StructField(result, result_type)])
+    arrow_type = pa.map_(pa.string(), pa.int64()) if isinstance(result_type, T.MapType) else pa.int64()
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, state = None, {}
+        for batch in batches:
+            for row in range(0, len(batch), ROWS_AT_ONCE):
+                part, found = batch.slice(row, ROWS_AT_ONCE), []
+                for number, known, key, amount in zip(*(part[c].to_pylist() for c in (_RANGE, _BEFORE, by, _VALUE))):
+                    if number != at:
+                        at, state = number, dict(first)
+                    if known is None and not inclusive:
+                        found.append(look(state))
+                    for name, more in known or [(key, amount)]:
+                        if name is not None and more is not None:
+                            state[name] = combine(state[name], more) if name in state else more
+                    if known is None and inclusive:
+                        found.append(look(state))
+                rows = pa.Table.from_batches([part]).filter(pc.is_null(part[_BEFORE])).select(names)
+                yield from rows.append_column(result, pa.array(found, arrow_type)).to_batches()
+
+    return marked.mapInArrow(walk, schema)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riverbend.functions.collections import expand_counts, first_element, last_element, map_from_columns
+from riverbend.functions.collections import expand_counts, first_element, last_element
 from riverbend.functions.times import bucket_start
 from riverbend.operators.joins import cross_join
-from riverbend.operators.ordered import ordered_prefix
+from riverbend.operators.ordered import ordered_prefix, with_running_state
 from riverbend.operators.ordering import first_n, group_first_n, sort_partitions, top_n
 from riverbend.session import work_dir
 from riverbend.sources.tables import read_table, stream_table
@@ -22,8 +23,6 @@ from riverbend.streaming.runner import run_append
 
 ARRIVAL = ["sold_at", "sale_id"]
 HOUR_MS = 3_600_000
-# Upper bound on distinct categories for the per-category snapshot columns.
-MAX_SNAPSHOT_CATEGORIES = 1000
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,37 +107,18 @@ def category_totals_per_trigger(spark: SparkSession, base_dir: str, out_dir: str
     return spark.read.parquet(f"{work}/snapshots").drop("batch")
 
 
-def totals_snapshot(sales: DataFrame, categories: list[str]) -> DataFrame:
-    """Per sale, a map of each category seen so far to its running quantity, and their sum.
-
-    The categories become one prefix-sum column each, computed in one
-    distributed pass along the arrival order; no row stream is funnelled
-    through a single task.
-    """
-    if not categories:
-        return sales.select("sale_id", F.create_map().cast("map<string,bigint>").alias("totals"),
-                            F.lit(0).cast("bigint").alias("grand_total"))
-    qty = F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))
-    aggs = {}
-    for i, c in enumerate(categories):
-        hit = F.col("category") == F.lit(c)
-        aggs[f"_q{i}"] = ("sum", F.when(hit, qty).otherwise(F.lit(0)))
-        aggs[f"_n{i}"] = ("count", F.when(hit, F.lit(1)))
-    pref = ordered_prefix(sales, [], ARRIVAL, aggs)
-    totals = map_from_columns(categories, [F.col(f"_q{i}") for i in range(len(categories))],
-                              keep=[F.col(f"_n{i}") > 0 for i in range(len(categories))])
-    grand = sum((F.col(f"_q{i}") for i in range(len(categories))), F.lit(0).cast("bigint"))
-    return pref.select("sale_id", totals.alias("totals"), grand.alias("grand_total"))
+def totals_snapshot(sales: DataFrame) -> DataFrame:
+    """Per sale, a map of each category seen so far to its running quantity, and their sum (NULL adds 0)."""
+    seen = with_running_state(
+        sales.select("sale_id", "category", "quantity", "sold_at"), ARRIVAL, "category", F.coalesce("quantity", F.lit(0)), "sum",
+        lambda state: list(state.items()), "totals", T.MapType(T.StringType(), T.LongType()))
+    grand = F.aggregate(F.map_values("totals"), F.lit(0).cast("bigint"), lambda total, q: total + q)
+    return seen.select("sale_id", "totals", grand.alias("grand_total"))
 
 
 def category_totals_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """(sale_id, totals, grand_total) after every sale."""
-    sales = _sales(spark, base_dir)
-    names = sales.select("category").distinct().limit(MAX_SNAPSHOT_CATEGORIES + 1)
-    categories = sorted(r[0] for r in names.collect() if r[0] is not None)
-    if len(categories) > MAX_SNAPSHOT_CATEGORIES:
-        raise ValueError(f"more than {MAX_SNAPSHOT_CATEGORIES} categories; snapshot maps would be unbounded")
-    return totals_snapshot(sales, categories)
+    return totals_snapshot(_sales(spark, base_dir))
 
 
 def collection_column_transforms(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -105,10 +105,10 @@ def multi_feed_window_summary_stream(spark: SparkSession, base_dir: str, out_dir
     landed classification (``<out_dir>/late``).
     """
     work = out_dir or work_dir(spark, "multi-feed-stream")
-    feeds = L.feed_values(_lines(spark, base_dir), "feed")
+    n_feeds = L.count_feeds(_lines(spark, base_dir), "feed")
     stream = stream_table(spark, base_dir, "reading_lines", max_files_per_trigger)
     landed = classify_stream(spark, stream, sensor_rows, "ms", ARRIVAL, WINDOW_MS, DELAY_MS, 0, work,
-                             f"{work}/checkpoint", feed="feed", feeds=feeds)
+                             f"{work}/checkpoint", feed="feed", n_feeds=n_feeds)
     multi_feed_late_lines(landed).write.mode("overwrite").parquet(f"{work}/late")
     return L.window_summary(landed, "key", "ms", WINDOW_MS)
 
@@ -122,8 +122,8 @@ def sensor_window_firings(spark: SparkSession, base_dir: str) -> DataFrame:
 def multi_feed_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid lines classified against the minimum of per-feed watermarks (lateness 0)."""
     lines = _lines(spark, base_dir)
-    feeds = L.feed_values(lines, "feed")
-    return L.classify(sensor_rows(lines), "ms", ARRIVAL, WINDOW_MS, DELAY_MS, 0, feed="feed", feeds=feeds)
+    return L.classify(sensor_rows(lines), "ms", ARRIVAL, WINDOW_MS, DELAY_MS, 0, feed="feed",
+                      n_feeds=L.count_feeds(lines, "feed"))
 
 
 def multi_feed_late_lines(classified: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 Each key keeps a small state row between micro-batches.  Within a batch a
 key's rows may arrive in several pandas chunks and in any order, so they are
 concatenated and sorted by the arrival-order columns before the state is
-advanced; the order across batches is the order in which the source delivers
-them.  The state per key is constant-size, so a hot key costs one state row,
-however many rows it has.
+advanced.  Across batches the source must deliver a key's rows in that order; one
+that comes before a row already counted stops the stream with an error.  The
+state per key is constant-size, so a hot key costs one state row, however many
+rows it has.
 
 * :func:`running_sum_stream` -- a running total per key, one output row per
   input row.
@@ -22,11 +23,24 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from riverbend.operators.ordered import order_numbers
 
-def _ordered(chunks: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
-    frames = list(chunks)
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    return pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
+PLACE = "_place_"
+
+
+def _ordered(chunks: Iterator[pd.DataFrame], last: Sequence[int] | None) -> tuple[pd.DataFrame, list[int]]:
+    """A key's rows of one batch in arrival order, and the place of the latest; ``last`` is that of the batch before."""
+    rows = pd.concat(list(chunks), ignore_index=True)
+    places = [c for c in rows.columns if c.startswith(PLACE)]
+    rows = rows.sort_values(places, kind="stable", ignore_index=True)
+    earliest, latest = rows[places].iloc[0].tolist(), rows[places].iloc[-1].tolist()
+    if last is not None and earliest < list(last):
+        raise ValueError(f"rows came out of order: {earliest} after {list(last)}")
+    return rows, latest
+
+
+def _with_places(stream: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
+    return stream.select(*columns, *(n.alias(f"{PLACE}{i}") for i, n in enumerate(order_numbers(stream, order))))
 
 
 def _type(stream: DataFrame, col: str) -> str:
@@ -39,19 +53,17 @@ def running_sum_stream(stream: DataFrame, key: str, order: Sequence[str], value:
 
     NULL values add 0.
     """
-    order_list = list(order)
     out_schema = f"`{id_col}` {_type(stream, id_col)}, `{key}` {_type(stream, key)}, `{running_col}` bigint"
 
     def advance(key_tuple: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        start = int(state.get[0]) if state.exists else 0
-        pdf = _ordered(chunks, order_list)
+        start, last = state.get if state.exists else (0, None)
+        pdf, latest = _ordered(chunks, last)
         sums = pdf[value].fillna(0).astype("int64").cumsum() + start
-        state.update((int(sums.iloc[-1]),))
+        state.update((int(sums.iloc[-1]), latest))
         yield pd.DataFrame({id_col: pdf[id_col], key: pdf[key], running_col: sums.astype("int64")})
 
-    selected = stream.select(id_col, key, value, *[c for c in order_list if c not in (id_col, key, value)])
-    return selected.groupBy(key).applyInPandasWithState(
-        advance, out_schema, "total long", "append", GroupStateTimeout.NoTimeout)
+    return _with_places(stream, order, id_col, key, value).groupBy(key).applyInPandasWithState(
+        advance, out_schema, "total long, last array<long>", "append", GroupStateTimeout.NoTimeout)
 
 
 def group_average_stream(stream: DataFrame, key: str, order: Sequence[str], value: str, n: int,
@@ -60,15 +72,14 @@ def group_average_stream(stream: DataFrame, key: str, order: Sequence[str], valu
 
     State keeps the number of groups emitted and the values of the open group.
     """
-    order_list = list(order)
     out_schema = f"`{key}` {_type(stream, key)}, `{group_col}` bigint, `{average_col}` bigint"
 
     def advance(key_tuple: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        done, pending = (int(state.get[0]), list(state.get[1])) if state.exists else (0, [])
-        pdf = _ordered(chunks, order_list)
+        done, pending, last = state.get if state.exists else (0, [], None)
+        pdf, latest = _ordered(chunks, last)
         values = np.concatenate([np.asarray(pending, dtype=np.int64), pdf[value].to_numpy(dtype=np.int64)])
         full = len(values) // n
-        state.update((done + full, [int(v) for v in values[full * n:]]))
+        state.update((done + full, [int(v) for v in values[full * n:]], latest))
         if full:
             totals = values[:full * n].reshape(full, n).sum(axis=1)
             # Integer mean truncated toward zero, as JVM integer division does.
@@ -76,6 +87,5 @@ def group_average_stream(stream: DataFrame, key: str, order: Sequence[str], valu
             yield pd.DataFrame({key: [key_tuple[0]] * full, group_col: np.arange(done + 1, done + full + 1),
                                 average_col: averages})
 
-    selected = stream.select(key, value, *[c for c in order_list if c not in (key, value)])
-    return selected.groupBy(key).applyInPandasWithState(
-        advance, out_schema, "groups long, pending array<long>", "append", GroupStateTimeout.NoTimeout)
+    return _with_places(stream, order, key, value).groupBy(key).applyInPandasWithState(
+        advance, out_schema, "groups long, pending array<long>, last array<long>", "append", GroupStateTimeout.NoTimeout)

@@ -7,8 +7,8 @@ time are written under its batch id with overwrite, so a batch replayed after
 a failure rewrites the same folders.  The window summary and the late side
 output are then both derived from the one landed classification.
 
-Arrival order across micro-batches is the order in which the source delivers
-files; within a batch it is the given order columns.
+The result depends on the arrival order, so files must be delivered in it.  A
+row that comes before one of an earlier batch stops the stream with an error.
 """
 
 from __future__ import annotations
@@ -19,49 +19,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.operators.lateness import classify
+from riverbend.operators.ordered import order_numbers
 from riverbend.session import list_names, path_exists
 from riverbend.streaming.ingest import BATCH_COL
 
 
-def seeds_before(spark: SparkSession, state_path: str, batch_id: int) -> dict[str, int]:
-    """Highest event time per feed recorded by batches before ``batch_id`` (``""`` for all feeds)."""
-    done = [f"{state_path}/{n}" for n in list_names(spark, state_path)
-            if n.startswith(f"{BATCH_COL}=") and int(n.split("=", 1)[1]) < batch_id
-            and path_exists(spark, f"{state_path}/{n}/_SUCCESS")]
+def state_before(spark: SparkSession, state_path: str, batch_id: int) -> tuple[dict[str, int], list[int] | None]:
+    """What the last batch before ``batch_id`` left: the highest event time per feed (``""`` for all feeds), and the last arrival."""
+    done = [number for name in list_names(spark, state_path) if name.startswith(f"{BATCH_COL}=")
+            and (number := int(name.split("=", 1)[1])) < batch_id
+            and path_exists(spark, f"{state_path}/{name}/_SUCCESS")]
     if not done:
-        return {}
-    rows = spark.read.parquet(*done).groupBy("feed").agg(F.max("max_ms").alias("m")).collect()
-    return {r["feed"]: int(r["m"]) for r in rows if r["m"] is not None}
+        return {}, None
+    rows = spark.read.parquet(f"{state_path}/{BATCH_COL}={max(done)}").collect()
+    return {r.feed: r.max_ms for r in rows}, max((r.last_arrival for r in rows), default=None)
 
 
 def classify_stream(spark: SparkSession, stream: DataFrame, to_rows: Callable[[DataFrame], DataFrame], ms: str,
                     order: Sequence[str], size_ms: int, delay_ms: int, lateness_ms: int, out_dir: str,
                     checkpoint: str, available_now: bool = True, feed: str | None = None,
-                    feeds: Sequence[str] | None = None) -> DataFrame:
+                    n_feeds: int = 0) -> DataFrame:
     """Classify every row of ``stream`` (after ``to_rows``) and land it under ``out_dir/classified``.
 
-    With ``feed`` the watermark is the minimum over ``feeds`` of per-feed
-    watermarks, each carried across batches.  Returns the landed
-    classification so far.
+    With ``feed`` the watermark is the minimum of the watermarks of all
+    ``n_feeds`` feeds, each carried across batches.  ``order`` has whole
+    numbers or timestamps.  Returns the landed classification so far.
     """
     root = out_dir.rstrip("/")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = to_rows(batch)
-        seeds = seeds_before(spark, f"{root}/state", batch_id)
-        if feed is None:
-            classified = classify(rows, ms, order, size_ms, delay_ms, lateness_ms, seed_ms=seeds.get(""))
-            tops = rows.agg(F.max(ms).alias("m")).select(F.lit("").alias("feed"), "m")
-        else:
-            classified = classify(rows, ms, order, size_ms, delay_ms, lateness_ms, feed=feed, feeds=feeds,
-                                  feed_seeds=seeds)
-            tops = rows.groupBy(F.col(feed).alias("feed")).agg(F.max(ms).alias("m"))
+        seeds, last = state_before(spark, f"{root}/state", batch_id)
+        place = F.array(*order_numbers(rows, order))
+        earliest, latest = rows.agg(F.min(place), F.max(place)).first()
+        if last and earliest and earliest < last:
+            raise ValueError(f"rows came out of order: {dict(zip(order, earliest))} after {dict(zip(order, last))}")
+        classified = classify(rows, ms, order, size_ms, delay_ms, lateness_ms, feed=feed, n_feeds=n_feeds, seeds=seeds)
         classified.write.mode("overwrite").parquet(f"{root}/classified/{BATCH_COL}={batch_id}")
+        tops = rows.groupBy((F.col(feed) if feed else F.lit("")).alias("feed")).agg(F.max(ms).alias("m"))
         merged = dict(seeds)
-        for r in tops.collect():
-            if r["m"] is not None:
-                merged[r["feed"]] = max(int(r["m"]), merged.get(r["feed"], int(r["m"])))
-        (spark.createDataFrame(sorted(merged.items()), "feed string, max_ms bigint").coalesce(1)
+        for r in tops.where("feed is not null and m is not null").collect():
+            merged[r.feed] = max(r.m, merged.get(r.feed, r.m))
+        (spark.createDataFrame([(*item, latest or last) for item in sorted(merged.items())],
+                               "feed string, max_ms bigint, last_arrival array<bigint>").coalesce(1)
          .write.mode("overwrite").parquet(f"{root}/state/{BATCH_COL}={batch_id}"))
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

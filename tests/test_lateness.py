@@ -40,7 +40,7 @@ def test_slowest_feed_holds_the_watermark(spark):
     df = spark.createDataFrame(rows, "seq long, feed string, key string, ms long")
     single = {r.seq: r.status for r in L.classify(df, "ms", ["seq"], 3000, 10_000, 0).collect()}
     multi = {r.seq: (r.watermark, r.status) for r in
-             L.classify(df, "ms", ["seq"], 3000, 10_000, 0, feed="feed", feeds=["a", "b", "c"]).collect()}
+             L.classify(df, "ms", ["seq"], 3000, 10_000, 0, feed="feed", n_feeds=3).collect()}
     assert single[3] == L.LATE and single[4] == L.LATE
     # Feed c never delivers, so the watermark stays at -10000 and nothing is late.
     assert all(wm == -10000 and s == L.ON_TIME for wm, s in multi.values())

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riverbend.operators.ordered import ordered_prefix
+from riverbend.operators.ordered import ordered_prefix, with_ranges
 from riverbend.operators.sliding_topn import sliding_top_n
 from riverbend.operators.window_process import window_process
 from riverbend.operators.windows import sliding_sums, tumbling_aggregate
@@ -34,7 +34,7 @@ def test_totals_snapshot_after_every_sale(spark):
     sales = spark.createDataFrame([(1, "A", 3, 1), (2, "B", 5, 2), (3, "A", 2, 3)],
                                   "sale_id long, category string, quantity int, t long").withColumn(
         "sold_at", F.timestamp_seconds("t"))
-    out = {r.sale_id: (r.totals, r.grand_total) for r in totals_snapshot(sales, ["A", "B"]).collect()}
+    out = {r.sale_id: (r.totals, r.grand_total) for r in totals_snapshot(sales).collect()}
     assert out == {1: ({"A": 3}, 3), 2: ({"A": 3, "B": 5}, 8), 3: ({"A": 5, "B": 5}, 10)}
 
 
@@ -46,19 +46,41 @@ def test_ordered_prefix_equals_plain_window_with_hot_and_null_keys(spark):
         rows.append((i, key, rnd.randint(0, 500), rnd.choice([None, rnd.randint(-50, 50)])))
     df = spark.createDataFrame(rows, "id long, key string, t long, v long")
     out = ordered_prefix(df, ["key"], ["t", "id"], {
-        "s": ("sum", F.col("v")), "m": ("max", F.col("v")), "c": ("count", F.lit(1))}, num_partitions=7)
+        "s": ("sum", F.col("v")), "m": ("max", F.col("v")), "c": ("count", F.lit(1))}, num_ranges=7)
     w = Window.partitionBy("key").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
     ref = df.select("id", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("s"), F.max("v").over(w).alias("m"),
                     F.count(F.lit(1)).over(w).alias("c"))
     assert sorted(tuple(r) for r in out.select("id", "s", "m", "c").collect()) == sorted(tuple(r) for r in ref.collect())
     w2 = Window.orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
     ref2 = sorted(tuple(r) for r in df.select("id", F.max("v").over(w2).alias("m")).collect())
-    # 5 ranges use the comparison tree; 600 ranges (about 500 distinct cuts) use the binary-search bucketizer.
     for n in (5, 600):
-        excl = ordered_prefix(df, [], ["t", "id"], {"m": ("max", F.col("v"))}, inclusive=False, num_partitions=n)
+        excl = ordered_prefix(df, [], ["t", "id"], {"m": ("max", F.col("v"))}, inclusive=False, num_ranges=n)
         assert sorted(tuple(r) for r in excl.select("id", "m").collect()) == ref2
 
 
+def test_ranges_split_rows_tied_on_the_first_order_column(spark):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id") % 1000).alias("t"))
+    ranged, count = with_ranges(rows, ["t", "id"], 16)
+    sizes = [r["count"] for r in ranged.groupBy("_prefix_range").count().collect()]
+    assert max(sizes) <= 400 and len(sizes) <= count
+    placed = [r["_prefix_range"] for r in ranged.orderBy("t", "id").collect()]
+    assert placed == sorted(placed) and 0 <= placed[0] and placed[-1] < count
+
+
+def test_running_state_holds_any_number_of_values(spark):
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([None, *(f"c{k}" for k in range(1500))]), rnd.choice([None, 1, 2, 3])) for i in range(3000)]
+    sales = spark.createDataFrame(rows, "sale_id long, category string, quantity int").withColumn(
+        "sold_at", F.timestamp_seconds(F.col("sale_id") % 10))
+    got = {r.sale_id: (r.totals, r.grand_total) for r in totals_snapshot(sales).collect()}
+    totals = {}
+    for i, category, quantity in sorted(rows, key=lambda r: (r[0] % 10, r[0])):
+        if category is not None:
+            totals[category] = totals.get(category, 0) + (quantity or 0)
+        assert got.pop(i) == (totals, sum(totals.values()))
+    assert not got
+
+
 def _windowed(spark):
     # Values 1..6 at 0 s .. 5 s.
     return spark.createDataFrame([(i * 1000, 1, i + 1) for i in range(6)], "tick_ms long, key long, value long")
@@ -80,7 +102,7 @@ def test_window_callback_equals_aggregate(spark):
 def test_sliding_sums_match_builtin_window(spark):
     lines = spark.createDataFrame([(10500, "a"), (10500, "a"), (10500, "c"), (11500, "a")], "ms long, word string")
     out = sliding_sums(lines, "ms", 2000, 1000, ["word"], {"count": F.lit(1).cast("bigint")})
-    got = sorted((int(r.window_start.timestamp()) if False else r.window_start, r.word, r["count"]) for r in out.collect())
+    got = sorted((r.window_start, r.word, r["count"]) for r in out.collect())
     ref = (lines.withColumn("ts", F.timestamp_millis("ms")).groupBy(F.window("ts", "2 seconds", "1 second"), "word")
            .agg(F.count(F.lit(1)).alias("count")))
     assert got == sorted((r.window.start, r.word, r["count"]) for r in ref.collect())

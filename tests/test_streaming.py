@@ -7,7 +7,9 @@ import os
 import sys
 import uuid
 
+import pytest
 from pyspark import cloudpickle
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, rows_of
@@ -230,6 +232,22 @@ def test_top_items_lose_no_late_file(spark, scratch):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, sliding_top_n(sales, "item", "at", 600_000, 60_000, 3).collect()))
 
 
+def test_streams_that_follow_arrival_order_refuse_a_late_file(spark, scratch):
+    from riverbend.plans import sales, sensors
+
+    # made-up rows, the newest in the first file
+    rows = spark.range(400).withColumn("at", F.timestamp_seconds("id"))
+    _newest_first(rows.select(F.col("id").alias("sale_id"), F.lit("a").alias("category"), F.lit(1).alias("quantity"),
+                              F.col("at").alias("sold_at")), "sale_id", os.path.join(scratch, "category_sales.parquet"))
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        sales.running_category_quantity_stream(spark, scratch, out_dir=os.path.join(scratch, "running"))
+    _newest_first(rows.select(F.col("id").alias("line_id"), F.lit("f").alias("feed"), F.col("at").alias("received_at"),
+                              F.concat(F.lit("s,"), F.col("id") * 1000).alias("line")), "line_id",
+                  os.path.join(scratch, "reading_lines.parquet"))
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        sensors.sensor_late_lines_stream(spark, scratch, out_dir=os.path.join(scratch, "late"))
+
+
 def test_event_time_header_becomes_the_record_time(spark):
     from riverbend.sinks.message_log import with_event_time
 
