@@ -9,6 +9,8 @@ idempotent keyed load of the at-least-once feed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from riverbend.session import work_dir
 from riverbend.sinks.files import EXACT_TEXT, read_csv
 from riverbend.sinks.tables import read_bucketed_table, upsert_bucketed
 from riverbend.sources.tables import read_table, stream_table
-from riverbend.streaming.runner import run_append
+from riverbend.streaming.runner import run_append, run_partials
 
 WINDOW_MS = 3000
 TRADE_COLUMNS = ["trade_id", "tx_time", "tx_code", "tx_value", "received_at"]
@@ -195,22 +197,59 @@ def trade_quote_window_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.timestamp_millis(F.col("ws") + WINDOW_MS).alias("window_end"), "trade_rows", "quote_rows")
 
 
-def unmatched_trades_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trades with no quote of the same code in the same 3 s window (anti join)."""
-    t = timed_trades(_trades(spark, base_dir, "trade_id", "tx_time", "tx_code", "tx_value"))
-    q = timed_quotes(_quotes(spark, base_dir, "md_time", "md_code")).select("code", "ws")
-    return t.join(q, ["code", "ws"], "left_anti").select(
+def unmatched_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Rows of ``trades`` without a row of ``quotes`` of the same ``code`` and ``ws`` (anti join)."""
+    return trades.join(quotes, ["code", "ws"], "left_anti").select(
         "trade_id", "code", F.timestamp_millis("ws").alias("window_start"), "tx_time", "tx_value")
 
 
-def unmatched_quotes_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quotes with no trade of the same code in the same 3 s window (anti join)."""
-    q = timed_quotes(_quotes(spark, base_dir, "quote_id", "md_time", "md_code", "md_value"))
-    t = timed_trades(_trades(spark, base_dir, "tx_time", "tx_code")).select("code", "ws")
-    return q.join(t, ["code", "ws"], "left_anti").select(
+def unmatched_quotes(quotes: DataFrame, trades: DataFrame) -> DataFrame:
+    """Rows of ``quotes`` without a row of ``trades`` of the same ``code`` and ``ws`` (anti join)."""
+    return quotes.join(trades, ["code", "ws"], "left_anti").select(
         "quote_id", "code", F.timestamp_millis("ws").alias("window_start"), "md_time", "md_value")
 
 
+def unmatched_trades_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trades with no quote of the same code in the same 3 s window."""
+    return unmatched_trades(timed_trades(_trades(spark, base_dir, "trade_id", "tx_time", "tx_code", "tx_value")),
+                            timed_quotes(_quotes(spark, base_dir, "md_time", "md_code")).select("code", "ws"))
+
+
+def unmatched_quotes_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quotes with no trade of the same code in the same 3 s window."""
+    return unmatched_quotes(timed_quotes(_quotes(spark, base_dir, "quote_id", "md_time", "md_code", "md_value")),
+                            timed_trades(_trades(spark, base_dir, "tx_time", "tx_code")).select("code", "ws"))
+
+
+def _land_feed(spark: SparkSession, base_dir: str, name: str, rows: Callable[[DataFrame], DataFrame], work: str) -> DataFrame:
+    """Read a feed as a stream and land ``rows`` of each micro-batch; returns all that has landed."""
+    run_partials(stream_table(spark, base_dir, name, 1), rows, f"{work}/{name}", f"{work}/{name}-checkpoint")
+    return spark.read.parquet(f"{work}/{name}")
+
+
+def unmatched_trades_per_window_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The trades without a same-window quote, with both feeds read as streams.
+
+    Micro-batches land their trades, and the codes and windows that have a
+    quote.  Trades are matched when the result is read, so a late quote still
+    counts, and the last windows need no later event to close them.
+    """
+    work = out_dir or work_dir(spark, "unmatched-trades")
+    quoted = _land_feed(spark, base_dir, "quotes", lambda batch: timed_quotes(batch).select("code", "ws").distinct(), work)
+    trades = _land_feed(spark, base_dir, "trades",
+                        lambda batch: timed_trades(batch).select("trade_id", "code", "ws", "tx_time", "tx_value"), work)
+    return unmatched_trades(trades, quoted)
+
+
+def unmatched_quotes_per_window_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quotes without a same-window trade, in the way of ``unmatched_trades_per_window_stream``."""
+    work = out_dir or work_dir(spark, "unmatched-quotes")
+    traded = _land_feed(spark, base_dir, "trades", lambda batch: timed_trades(batch).select("code", "ws").distinct(), work)
+    quotes = _land_feed(spark, base_dir, "quotes",
+                        lambda batch: timed_quotes(batch).select("quote_id", "code", "ws", "md_time", "md_value"), work)
+    return unmatched_quotes(quotes, traded)
+
+
 def trade_match_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per code: trade rows, those matched by a same-window quote, quote rows, quotes with no trade."""
     c = _side_counts(spark, base_dir)

@@ -150,6 +150,17 @@ def test_window_join_stream_equals_batch(spark, sf_small, scratch):
     assert sorted(rows_of(streamed)) == sorted(rows_of(trades.trade_quote_window_join(spark, sf_small)))
 
 
+def test_unmatched_rows_of_streams_equal_batch_whatever_the_file_order(spark, sf_small, scratch):
+    for name in ("trades", "quotes"):
+        rows = read_table(spark, sf_small, name).withColumn("_at", F.unix_micros("received_at"))
+        _newest_first(rows, "_at", os.path.join(scratch, "tables", f"{name}.parquet"), files=3)
+    base = os.path.join(scratch, "tables")
+    late = trades.unmatched_trades_per_window_stream(spark, base, out_dir=os.path.join(scratch, "t"))
+    assert_matches_sql(late, sf_small, trades.UNMATCHED_TRADES_DUCKDB)
+    late = trades.unmatched_quotes_per_window_stream(spark, base, out_dir=os.path.join(scratch, "q"))
+    assert_matches_sql(late, sf_small, trades.UNMATCHED_QUOTES_DUCKDB)
+
+
 def test_bucketed_merge_rewrites_only_touched_ranges(spark, scratch):
     from riverbend.sinks.tables import current_buckets, read_bucketed_table, upsert_bucketed
 
