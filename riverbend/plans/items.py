@@ -46,8 +46,8 @@ def sliding_top_items_stream(spark: SparkSession, base_dir: str, n: int = TOP_N,
                              max_files_per_trigger: int | None = 1) -> DataFrame:
     """The sliding top items with the log read as a stream from its earliest record.
 
-    Pane counts live in the state store and are upserted per micro-batch;
-    the windows are ranked from the landed pane counts.
+    Each micro-batch lands its own pane counts; the windows are ranked from
+    their totals.
     """
     work = out_dir or work_dir(spark, "top-items-stream")
     messages = stream_table(spark, base_dir, "item_messages", max_files_per_trigger)

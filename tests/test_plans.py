@@ -30,7 +30,7 @@ def test_running_state_gathers_only_range_partials_in_one_task(spark, sf_small):
         for i, line in enumerate(lines):
             if "Exchange SinglePartition" in line:
                 below = "\n".join(lines[i + 1:i + 3])
-                assert "HashAggregate(keys=[_prefix_part" in below, below
+                assert "HashAggregate(keys=[_prefix_range" in below, below
 
 
 def test_side_file_is_broadcast(spark, sf_small):
