@@ -47,8 +47,9 @@ def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
 
 def _partial_scores(queries: pa.Table, vectors: pa.Table, slices: int) -> np.ndarray:
     """Scores by slice, query and vector; a query's own vector scores least in every slice."""
-    width = max(*(max(t["vector"].combine_chunks().value_lengths().to_pylist(), default=0) for t in (queries, vectors)), 1)
-    left, right = _matrix(queries["vector"], width), _matrix(vectors["vector"], width)
+    sides = queries["sought"], vectors["vector"]
+    width = max(*(max(side.combine_chunks().value_lengths().to_pylist(), default=0) for side in sides), 1)
+    left, right = (_matrix(side, width) for side in sides)
     if float(np.abs(left).max()) * float(np.abs(right).max()) * width < EXACT:
         left, right = left.astype(float), right.astype(float)
     cuts = np.array_split(np.arange(width), min(slices, width))
@@ -71,8 +72,9 @@ def top_k(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int, s
     checkpoint_root(spark)
     number = F.monotonically_increasing_id()
     vectors = vectors.where("vector is not null and vec_id is not null").select("vec_id", "vector", number.alias("n")).checkpoint()
+    # no column is the same on both sides: Spark would prune it from one where a caller needs few of the results
     queries = queries.where("vector is not null and vec_id is not null").select(
-        F.col("vec_id").alias("query_id"), "vector", number.alias("query_row")).checkpoint()
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("sought"), number.alias("query_row")).checkpoint()
     rows = max(1, math.ceil(vectors.count() / VECTORS_PER_BLOCK))
     columns = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
 

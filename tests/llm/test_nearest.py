@@ -29,6 +29,7 @@ def test_matches_all_products(spark, monkeypatch, slices, size, top):
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     found = nearest.top_k(spark, vectors, vectors.where("vec_id % 20 = 0"), k=9, slices=slices)
     assert sorted(tuple(r) for r in found.collect()) == plain(rows, [r for r in rows if r[0] % 20 == 0], 9)
+    assert found.count() == found.select("score").count() == 9 * sum(i % 20 == 0 for i, _ in rows)
 
 
 def test_few_vectors_and_none(spark):
