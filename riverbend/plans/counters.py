@@ -19,8 +19,8 @@ from riverbend.operators.window_process import window_process
 from riverbend.operators.windows import tumbling_aggregate
 from riverbend.session import work_dir
 from riverbend.sources.tables import read_table, stream_table
-from riverbend.streaming.keyed_state import group_average_stream
-from riverbend.streaming.runner import read_latest, read_totals, run_append, run_partials, run_upsert
+from riverbend.streaming.keyed_state import run_running_total
+from riverbend.streaming.runner import read_latest, read_totals, run_partials, run_upsert
 
 TICK_ORDER = ["tick_ms", "tick_id"]
 
@@ -85,11 +85,18 @@ def replicated_window_sum(spark: SparkSession, base_dir: str, p: int = 4, size_m
 
 def pairwise_average(ticks: DataFrame, n: int = 2) -> DataFrame:
     """Per key, the integer mean (truncated) of every full group of ``n`` consecutive values."""
-    numbered = row_number_in_key(ticks, ["key"], TICK_ORDER, "row_no")
-    grouped = numbered.groupBy("key", ((F.col("row_no") - 1) / n).cast("bigint").alias("_g")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.col("value").cast("bigint")).alias("_s"))
-    return grouped.where(F.col("_n") == n).select(
-        "key", (F.col("_g") + 1).alias("pair_no"), num.truncating_div(F.col("_s"), n).alias("average"))
+    return full_group_averages(group_sums(row_number_in_key(ticks, ["key"], TICK_ORDER, "row_no"), n), n)
+
+
+def group_sums(numbered: DataFrame, n: int) -> DataFrame:
+    """(key, pair_no, count, total) of the ticks in each group of ``n`` row numbers."""
+    return numbered.groupBy("key", (F.floor((F.col("row_no") - 1) / n) + 1).alias("pair_no")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum(F.col("value").cast("bigint")).alias("total"))
+
+
+def full_group_averages(sums: DataFrame, n: int) -> DataFrame:
+    """(key, pair_no, average) of the groups that have all their ``n`` values."""
+    return sums.where(F.col("count") == n).select("key", "pair_no", num.truncating_div(F.col("total"), n).alias("average"))
 
 
 def pairwise_key_average(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,12 +105,17 @@ def pairwise_key_average(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pairwise_key_average_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The pairwise key average computed on the ticks read as a stream, an open pair kept in state."""
+    """The pairwise key average computed on the ticks read as a stream.
+
+    Each micro-batch numbers a key's ticks on from the last and lands what it
+    has of every pair, so a pair may be split between two of them.
+    """
     work = out_dir or work_dir(spark, "pairwise-stream")
     stream = stream_table(spark, base_dir, "counter_ticks", 1).select("tick_id", "tick_ms", "key", "value")
-    pairs = group_average_stream(stream, "key", TICK_ORDER, "value", 2, "pair_no", "average")
-    run_append(pairs, "parquet", f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    parts = run_running_total(spark, stream, "key", TICK_ORDER, F.lit(1), "row_no", lambda rows: group_sums(rows, 2), work,
+                              f"{work}/checkpoint")
+    sums = parts.groupBy("key", "pair_no").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+    return full_group_averages(sums, 2)
 
 
 def parity_routes(ticks: DataFrame) -> DataFrame:

@@ -18,8 +18,7 @@ from riverbend.operators.ordered import ordered_prefix, with_running_state
 from riverbend.operators.ordering import first_n, group_first_n, sort_partitions, top_n
 from riverbend.session import work_dir
 from riverbend.sources.tables import read_table, stream_table
-from riverbend.streaming.keyed_state import running_sum_stream
-from riverbend.streaming.runner import run_append
+from riverbend.streaming.keyed_state import run_running_total
 
 ARRIVAL = ["sold_at", "sale_id"]
 HOUR_MS = 3_600_000
@@ -72,14 +71,14 @@ def running_category_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
 def running_category_quantity_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The running quantity per category computed on the sales read as a stream.
 
-    Each category keeps its total in the state store; every sale emits one
-    row.  Results are appended to ``<out_dir>/out`` and returned.
+    Each micro-batch goes on from the totals that the one before left; every
+    sale gives one row.  Results land in ``<out_dir>/out`` and are returned.
     """
     work = out_dir or work_dir(spark, "running-quantity-stream")
     stream = stream_table(spark, base_dir, "category_sales", 1).select("sale_id", "category", "quantity", "sold_at")
-    running = running_sum_stream(stream, "category", ARRIVAL, "quantity", "sale_id", "running_quantity")
-    run_append(running, "parquet", f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    return run_running_total(
+        spark, stream, "category", ARRIVAL, F.coalesce("quantity", F.lit(0)), "running_quantity",
+        lambda rows: rows.select("sale_id", "category", "running_quantity"), work, f"{work}/checkpoint")
 
 
 def category_totals_per_trigger(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -308,15 +308,23 @@ def typed_trades(trades: DataFrame) -> DataFrame:
 
 
 def trades_dedup_load(spark: SparkSession, base_dir: str, table_dir: str | None = None, reruns: int = 2,
-                      id_range: int = 1 << 20) -> DataFrame:
+                      id_range: int | None = None) -> DataFrame:
     """Load the at-least-once feed into a table keyed by trade_id, ``reruns`` times.
 
     Each load is a keyed merge (upsert) over ranges of ``id_range`` trade
     ids: only the ranges the feed touches are rewritten, so reloading the
     same or an overlapping feed leaves the table's content unchanged and a
-    feed of new ids rewrites only its own ranges.  Returns the final table.
+    feed of new ids rewrites only its own ranges.  All loads into one table
+    must use the same range, by default about a million ids; for a new table
+    of its own it is a 4096th of the feed's ids where that is more.  Returns
+    the final table.
     """
     table = table_dir or work_dir(spark, "trades-table")
+    if id_range is None and table_dir:
+        id_range = 1 << 20
+    elif id_range is None:
+        first, last = _trades(spark, base_dir).agg(F.min("trade_id"), F.max("trade_id")).first()
+        id_range = max(1 << 20, ((last or 0) - (first or 0)) // 4096 + 1)
     for _ in range(max(1, reruns)):
         upsert_bucketed(spark, typed_trades(_trades(spark, base_dir)), table, "trade_id", id_range)
     return read_bucketed_table(spark, table, ["trade_id", "event_time", "tx_time", "tx_code", "tx_value",

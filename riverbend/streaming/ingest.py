@@ -15,20 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbend.session import list_names, path_exists
-
-BATCH_COL = "batch_id"
-
-
-def earlier_batches(spark: SparkSession, table_path: str, batch_id: int) -> list[str]:
-    """Complete batch folders of the table written by batches before ``batch_id``."""
-    root = table_path.rstrip("/")
-    out = []
-    for name in list_names(spark, root):
-        if name.startswith(f"{BATCH_COL}=") and int(name.split("=", 1)[1]) < batch_id \
-                and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(f"{root}/{name}")
-    return out
+from riverbend.streaming.runner import BATCH_COL, run_batches, state_folder
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, keys: Sequence[str],
@@ -41,9 +28,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path
     groups by their statistics instead of scanning every id ever landed.
     """
     fresh = batch.dropDuplicates(list(keys))
-    earlier = earlier_batches(spark, table_path, batch_id)
-    if earlier:
-        stored = spark.read.parquet(*earlier).select(*keys)
+    if state_folder(spark, table_path, batch_id):
+        stored = spark.read.parquet(table_path).where(F.col(BATCH_COL) < batch_id).select(*keys)
         if position is not None:
             lowest = fresh.agg(F.min(position)).first()[0]
             if lowest is None:
@@ -69,10 +55,5 @@ def ingest_records(spark: SparkSession, records: DataFrame, table_path: str, che
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, batch_id, table_path, keys, position)
 
-    writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    run_batches(records, write_batch, checkpoint, available_now)
     return read_landed(spark, table_path).select(*records.columns)

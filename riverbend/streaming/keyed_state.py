@@ -1,91 +1,56 @@
-"""Keyed running state on streams with ``applyInPandasWithState``.
+"""Running totals per key on a stream, for keys of any size.
 
-Each key keeps a small state row between micro-batches.  Within a batch a
-key's rows may arrive in several pandas chunks and in any order, so they are
-concatenated and sorted by the arrival-order columns before the state is
-advanced.  Across batches the source must deliver a key's rows in that order; one
-that comes before a row already counted stops the stream with an error.  The
-state per key is constant-size, so a hot key costs one state row, however many
-rows it has.
+Each micro-batch is worked on by the same distributed prefix aggregate as a
+batch job.  What earlier micro-batches add up to enters it as one row per key,
+placed at the key's latest arrival so far, so no task has to see all rows of
+a key.  Results and the new totals are written under the batch id with
+overwrite: a batch replayed after a failure rewrites the same folders.
 
-* :func:`running_sum_stream` -- a running total per key, one output row per
-  input row.
-* :func:`group_average_stream` -- for every ``n`` consecutive values of a
-  key, their mean truncated toward zero; an unfinished group waits in state.
+The result depends on the arrival order, so a key's rows must be delivered in
+it.  One that comes before a row already counted stops the stream with an error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riverbend.operators.ordered import order_numbers
+from riverbend.operators.ordered import ordered_prefix
+from riverbend.streaming.runner import BATCH_COL, run_batches, state_folder
 
-PLACE = "_place_"
+_AMOUNT, _IS_NEW, _LAST = "_state_amount", "_state_is_new", "_state_last"
 
 
-def _ordered(chunks: Iterator[pd.DataFrame], last: Sequence[int] | None) -> tuple[pd.DataFrame, list[int]]:
-    """A key's rows of one batch in arrival order, and the place of the latest; ``last`` is that of the batch before."""
-    rows = pd.concat(list(chunks), ignore_index=True)
-    places = [c for c in rows.columns if c.startswith(PLACE)]
-    rows = rows.sort_values(places, kind="stable", ignore_index=True)
-    earliest, latest = rows[places].iloc[0].tolist(), rows[places].iloc[-1].tolist()
-    if last is not None and earliest < list(last):
-        raise ValueError(f"rows came out of order: {earliest} after {list(last)}")
-    return rows, latest
+def _check_order(arrived: DataFrame, carried: DataFrame, key: str, order: Sequence[str]) -> None:
+    first = arrived.groupBy(F.col(key).alias("_arrived_key")).agg(F.min(F.struct(*order)).alias("first"))
+    last = carried.select(key, F.struct(*order).alias(_LAST))
+    early = first.join(last, F.col("_arrived_key").eqNullSafe(F.col(key))).where(F.col("first") < F.col(_LAST)).first()
+    if early:
+        raise ValueError(f"rows came out of order: {early['first']} after {early[_LAST]} for {key} {early[key]}")
 
 
-def _with_places(stream: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
-    return stream.select(*columns, *(n.alias(f"{PLACE}{i}") for i, n in enumerate(order_numbers(stream, order))))
+def run_running_total(spark: SparkSession, stream: DataFrame, key: str, order: Sequence[str], amount: Column, total: str,
+                      result: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str) -> DataFrame:
+    """Add ``total``, the sum of ``amount`` over a key's rows up to and including each row, and land ``result`` of that.
 
-
-def _type(stream: DataFrame, col: str) -> str:
-    return stream.schema[col].dataType.simpleString()
-
-
-def running_sum_stream(stream: DataFrame, key: str, order: Sequence[str], value: str, id_col: str,
-                       running_col: str = "running") -> DataFrame:
-    """(id_col, key, running_col) per row: the key's total of ``value`` up to and including the row.
-
-    NULL values add 0.
+    ``result`` is applied to each micro-batch by itself.  Processes what is
+    available, resuming from ``checkpoint``, and returns all that has landed.
     """
-    out_schema = f"`{id_col}` {_type(stream, id_col)}, `{key}` {_type(stream, key)}, `{running_col}` bigint"
-
-    def advance(key_tuple: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        start, last = state.get if state.exists else (0, None)
-        pdf, latest = _ordered(chunks, last)
-        sums = pdf[value].fillna(0).astype("int64").cumsum() + start
-        state.update((int(sums.iloc[-1]), latest))
-        yield pd.DataFrame({id_col: pdf[id_col], key: pdf[key], running_col: sums.astype("int64")})
-
-    return _with_places(stream, order, id_col, key, value).groupBy(key).applyInPandasWithState(
-        advance, out_schema, "total long, last array<long>", "append", GroupStateTimeout.NoTimeout)
-
-
-def group_average_stream(stream: DataFrame, key: str, order: Sequence[str], value: str, n: int,
-                         group_col: str = "group_no", average_col: str = "average") -> DataFrame:
-    """(key, group_col, average_col) for every complete group of ``n`` consecutive values per key.
-
-    State keeps the number of groups emitted and the values of the open group.
-    """
-    out_schema = f"`{key}` {_type(stream, key)}, `{group_col}` bigint, `{average_col}` bigint"
-
-    def advance(key_tuple: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        done, pending, last = state.get if state.exists else (0, [], None)
-        pdf, latest = _ordered(chunks, last)
-        values = np.concatenate([np.asarray(pending, dtype=np.int64), pdf[value].to_numpy(dtype=np.int64)])
-        full = len(values) // n
-        state.update((done + full, [int(v) for v in values[full * n:]], latest))
-        if full:
-            totals = values[:full * n].reshape(full, n).sum(axis=1)
-            # Integer mean truncated toward zero, as JVM integer division does.
-            averages = np.where(totals >= 0, totals // n, -((-totals) // n))
-            yield pd.DataFrame({key: [key_tuple[0]] * full, group_col: np.arange(done + 1, done + full + 1),
-                                average_col: averages})
 
-    return _with_places(stream, order, key, value).groupBy(key).applyInPandasWithState(
-        advance, out_schema, "groups long, pending array<long>, last array<long>", "append", GroupStateTimeout.NoTimeout)
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select("*", amount.cast("long").alias(_AMOUNT), F.lit(True).alias(_IS_NEW))
+        rows, before = arrived, state_folder(spark, f"{out_dir}/state", batch_id)
+        if before:
+            carried = spark.read.parquet(before)
+            _check_order(arrived, carried, key, order)
+            rows = arrived.unionByName(carried.withColumn(_IS_NEW, F.lit(False)), allowMissingColumns=True)
+        running = ordered_prefix(rows, [key], [*order, _IS_NEW], {total: ("sum", F.col(_AMOUNT))})
+        result(running.where(_IS_NEW).drop(_AMOUNT, _IS_NEW)).write.mode("overwrite").parquet(
+            f"{out_dir}/out/{BATCH_COL}={batch_id}")
+        totals = rows.groupBy(key).agg(F.max(F.struct(*order)).alias(_LAST), F.sum(_AMOUNT).alias(_AMOUNT))
+        totals.select(key, f"{_LAST}.*", _AMOUNT).write.mode("overwrite").parquet(f"{out_dir}/state/{BATCH_COL}={batch_id}")
+
+    run_batches(stream, per_batch, checkpoint)
+    return spark.read.parquet(f"{out_dir}/out").drop(BATCH_COL)

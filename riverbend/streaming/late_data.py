@@ -20,18 +20,15 @@ from pyspark.sql import functions as F
 
 from riverbend.operators.lateness import classify
 from riverbend.operators.ordered import order_numbers
-from riverbend.session import list_names, path_exists
-from riverbend.streaming.ingest import BATCH_COL
+from riverbend.streaming.runner import BATCH_COL, run_batches, state_folder
 
 
 def state_before(spark: SparkSession, state_path: str, batch_id: int) -> tuple[dict[str, int], list[int] | None]:
     """What the last batch before ``batch_id`` left: the highest event time per feed (``""`` for all feeds), and the last arrival."""
-    done = [number for name in list_names(spark, state_path) if name.startswith(f"{BATCH_COL}=")
-            and (number := int(name.split("=", 1)[1])) < batch_id
-            and path_exists(spark, f"{state_path}/{name}/_SUCCESS")]
-    if not done:
+    before = state_folder(spark, state_path, batch_id)
+    if not before:
         return {}, None
-    rows = spark.read.parquet(f"{state_path}/{BATCH_COL}={max(done)}").collect()
+    rows = spark.read.parquet(before).collect()
     return {r.feed: r.max_ms for r in rows}, max((r.last_arrival for r in rows), default=None)
 
 
@@ -64,10 +61,5 @@ def classify_stream(spark: SparkSession, stream: DataFrame, to_rows: Callable[[D
                                "feed string, max_ms bigint, last_arrival array<bigint>").coalesce(1)
          .write.mode("overwrite").parquet(f"{root}/state/{BATCH_COL}={batch_id}"))
 
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    run_batches(stream, per_batch, checkpoint, available_now)
     return spark.read.parquet(f"{root}/classified").drop(BATCH_COL)

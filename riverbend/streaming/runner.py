@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riverbend.session import list_names
+
 BATCH_COL = "batch_id"
 
 
@@ -25,6 +27,25 @@ def _start(writer, available_now: bool, checkpoint: str) -> StreamingQuery:
     return writer.start()
 
 
+def run_batches(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Hand each micro-batch and its id to ``write_batch``."""
+    q = _start(stream.writeStream.foreachBatch(write_batch), available_now, checkpoint)
+    if available_now:
+        q.awaitTermination()
+    return q
+
+
+def state_folder(spark: SparkSession, path: str, batch_id: int) -> str | None:
+    """The folder under ``path`` that the last micro-batch before ``batch_id`` wrote.
+
+    It is complete, since a micro-batch starts when the one before has ended.
+    """
+    numbers = [int(name.split("=", 1)[1]) for name in list_names(spark, path) if name.startswith(f"{BATCH_COL}=")]
+    earlier = [number for number in numbers if number < batch_id]
+    return f"{path}/{BATCH_COL}={max(earlier)}" if earlier else None
+
+
 def run_upsert(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
                output_mode: str = "update") -> StreamingQuery:
     """Write each micro-batch's rows to ``out_path/batch_id=<id>`` (idempotent per batch)."""
@@ -49,10 +70,7 @@ def run_partials(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], o
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial(batch).write.mode("overwrite").parquet(f"{out_path}/{BATCH_COL}={batch_id}")
 
-    q = _start(stream.writeStream.foreachBatch(write_batch), available_now, checkpoint)
-    if available_now:
-        q.awaitTermination()
-    return q
+    return run_batches(stream, write_batch, checkpoint, available_now)
 
 
 def read_totals(spark: SparkSession, out_path: str, keys: Sequence[str], total: str) -> DataFrame:

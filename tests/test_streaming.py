@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import sys
+import time
 import uuid
 
 import pytest
@@ -259,6 +260,29 @@ def test_streams_that_follow_arrival_order_refuse_a_late_file(spark, scratch):
         sensors.sensor_late_lines_stream(spark, scratch, out_dir=os.path.join(scratch, "late"))
 
 
+def test_running_totals_go_on_over_micro_batches(spark, scratch):
+    """Files of odd sizes cut keys and pairs; one key holds most rows, another comes late."""
+    from riverbend.plans import sales
+    from riverbend.streaming.runner import BATCH_COL
+
+    key = F.when(F.col("id") % 5 > 0, 0).when(F.col("id") > 60, 7).otherwise(F.col("id") % 3)
+    rows = spark.range(101).withColumn("key", key.cast("long")).withColumn("value", (F.col("id") * 13 % 50 - 9).cast("long"))
+    ticks = rows.select(F.col("id").alias("tick_id"), (F.col("id") * 10).alias("tick_ms"), "key", "value")
+    sold = rows.select(F.col("id").alias("sale_id"), F.col("key").cast("string").alias("category"),
+                       F.when(F.col("id") % 11 > 0, F.col("value").cast("int")).alias("quantity"),
+                       F.timestamp_seconds("id").alias("sold_at"))
+    for name, table, number in (("counter_ticks", ticks, "tick_id"), ("category_sales", sold, "sale_id")):
+        for low, high in ((0, 33), (33, 34), (34, 101)):
+            part = table.where((F.col(number) >= low) & (F.col(number) < high))
+            part.coalesce(1).write.mode("append").parquet(os.path.join(scratch, f"{name}.parquet"))
+            time.sleep(0.02)  # the file source takes the oldest file first
+    for stream, batch in ((counters.pairwise_key_average_stream, counters.pairwise_key_average),
+                          (sales.running_category_quantity_stream, sales.running_category_quantity)):
+        out = os.path.join(scratch, stream.__name__)
+        assert sorted(rows_of(stream(spark, scratch, out_dir=out))) == sorted(rows_of(batch(spark, scratch)))
+        assert spark.read.parquet(f"{out}/state").select(BATCH_COL).distinct().count() == 3
+
+
 def test_event_time_header_becomes_the_record_time(spark):
     from riverbend.sinks.message_log import with_event_time
 
