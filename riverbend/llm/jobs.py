@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbend.llm import line_runs, mixing, nearest, packing, quality, simhash, token_counts, toxicity
+from riverbend.llm import line_runs, mixing, nearest, packing, quality, shared_chunks, simhash, token_counts, toxicity
 from riverbend.sources.tables import table_path
 
 
@@ -78,3 +78,13 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts of each document: doc_id, n_bytes, n_tokens, over_limit."""
     return token_counts.count_tokens(_table(spark, base_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded and decoded again: doc_id, n_tokens and checksums of ids and text."""
+    vocabulary = _tokenizer("byte_bpe_50k.tiktoken")
+    encoded = shared_chunks.encode_documents(_table(spark, base_dir, "documents"), vocabulary)
+    text = shared_chunks.decoded_text(encoded, vocabulary)
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode(text, "UTF-8"), 256).alias("decoded_sha256"))
