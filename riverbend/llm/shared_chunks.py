@@ -12,6 +12,7 @@ chunks are taken in until one has.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbend.llm.packing import load_encoding
+from riverbend.llm.packing import END_OF_TEXT, load_encoding
 
 #: A chunk ends where this many low bits of the hash are zero, but has at least LEAST_BYTES.
 CUT_BITS, LEAST_BYTES = 10, 256
 #: The hash covers 16 bytes; each byte value has a number of its own in it.
 BYTE_NUMBERS = np.random.default_rng(16).integers(0, 1 << 32, 256, dtype=np.uint32)
-#: Bytes of chunks that a task keeps, with their tokens.
-BYTES_KEPT = 32 << 20
+#: Bytes of chunks that a task keeps, with their tokens, and rows that it returns at once.
+BYTES_KEPT, ROWS_AT_ONCE = 8 << 20, 512
 #: Second bytes of tokens that begin with a space and, in any context, with a word: none that may begin white space
 #: or the text of a special token.
 WORD_BYTES = frozenset({*range(0x21, 0x7F), *range(0xC3, 0xE0)} - {ord("<")})
@@ -50,14 +51,25 @@ def chunk_ends(data: bytes) -> list[int]:
     return [*ends, len(data)]
 
 
+def token_texts(rank_lines: list[bytes]) -> list[bytes]:
+    """The bytes of each token, by id; that of the end-of-text string comes last."""
+    ranked = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, rank_lines))
+    return [*(token for _, token in ranked), END_OF_TEXT.encode()]
+
+
+def decode(ids: np.ndarray, tokens: list[bytes]) -> str:
+    """The text of ``ids`` with ``token_texts``; bytes that aren't UTF-8 are replaced."""
+    return b"".join(map(tokens.__getitem__, ids.tolist())).decode(errors="replace")
+
+
 class ChunkEncoder:
-    """Encodes and decodes whole texts with a byte-level vocabulary, reusing the tokens of known chunks."""
+    """Encodes whole texts with a byte-level vocabulary, reusing the tokens of known chunks."""
 
     def __init__(self, rank_lines: list[bytes]):
         self.encoding = load_encoding(rank_lines)
-        self.token_bytes = [self.encoding.decode_single_token_bytes(i) for i in range(self.encoding.n_vocab)]
-        self.sizes = np.array([len(token) for token in self.token_bytes])
-        self.begins_word = np.array([len(t) > 1 and t[0] == 0x20 and t[1] in WORD_BYTES for t in self.token_bytes])
+        tokens = token_texts(rank_lines)
+        self.sizes = np.array([len(token) for token in tokens])
+        self.begins_word = np.array([len(t) > 1 and t[0] == 0x20 and t[1] in WORD_BYTES for t in tokens])
         self.known: dict[bytes, tuple[int, int, np.ndarray] | None] = {}
         self.kept = self.encoded_bytes = 0
 
@@ -98,10 +110,6 @@ class ChunkEncoder:
         parts.append(self._tokens(data[unsettled:]))
         return np.concatenate(parts).astype("<u4")
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``; bytes that aren't UTF-8 are replaced."""
-        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode(errors="replace")
-
 
 def _rank_lines(docs: DataFrame, rank_file: str):
     with open(rank_file, "rb") as file:
@@ -126,8 +134,10 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(lines.value)
         for batch in batches:
-            ids = [encoder.encode(text.as_py()).tobytes() for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for row in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(row, ROWS_AT_ONCE)
+                ids = pa.array([encoder.encode(text.as_py()).tobytes() for text in part["text"]], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
 
     return placed.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids binary")
 
@@ -138,8 +148,8 @@ def decoded_text(docs: DataFrame, rank_file: str) -> Column:
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = ChunkEncoder(lines.value)
+        tokens = token_texts(lines.value)
         for ids in batches:
-            yield ids.map(lambda found: encoder.decode(np.frombuffer(found, "<u4")))
+            yield ids.map(lambda found: decode(np.frombuffer(found, "<u4"), tokens))
 
     return decoded("ids")

@@ -22,9 +22,14 @@ def tokenizer():
 
 
 @pytest.fixture(scope="module")
-def encoder():
+def rank_lines():
     with open(VOCABULARY, "rb") as file:
-        return shared_chunks.ChunkEncoder(file.read().splitlines())
+        return file.read().splitlines()
+
+
+@pytest.fixture(scope="module")
+def encoder(rank_lines):
+    return shared_chunks.ChunkEncoder(rank_lines)
 
 
 def made_up_texts():
@@ -40,20 +45,22 @@ def made_up_texts():
     yield " " * 5000 + "x"
 
 
-def test_same_ids_as_the_tokenizers_library(tokenizer, encoder):
+def test_same_ids_as_the_tokenizers_library(tokenizer, encoder, rank_lines):
+    tokens = shared_chunks.token_texts(rank_lines)
     for text in made_up_texts():
         ids = encoder.encode(text)
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:80]
-        assert encoder.decode(ids) == text == tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        assert shared_chunks.decode(ids, tokens) == text == tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
-def test_shared_text_is_encoded_once(encoder):
+def test_shared_text_is_encoded_once(encoder, rank_lines):
     rng = random.Random(3)
     passages = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(4000)) for _ in range(3)]
     encoder.encode(passages[0])
     before = encoder.encoded_bytes
     ids = encoder.encode(f"A new beginning. {passages[0]} And a new end.")
-    assert encoder.encoded_bytes - before < 0.2 * len(passages[0]) and encoder.decode(ids).endswith("a new end.")
+    assert encoder.encoded_bytes - before < 0.2 * len(passages[0])
+    assert shared_chunks.decode(ids, shared_chunks.token_texts(rank_lines)).endswith("a new end.")
 
 
 def test_odd_documents(spark, odd_documents, no_documents, tokenizer):
