@@ -84,7 +84,6 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document encoded and decoded again: doc_id, n_tokens and checksums of ids and text."""
     vocabulary = _tokenizer("byte_bpe_50k.tiktoken")
     encoded = shared_chunks.encode_documents(_table(spark, base_dir, "documents"), vocabulary)
-    text = shared_chunks.decoded_text(encoded, vocabulary)
-    return encoded.select(
+    return shared_chunks.decode_documents(encoded, vocabulary).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode(text, "UTF-8"), 256).alias("decoded_sha256"))
+        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))

@@ -16,9 +16,8 @@ import base64
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbend.llm.packing import END_OF_TEXT, load_encoding
@@ -142,14 +141,16 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     return placed.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids binary")
 
 
-def decoded_text(docs: DataFrame, rank_file: str) -> Column:
-    """The text of the column ``ids`` of ``docs``, as ``encode_documents`` returns it."""
-    lines = _rank_lines(docs, rank_file)
+def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
+    """``encoded`` (doc_id, ids), as ``encode_documents`` returns it, with the text of the ids."""
+    lines = _rank_lines(encoded, rank_file)
 
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_texts(lines.value)
-        for ids in batches:
-            yield ids.map(lambda found: decode(np.frombuffer(found, "<u4"), tokens))
+        for batch in batches:
+            for row in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(row, ROWS_AT_ONCE)
+                texts = pa.array([decode(np.frombuffer(ids.as_py(), "<u4"), tokens) for ids in part["ids"]], pa.string())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], texts], ["doc_id", "ids", "text"])
 
-    return decoded("ids")
+    return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids binary, text string")

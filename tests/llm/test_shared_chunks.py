@@ -66,7 +66,7 @@ def test_shared_text_is_encoded_once(encoder, rank_lines):
 def test_odd_documents(spark, odd_documents, no_documents, tokenizer):
     clashing = odd_documents.selectExpr("*", "1 AS place", "'x' AS ids")
     found = shared_chunks.encode_documents(clashing, VOCABULARY)
-    decoded = found.select("doc_id", "ids", shared_chunks.decoded_text(found, VOCABULARY).alias("text")).collect()
+    decoded = shared_chunks.decode_documents(found, VOCABULARY).collect()
     expected = [(r.doc_id, r.text or "") for r in odd_documents.collect()]
     assert sorted(((r.doc_id, r.text) for r in decoded), key=str) == sorted(expected, key=str)
     assert all(np.frombuffer(r.ids, "<u4").tolist() == tokenizer.encode(r.text, add_special_tokens=False).ids for r in decoded)
