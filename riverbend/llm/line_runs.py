@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from riverbend.session import work_dir
 
 KEY = ["high", "low"]
+RUN = "high long, low long, docs long, top long"
 WHITE = " \t\n\v\f\r"
 
 
@@ -53,7 +54,7 @@ class LineRuns:
     """Levelled sorted runs of (high, low, docs, top): in how many documents a line is, and the largest doc_id of them.
 
     Batches must come in descending doc_id ranges, so that a line's first run
-    has its largest doc_id.
+    has its largest doc_id.  Runs are tables of the session's catalogue until ``close``.
     """
 
     def __init__(self, spark: SparkSession, min_docs: int, fan_out: int = 3):
@@ -79,16 +80,20 @@ class LineRuns:
                 self.levels[depth + 1].append(merged)
 
     def repeated(self) -> DataFrame:
-        """(high, low, top) of the lines found in ``min_docs`` or more documents; ends the use of the runs."""
+        """(high, low, top) of the lines found in ``min_docs`` or more documents."""
         runs = [run for level in self.levels for run in level]
         path = f"{self.folder}/repeated"
         self._merged(runs).where(F.col("docs") >= self.min_docs).select(*KEY, "top").write.parquet(path)
-        self._forget(runs)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema("high long, low long, top long").parquet(path)
+
+    def close(self) -> None:
+        """Take the runs out of the catalogue."""
+        self._forget([run for level in self.levels for run in level])
+        self.levels = [[]]
 
     def _merged(self, runs: list[str]) -> DataFrame:
         # read as plain files: a union of bucketed tables would count as grouped by hash, which it isn't
-        rows = self.spark.read.parquet(*(f"{self.folder}/{run}" for run in runs))
+        rows = self.spark.read.schema(RUN).parquet(*(f"{self.folder}/{run}" for run in runs))
         return rows.groupBy(KEY).agg(F.sum("docs").alias("docs"), F.max("top").alias("top"))
 
     def _write(self, rows: DataFrame) -> str:
@@ -114,19 +119,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_chars: int = 2
     without a doc_id, which count as smaller than all others.
     """
     known = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    first, last = docs.agg(F.min(known), F.max(known)).first()
-    width = ((last or 0) - (first or 0)) / batches + 1
-    band = F.least(F.lit(batches - 1), F.floor((F.lit(float(last or 0)) - F.col("doc_id").cast("double")) / width))
-    keyed = docs.select(known.alias("doc_id"), "text").withColumn("band", band.cast("int"))
+    keyed = docs.select(known.alias("doc_id"), "text")
+    number = F.col("doc_id").cast("double")
+    shares = [i / batches for i in range(1, batches)]
+    cuts = keyed.select(number.alias("number")).approxQuantile("number", shares, 0.01) if shares else []
+    # batches of about equal size, the one with the largest ids first
+    keyed = keyed.withColumn("band", sum(((number <= cut).cast("int") for cut in cuts), F.lit(0)))
     path = f"{work_dir(spark, 'line-hashes')}/lines"
     hashed_lines(keyed, min_chars).write.partitionBy("band").parquet(path)
     lines = spark.read.schema("doc_id long, high long, low long, band int").parquet(path)
 
     runs = LineRuns(spark, min_docs)
-    for number in range(batches):
-        runs.add(lines.where(F.col("band") == number).select("doc_id", *KEY))
+    try:
+        for number in range(batches):
+            runs.add(lines.where(F.col("band") == number).select("doc_id", *KEY))
+        repeated = runs.repeated()
+    finally:
+        runs.close()
     dropped = (
-        lines.join(runs.repeated(), KEY).where("doc_id < top")
+        lines.join(repeated, KEY).where("doc_id < top")
         .groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("dropped_keys"))
         .withColumnRenamed("doc_id", "dropped_from")
     )

@@ -52,9 +52,21 @@ def test_no_documents(spark, no_documents):
     assert line_runs.drop_repeated_lines(spark, no_documents).count() == 0
 
 
+@pytest.mark.parametrize("rows", [
+    [(i, f"Short {i}") for i in range(50)],
+    [(1, "The made-up line that all of them hold"), (2, "The made-up line that all of them hold\nx"), (3, "the made-up line that all of them hold"),
+     (1 << 50, "short")],
+])
+def test_documents_without_long_lines_and_a_far_off_id(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(line_runs.drop_repeated_lines(spark, docs)) == plain(rows)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
+
+
 def test_runs_are_merged_by_level(spark):
     runs = line_runs.LineRuns(spark, min_docs=2, fan_out=2)
     for doc_id in range(5, 0, -1):
         runs.add(spark.createDataFrame([(doc_id, 1, 1), (doc_id, doc_id, 0)], "doc_id long, high long, low long"))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
     assert [tuple(r) for r in runs.repeated().collect()] == [(1, 1, 5)]
+    runs.close()
