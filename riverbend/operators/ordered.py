@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 ROWS_PER_RANGE = 2_000_000
 #: Rows whose running states are held at a time.
 ROWS_AT_ONCE = 256
-_RANGE, _IS_ROW, _VALUE, _BEFORE = "_prefix_range", "_prefix_is_row", "_prefix_value", "_prefix_before"
+RANGE, _IS_ROW, _VALUE, _BEFORE = "_prefix_range", "_prefix_is_row", "_prefix_value", "_prefix_before"
 _AGGREGATES = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 _COMBINED = {"sum": add, "max": max, "min": min}
 
@@ -78,15 +78,15 @@ def with_ranges(df: DataFrame, order: Sequence[str | Column], n: int | None = No
     tied = sorted({a for a, b in zip(found, found[1:]) if a == b}) if others else []
     after_tied = [math.nextafter(value, math.inf) for value in tied]
     cuts = sorted({*found, *after_tied})
-    ranged = _with_cuts_passed(df, first, cuts, _RANGE)
+    ranged = _with_cuts_passed(df, first, cuts, RANGE)
     if not tied:
         return ranged, len(cuts) + 1
     is_tied = first.cast("double").isin(tied)
     inner = sorted(set(quantiles(df.where(is_tied), others[0], len(found) - len(set(found)) + 2)))
     ranged = _with_cuts_passed(ranged, first, after_tied, "_tied_before")
     ranged = _with_cuts_passed(ranged, others[0], inner, "_inner")
-    number = F.col(_RANGE) + len(inner) * F.col("_tied_before") + F.when(is_tied, F.col("_inner")).otherwise(0)
-    return ranged.withColumn(_RANGE, number).drop("_tied_before", "_inner"), len(cuts) + 1 + len(inner) * len(tied)
+    number = F.col(RANGE) + len(inner) * F.col("_tied_before") + F.when(is_tied, F.col("_inner")).otherwise(0)
+    return ranged.withColumn(RANGE, number).drop("_tied_before", "_inner"), len(cuts) + 1 + len(inner) * len(tied)
 
 
 def ordered_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -112,13 +112,13 @@ def ordered_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
         found = {name: _AGGREGATES[kind](values[name]) for name, (kind, _) in aggs.items()}
         return {name: value.over(over) for name, value in found.items()} if over else found
 
-    earlier = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     before = (
-        ranged.groupBy(_RANGE, *keys).agg(*(value.alias(values[name]) for name, value in aggregated().items()))
-        .select(_RANGE, *keys, F.lit(False).alias(_IS_ROW),
+        ranged.groupBy(RANGE, *keys).agg(*(value.alias(values[name]) for name, value in aggregated().items()))
+        .select(RANGE, *keys, F.lit(False).alias(_IS_ROW),
                 *(value.alias(values[name]) for name, value in aggregated(earlier).items()))
     )
-    inside = Window.partitionBy(_RANGE, *keys).orderBy(_IS_ROW, *order).rowsBetween(
+    inside = Window.partitionBy(RANGE, *keys).orderBy(_IS_ROW, *order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     running = {name: F.coalesce(value, F.lit(0)) if aggs[name][0] in ("sum", "count") else value
                for name, value in aggregated(inside).items()}
@@ -147,19 +147,19 @@ def with_running_state(df: DataFrame, order: Sequence[str], by: str, value: Colu
     leave the state as it is.  Any number of ``by`` values may occur.
     """
     ranged, count = with_ranges(df.withColumn(_VALUE, value.cast("long")), order, num_ranges)
-    along = Window.partitionBy(by).orderBy(_RANGE)
+    along = Window.partitionBy(by).orderBy(RANGE)
     # what a value adds up to holds from the next range to the one where it is found again
-    holds = F.sequence(F.col(_RANGE) + 1, F.coalesce(F.lead(_RANGE).over(along), F.lit(count)))
+    holds = F.sequence(F.col(RANGE) + 1, F.coalesce(F.lead(RANGE).over(along), F.lit(count)))
     before = (
         ranged.where(F.col(by).isNotNull() & F.col(_VALUE).isNotNull())
-        .groupBy(_RANGE, by).agg(_AGGREGATES[kind](_VALUE).alias(_VALUE))
+        .groupBy(RANGE, by).agg(_AGGREGATES[kind](_VALUE).alias(_VALUE))
         .select(by, _AGGREGATES[kind](_VALUE).over(along).alias(_VALUE), holds.alias("ranges"))
-        .select(by, _VALUE, F.explode("ranges").alias(_RANGE))
-        .groupBy(_RANGE).agg(F.map_from_entries(F.collect_list(F.struct(by, _VALUE))).alias(_BEFORE))
+        .select(by, _VALUE, F.explode("ranges").alias(RANGE))
+        .groupBy(RANGE).agg(F.map_from_entries(F.collect_list(F.struct(by, _VALUE))).alias(_BEFORE))
     )
     marked = (
         ranged.unionByName(before, allowMissingColumns=True)
-        .repartition(_RANGE).sortWithinPartitions(_RANGE, F.col(_BEFORE).isNull(), *order)
+        .repartition(RANGE).sortWithinPartitions(RANGE, F.col(_BEFORE).isNull(), *order)
     )
     combine, names, first = _COMBINED[kind], df.columns, start or {}
     schema = T.StructType([*marked.select(*names).schema, T.StructField(result, result_type)])
@@ -170,7 +170,7 @@ def with_running_state(df: DataFrame, order: Sequence[str], by: str, value: Colu
         for batch in batches:
             for row in range(0, len(batch), ROWS_AT_ONCE):
                 part, found = batch.slice(row, ROWS_AT_ONCE), []
-                for number, known, key, amount in zip(*(part[c].to_pylist() for c in (_RANGE, _BEFORE, by, _VALUE))):
+                for number, known, key, amount in zip(*(part[c].to_pylist() for c in (RANGE, _BEFORE, by, _VALUE))):
                     if number != at:
                         at, state = number, dict(first)
                     if known is None and not inclusive:

@@ -43,7 +43,7 @@ def _group_bounds(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
     return np.append(np.flatnonzero(change), n)
 
 
-def _whole_groups(batches: Iterator[pd.DataFrame], cols: Sequence[str]) -> Iterator[pd.DataFrame]:
+def groups_of_sorted(batches: Iterator[pd.DataFrame], cols: Sequence[str]) -> Iterator[pd.DataFrame]:
     """Each group of the sorted rows as one frame; a group's pieces are joined once, when it ends."""
     pieces: list[pd.DataFrame] = []
     for batch in batches:
@@ -93,7 +93,7 @@ def window_process(df: DataFrame, ms: str | Column, size_ms: int, keys: Sequence
         return fn(key, start, end, group.drop(columns=[_WS]).reset_index(drop=True))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _frames(map(call, _whole_groups(batches, group_cols)))
+        return _frames(map(call, groups_of_sorted(batches, group_cols)))
 
     return arranged.mapInPandas(run, schema)
 
@@ -130,6 +130,6 @@ def window_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], left_
                   lrows, rrows)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _frames(row for group in _whole_groups(batches, group_cols) for row in call(group))
+        return _frames(row for group in groups_of_sorted(batches, group_cols) for row in call(group))
 
     return arranged.mapInPandas(run, schema)

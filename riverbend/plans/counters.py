@@ -19,6 +19,7 @@ from riverbend.operators.window_process import window_process
 from riverbend.operators.windows import tumbling_aggregate
 from riverbend.session import work_dir
 from riverbend.sources.tables import read_table, stream_table
+from riverbend.streaming.closing import run_feeds, window_process_stream
 from riverbend.streaming.keyed_state import run_running_total
 from riverbend.streaming.runner import read_latest, read_totals, run_partials, run_upsert
 
@@ -71,11 +72,29 @@ def count_and_sum(key: tuple, start: pd.Timestamp, end: pd.Timestamp, rows: pd.D
             "ticks": int(len(rows)), "total": int(rows["value"].astype("int64").sum())}
 
 
+WINDOW_SUMMARY = "key bigint, window_start timestamp, window_end timestamp, ticks bigint, total bigint"
+
+
 def window_process_summary(spark: SparkSession, base_dir: str, size_ms: int = 5000) -> DataFrame:
     """Per key and 5 s window, count and sum computed by a callback over all the window's rows."""
     ticks = _ticks(spark, base_dir, "key", "tick_ms", "value")
-    return window_process(ticks, "tick_ms", size_ms, ["key"], count_and_sum,
-                          "key bigint, window_start timestamp, window_end timestamp, ticks bigint, total bigint")
+    return window_process(ticks, "tick_ms", size_ms, ["key"], count_and_sum, WINDOW_SUMMARY)
+
+
+def window_process_summary_stream(spark: SparkSession, base_dir: str, size_ms: int = 5000, delay: str = "1 day",
+                                  out_dir: str | None = None, ended: bool = True,
+                                  files_at_once: int | None = None) -> DataFrame:
+    """The same on live ticks: the callback gets a window's ticks once they are ``delay`` behind the newest one.
+
+    With ``ended`` there are no more ticks, so the last windows close too.
+    """
+    ticks = stream_table(spark, base_dir, "counter_ticks", files_at_once).select(
+        "key", "tick_ms", "value", F.timestamp_millis("tick_ms").alias("event_time"))
+
+    def summary(timed: DataFrame) -> DataFrame:
+        return window_process_stream(timed, "tick_ms", size_ms, ["key"], count_and_sum, WINDOW_SUMMARY)
+
+    return run_feeds(summary, [(ticks, "event_time")], delay, out_dir or work_dir(spark, "window-process"), ended)
 
 
 def replicated_window_sum(spark: SparkSession, base_dir: str, p: int = 4, size_ms: int = 2000) -> DataFrame:

@@ -15,7 +15,7 @@ from riverbend.operators.sliding_topn import item_segments, pruned_top_n_from_se
 from riverbend.session import work_dir
 from riverbend.sources.message_log import decode_records, utf8
 from riverbend.sources.tables import read_table, stream_table
-from riverbend.streaming.ingest import ingest_records
+from riverbend.streaming.ingest import from_group_offsets, ingest_records
 from riverbend.streaming.top_items import run_sliding_top_n
 
 WINDOW_MS = 3_600_000
@@ -88,8 +88,20 @@ def item_hourly_counts_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_item_counts(_messages(spark, base_dir))
 
 
+def consume_items(spark: SparkSession, messages: DataFrame, work: str, committed: DataFrame | None = None) -> DataFrame:
+    """Land a stream of item messages in the table of a consumer group, each record once; returns the table.
+
+    The group's first run starts at ``committed`` (topic, partition, offset),
+    later ones where the last run in the same ``work`` folder ended.
+    """
+    records = decode_records(messages, "msg_key", "msg_value", "msg_time")
+    if committed is not None:
+        records = from_group_offsets(records, committed, f"{work}/start-offsets")
+    return ingest_records(spark, records, f"{work}/table", f"{work}/checkpoint", RECORD_ID, position="offset")
+
+
 def kafka_item_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                      committed: dict[int, int] | None = None) -> DataFrame:
+                      committed: DataFrame | None = None) -> DataFrame:
     """Land the item-sales log into a table keyed by (topic, partition, offset), resumably.
 
     The log is consumed as a stream from the ``committed`` offset of each
@@ -98,14 +110,7 @@ def kafka_item_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     the checkpoint, so a restart neither loses nor repeats records.  Here the
     log is read from a landed copy of the topic with the same columns.
     """
-    work = out_dir or work_dir(spark, "item-ingest")
-    records = stream_table(spark, base_dir, "item_messages").withColumnRenamed("msg_key", "key") \
-        .withColumnRenamed("msg_value", "value").withColumnRenamed("msg_time", "timestamp")
-    if committed:
-        start = F.create_map(*(F.lit(x) for pair in committed.items() for x in pair))[F.col("partition")]
-        records = records.where(F.col("offset") >= F.coalesce(start, F.lit(0)))
-    return ingest_records(spark, decode_records(records), f"{work}/table", f"{work}/checkpoint", RECORD_ID,
-                          position="offset")
+    return consume_items(spark, stream_table(spark, base_dir, "item_messages"), out_dir or work_dir(spark, "item-ingest"), committed)
 
 
 # DuckDB statements stating what the item jobs return, used to check them.
@@ -120,6 +125,13 @@ SELECT make_timestamp(s * 5000 * 1000) AS window_start, make_timestamp((s * 5000
        rank::INT AS rank, item, sales::BIGINT AS sales FROM ranked WHERE rank <= 3
 """
 
+GROUP_RESUME_DUCKDB = """
+WITH starts AS (SELECT topic, partition, CASE WHEN partition % 2 = 0 THEN min("offset") + (max("offset") - min("offset")) // 2
+                                              ELSE min("offset") END AS first FROM item_messages GROUP BY topic, partition)
+SELECT DISTINCT topic, partition, "offset", msg_time, decode(msg_key) AS msg_key, decode(msg_value) AS msg_value
+FROM item_messages JOIN starts USING (topic, partition) WHERE "offset" >= first
+"""
+
 HOURLY_ITEM_COUNTS_DUCKDB = r"""
 WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM item_messages),
 n AS (SELECT make_timestamp(((epoch_us(msg_time) // 1000) // 3600000) * 3600000 * 1000) AS hour_start,

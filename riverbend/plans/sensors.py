@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.operators import lateness as L
+from riverbend.operators.asof import sessions
 from riverbend.session import work_dir
 from riverbend.sources.delimited import parse_sensor_lines
 from riverbend.sources.tables import read_table, stream_table
@@ -64,6 +65,17 @@ def sensor_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.window_summary(classified_lines(spark, base_dir, 0), "key", "ms", WINDOW_MS)
 
 
+def sensor_activity_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 60_000) -> DataFrame:
+    """(key, session_start, session_end, readings, silence_ms): periods of activity per sensor, and the silence after each.
+
+    A reading ``gap_ms`` or more after the one before it begins a new period.
+    All feeds count together, late lines too.
+    """
+    found = sessions(sensor_rows(_lines(spark, base_dir)), "key", "ms", gap_ms, tie="line_id")
+    return found.select("key", F.timestamp_millis("first").alias("session_start"), F.timestamp_millis("last").alias("session_end"),
+                        F.col("rows").alias("readings"), F.col("silence").alias("silence_ms"))
+
+
 def sensor_late_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Late lines routed to a side output, next to the on-time summary from the same classification."""
     _, late = route_window_outputs(spark, base_dir, out_dir)
@@ -197,6 +209,14 @@ SELECT key, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3000
 FROM classified WHERE status = 'on_time' GROUP BY key, ws
 """
 
+ACTIVITY_SESSIONS_DUCKDB = _CLASSIFIED.format(lateness=0) + """,
+marked AS (SELECT *, CASE WHEN ms - lag(ms) OVER (PARTITION BY key ORDER BY ms) < 60000 THEN 0 ELSE 1 END AS starts FROM valid),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY key ORDER BY ms ROWS UNBOUNDED PRECEDING) AS n FROM marked),
+found AS (SELECT key, n, min(ms) AS first, max(ms) AS last, count(*) AS readings FROM numbered GROUP BY ALL)
+SELECT key, make_timestamp(first * 1000) AS session_start, make_timestamp(last * 1000) AS session_end, readings::BIGINT AS readings,
+       lead(first) OVER (PARTITION BY key ORDER BY first) - last AS silence_ms FROM found
+"""
+
 LATE_LINES_DUCKDB = _CLASSIFIED.format(lateness=0) + """
 SELECT line_id, key, make_timestamp(ms * 1000) AS event_time, make_timestamp(ws * 1000) AS window_start, watermark
 FROM classified WHERE status = 'late'

@@ -9,12 +9,11 @@ idempotent keyed load of the at-least-once feed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.times import epoch_ms, floor_ms, format_event_time, parse_event_time
+from riverbend.operators.asof import latest_before
 from riverbend.operators.joins import spread_hot_keys
 from riverbend.operators.ordered import ordered_prefix
 from riverbend.operators.partitioning import hash_partition, range_partition, rebalance
@@ -22,7 +21,8 @@ from riverbend.session import work_dir
 from riverbend.sinks.files import EXACT_TEXT, read_csv
 from riverbend.sinks.tables import read_bucketed_table, upsert_bucketed
 from riverbend.sources.tables import read_table, stream_table
-from riverbend.streaming.runner import run_append, run_partials
+from riverbend.streaming.closing import run_feeds, unmatched_in_window
+from riverbend.streaming.runner import run_append
 
 WINDOW_MS = 3000
 TRADE_COLUMNS = ["trade_id", "tx_time", "tx_code", "tx_value", "received_at"]
@@ -221,33 +221,93 @@ def unmatched_quotes_per_window(spark: SparkSession, base_dir: str) -> DataFrame
                             timed_trades(_trades(spark, base_dir, "tx_time", "tx_code")).select("code", "ws"))
 
 
-def _land_feed(spark: SparkSession, base_dir: str, name: str, rows: Callable[[DataFrame], DataFrame], work: str) -> DataFrame:
-    """Read a feed as a stream and land ``rows`` of each micro-batch; returns all that has landed."""
-    run_partials(stream_table(spark, base_dir, name, 1), rows, f"{work}/{name}", f"{work}/{name}-checkpoint")
-    return spark.read.parquet(f"{work}/{name}")
+def _feed(spark: SparkSession, base_dir: str, name: str, columns: list[str], time_text: str, files_at_once: int | None) -> DataFrame:
+    """A feed as a stream, with its ``event_time``; rows without a valid one are left out."""
+    rows = stream_table(spark, base_dir, name, files_at_once).select(*columns, parse_event_time(time_text).alias("event_time"))
+    return rows.where(F.col("event_time").isNotNull())
+
+
+def _unmatched_stream(spark: SparkSession, base_dir: str, of_trades: bool, delay: str, out_dir: str | None, ended: bool,
+                      files_at_once: int | None) -> DataFrame:
+    trades = _feed(spark, base_dir, "trades", ["trade_id", F.col("tx_code").alias("code"), "tx_time", "tx_value"], "tx_time", files_at_once)
+    quotes = _feed(spark, base_dir, "quotes", ["quote_id", F.col("md_code").alias("code"), "md_time", "md_value"], "md_time", files_at_once)
+    feeds = [trades, quotes] if of_trades else [quotes, trades]
+    row_id, *others = [c for c in feeds[0].columns if c not in ("code", "event_time")]
 
+    def unmatched(left: DataFrame, right: DataFrame) -> DataFrame:
+        rows = unmatched_in_window(left, right, "code", "event_time", f"{WINDOW_MS} milliseconds")
+        return rows.select(row_id, "code", F.col("window.start").alias("window_start"), *others)
 
-def unmatched_trades_per_window_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The trades without a same-window quote, with both feeds read as streams.
+    return run_feeds(unmatched, [(feed, "event_time") for feed in feeds], delay, out_dir or work_dir(spark, "unmatched-rows"), ended)
 
-    Micro-batches land their trades, and the codes and windows that have a
-    quote.  Trades are matched when the result is read, so a late quote still
-    counts, and the last windows need no later event to close them.
+
+def unmatched_trades_per_window_stream(spark: SparkSession, base_dir: str, delay: str = "1 day", out_dir: str | None = None,
+                                       ended: bool = True, files_at_once: int | None = None) -> DataFrame:
+    """The trades without a same-window quote, from two live feeds.
+
+    A window's trades come out once both feeds have passed it by ``delay``, and
+    are never withdrawn.  Rows that are later than that are dropped.  With
+    ``ended`` the feeds get no more rows, so the last windows close too.
     """
-    work = out_dir or work_dir(spark, "unmatched-trades")
-    quoted = _land_feed(spark, base_dir, "quotes", lambda batch: timed_quotes(batch).select("code", "ws").distinct(), work)
-    trades = _land_feed(spark, base_dir, "trades",
-                        lambda batch: timed_trades(batch).select("trade_id", "code", "ws", "tx_time", "tx_value"), work)
-    return unmatched_trades(trades, quoted)
+    return _unmatched_stream(spark, base_dir, True, delay, out_dir, ended, files_at_once)
 
 
-def unmatched_quotes_per_window_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def unmatched_quotes_per_window_stream(spark: SparkSession, base_dir: str, delay: str = "1 day", out_dir: str | None = None,
+                                       ended: bool = True, files_at_once: int | None = None) -> DataFrame:
     """The quotes without a same-window trade, in the way of ``unmatched_trades_per_window_stream``."""
-    work = out_dir or work_dir(spark, "unmatched-quotes")
-    traded = _land_feed(spark, base_dir, "trades", lambda batch: timed_trades(batch).select("code", "ws").distinct(), work)
-    quotes = _land_feed(spark, base_dir, "quotes",
-                        lambda batch: timed_quotes(batch).select("quote_id", "code", "ws", "md_time", "md_value"), work)
-    return unmatched_quotes(quotes, traded)
+    return _unmatched_stream(spark, base_dir, False, delay, out_dir, ended, files_at_once)
+
+
+def prevailing_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each trade once, with the quote of its code that was in force at its time (nulls where there was none yet)."""
+    t = timed_trades(trades.dropDuplicates(["trade_id"])).select("trade_id", "code", "tx_time", "tx_value", "ms")
+    q = timed_quotes(quotes).select("code", "ms", "quote_id", "md_time", "md_value")
+    return latest_before(t, q, ["code"], "ms", "quote_id").drop("ms").select(
+        "trade_id", "code", "tx_time", "tx_value", "quote_id", "md_time", "md_value")
+
+
+def trade_prevailing_quote(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(trade_id, code, tx_time, tx_value, quote_id, md_time, md_value): each trade with the latest quote before it."""
+    return prevailing_quotes(_trades(spark, base_dir, "trade_id", "tx_time", "tx_code", "tx_value"),
+                             _quotes(spark, base_dir, "quote_id", "md_time", "md_code", "md_value"))
+
+
+def minute_bars(trades: DataFrame, quotes: DataFrame, size_ms: int = 60_000) -> DataFrame:
+    """Trades, traded value and quote prices of each code and minute that has a trade or a quote.
+
+    Both feeds meet in one aggregate that is worked out in part before the
+    shuffle, so a code with many rows is no burden for one task.
+    """
+    t = timed_trades(trades.dropDuplicates(["trade_id"])).select("code", "ms", "trade_id", "tx_value")
+    q = timed_quotes(quotes).select("code", "ms", "quote_id", "md_value")
+    order = F.when(F.col("md_value").isNotNull(), F.struct("ms", "quote_id"))
+    bars = t.unionByName(q, allowMissingColumns=True).groupBy("code", floor_ms("ms", size_ms).alias("minute")).agg(
+        F.count("trade_id").alias("trades"), F.sum("tx_value").alias("traded_value"), F.count("quote_id").alias("quotes"),
+        F.min_by("md_value", order).alias("open"), F.max("md_value").alias("high"), F.min("md_value").alias("low"),
+        F.max_by("md_value", order).alias("close"))
+    return bars.select("code", F.timestamp_millis("minute").alias("minute_start"), *bars.columns[2:])
+
+
+def rows_without_time(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """(source_table, id, time_text, code, value) of the rows of either feed without a valid event time."""
+    def untimed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.toDF("id", "time_text", "code", "value").where(parse_event_time("time_text").isNull()).select(
+            F.lit(name).alias("source_table"), "*")
+
+    return untimed(trades, "trades").union(untimed(quotes, "quotes"))
+
+
+def market_minute_bars(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """(code, minute_start, trades, traded_value, quotes, open, high, low, close) per code and minute.
+
+    Redelivered trades count once.  Rows without a valid time are written to
+    the quarantine table and count nowhere.
+    """
+    trades = _trades(spark, base_dir, "trade_id", "tx_time", "tx_code", "tx_value")
+    quotes = _quotes(spark, base_dir, "quote_id", "md_time", "md_code", "md_value")
+    folder = quarantine_dir or f"{work_dir(spark, 'market-bars')}/quarantine"
+    rows_without_time(trades, quotes).write.mode("overwrite").parquet(folder)
+    return minute_bars(trades, quotes)
 
 
 def trade_match_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,6 +438,25 @@ SELECT quote_id, code, make_timestamp(ws * 1000) AS window_start, md_time, md_va
 WHERE NOT EXISTS (SELECT 1 FROM tt WHERE tq.code = tt.code AND tq.ws = tt.ws)
 """
 
+PREVAILING_QUOTE_DUCKDB = TIMED_TRADES_DUCKDB + """,
+once AS (SELECT DISTINCT ON (trade_id) * FROM tt)
+SELECT trade_id, once.code, tx_time, tx_value, quote_id, md_time, md_value
+FROM once ASOF LEFT JOIN (SELECT DISTINCT ON (code, ms) * FROM tq ORDER BY code, ms, quote_id DESC) q
+ON once.code = q.code AND once.ms >= q.ms
+"""
+
+MINUTE_BARS_DUCKDB = TIMED_TRADES_DUCKDB + """,
+t AS (SELECT code, ms // 60000 AS m, count(*) AS trades, sum(tx_value) AS traded_value
+      FROM (SELECT DISTINCT ON (trade_id) * FROM tt) GROUP BY ALL),
+q AS (SELECT code, ms // 60000 AS m, count(*) AS quotes,
+             first(md_value ORDER BY ms, quote_id) FILTER (md_value IS NOT NULL) AS open, max(md_value) AS high,
+             min(md_value) AS low, last(md_value ORDER BY ms, quote_id) FILTER (md_value IS NOT NULL) AS close
+      FROM tq GROUP BY ALL)
+SELECT code, make_timestamp(m * 60000000) AS minute_start, coalesce(trades, 0)::BIGINT AS trades, traded_value,
+       coalesce(quotes, 0)::BIGINT AS quotes, open, high, low, close
+FROM t FULL JOIN q USING (code, m)
+"""
+
 MATCH_SUMMARY_DUCKDB = TIMED_TRADES_DUCKDB + """
 SELECT code, sum(t)::BIGINT AS trade_rows, sum(CASE WHEN q > 0 THEN t ELSE 0 END)::BIGINT AS matched_trade_rows,
        sum(q)::BIGINT AS quote_rows, sum(CASE WHEN t = 0 THEN q ELSE 0 END)::BIGINT AS unmatched_quotes

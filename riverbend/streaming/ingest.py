@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbend.session import path_exists
 from riverbend.streaming.runner import BATCH_COL, run_batches, state_folder
 
 
@@ -44,6 +45,22 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).drop(BATCH_COL)
 
 
+def from_group_offsets(records: DataFrame, committed: DataFrame, path: str) -> DataFrame:
+    """``records`` from where a consumer group left off: ``committed`` has the next offset to read per topic and partition.
+
+    A partition without one is read from its earliest record.  The offsets are
+    kept in ``path`` by the first run; later runs go on from the job's own
+    progress, and what the group has committed since then changes nothing.
+    """
+    spark = records.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        committed.selectExpr("topic AS start_topic", "partition AS start_partition", "offset AS start_offset").write.mode(
+            "overwrite").parquet(path)
+    starts = F.broadcast(spark.read.parquet(path))  # one row for each partition of the log
+    placed = records.join(starts, (F.col("topic") == F.col("start_topic")) & (F.col("partition") == F.col("start_partition")), "left")
+    return placed.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).select(*records.columns)
+
+
 def ingest_records(spark: SparkSession, records: DataFrame, table_path: str, checkpoint: str,
                    keys: Sequence[str], available_now: bool = True, position: str | None = None) -> DataFrame:
     """Stream ``records`` into the keyed table at ``table_path``; return the table.

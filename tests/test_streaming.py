@@ -295,6 +295,23 @@ def test_event_time_header_becomes_the_record_time(spark):
 def test_ingest_starts_at_committed_offsets(spark, sf_small):
     from riverbend.plans.items import kafka_item_ingest
 
-    records = kafka_item_ingest(spark, sf_small, committed={0: 5, 3: 1 << 40})
+    committed = spark.createDataFrame([("item-sales", 0, 5), ("item-sales", 3, 1 << 40)], "topic string, partition int, offset long")
+    records = kafka_item_ingest(spark, sf_small, committed=committed)
     first = {r.partition: r.first for r in records.groupBy("partition").agg(F.min("offset").alias("first")).collect()}
     assert first[0] == 5 and 3 not in first and first[1] == 0
+
+
+def test_group_goes_on_from_its_own_progress(spark, scratch):
+    schema = "topic string, partition int, offset long, msg_time timestamp, msg_key binary, msg_value binary"
+
+    def run(offsets, committed):
+        rows = [("t", p, o, None, None, f"{o}\n".encode()) for p, o in offsets]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch}/log")
+        messages = spark.readStream.schema(schema).parquet(f"{scratch}/log")
+        commits = spark.createDataFrame(committed, "topic string, partition int, offset long")
+        return sorted(row[1:3] for row in rows_of(items.consume_items(spark, messages, f"{scratch}/job", commits)))
+
+    first = run([(0, 3), (0, 4), (0, 5), (1, 0), (1, 0)], [("t", 0, 4), ("other", 1, 9)])
+    assert first == [(0, 4), (0, 5), (1, 0)]
+    # redelivered records, and commits that come too late to matter
+    assert run([(0, 2), (0, 5), (0, 6), (1, 1)], [("t", 0, 0), ("t", 1, 99)]) == [*first[:2], (0, 6), (1, 0), (1, 1)]
