@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -24,6 +25,8 @@ from riverbend.streaming.runner import run_append
 
 #: Event time of the row that ends an input; later than any event.
 END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
+#: Windows whose rows are kept together in the state.
+WINDOWS_TOGETHER = 16
 
 
 def timed_feed(rows: DataFrame, time: str, delay: str, end_dir: str) -> DataFrame:
@@ -83,30 +86,37 @@ def window_process_stream(stream: DataFrame, ms: str, size_ms: int, keys: Sequen
     """Call ``fn(key, window_start, window_end, rows)`` for each key and tumbling window, once the window has closed.
 
     The stream form of ``operators.window_process``; ``stream`` needs a
-    watermark, and ``ms`` is its event time in epoch milliseconds.  The rows
-    of a window are kept in the state of a few groups of keys, each with an
-    event-time timer for the end of the window.  Rows that are later than the
-    watermark are dropped.
+    watermark, and ``ms`` is its event time in epoch milliseconds.  Rows are
+    kept in the state of a few groups of keys for each ``WINDOWS_TOGETHER``
+    windows, with an event-time timer for the next window that closes.  Rows
+    that are later than the watermark are dropped.
     """
     groups = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = stream.withColumn("_start", floor_ms(ms, size_ms)).withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)))
+    placed = stream.select("*", floor_ms(ms, size_ms * WINDOWS_TOGETHER).alias("_span"), floor_ms(ms, size_ms).alias("_start"),
+                           F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("_group"))
+
+    def call(rows: pd.DataFrame) -> dict:
+        start = int(rows["_start"].iloc[0])
+        bounds = (pd.Timestamp(at, unit="ms", tz="UTC") for at in (start, start + size_ms))
+        return fn(tuple(rows[key].iloc[0] for key in keys), *bounds, rows.drop(columns="_start").reset_index(drop=True))
 
     def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if pd.isna(group[0]):
             return  # the row that ends the input
-        start = int(group[0])
-        end = start + size_ms
+        held = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
         if state.hasTimedOut:
-            rows = pa.ipc.open_stream(state.get[0]).read_all().to_pandas().sort_values(list(keys), ignore_index=True)
+            is_closed = pc.less_equal(held[0]["_start"], state.getCurrentWatermarkMs() - size_ms)
+            closed = held[0].filter(is_closed).to_pandas().sort_values(["_start", *keys], ignore_index=True)
+            yield pd.DataFrame([call(rows) for rows in groups_of_sorted([closed], ["_start", *keys])])
+            rest = held[0].filter(pc.invert(is_closed))
+        else:
+            new = [pa.Table.from_pandas(batch.drop(columns=["_span", "_group"]), preserve_index=False) for batch in batches]
+            rest = pa.concat_tables([*held, *new], promote_options="permissive")
+        if len(rest):
+            state.update((_packed(rest),))
+            state.setTimeoutTimestamp(pc.min(rest["_start"]).as_py() + size_ms - 1)  # goes off once the watermark is past it
+        else:
             state.remove()
-            bounds = tuple(pd.Timestamp(at, unit="ms", tz="UTC") for at in (start, end))
-            yield pd.DataFrame([fn(tuple(found[key].iloc[0] for key in keys), *bounds, found.reset_index(drop=True))
-                                for found in groups_of_sorted([rows], keys)])
-        elif state.getCurrentWatermarkMs() < end:
-            new = [pa.Table.from_pandas(batch.drop(columns=["_start", "_group"]), preserve_index=False) for batch in batches]
-            held = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
-            state.update((_packed(pa.concat_tables([*held, *new], promote_options="permissive")),))
-            state.setTimeoutTimestamp(end - 1)  # a timer goes off when the watermark is past it
-
-    return placed.groupBy("_start", "_group").applyInPandasWithState(
+
+    return placed.groupBy("_span", "_group").applyInPandasWithState(
         step, schema, "rows binary", "append", GroupStateTimeout.EventTimeTimeout)
