@@ -12,8 +12,9 @@ the tasks as part of their code.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,10 @@ INSULTS = ("idiot", "idiots", "moron", "morons", "stupid", "loser", "losers", "s
            "disgusting", "trash", "garbage", "dumb", "imbecile", "freak", "creep", "vermin", "retard", "bastard")
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = range(3, 10)
+#: Distinct words whose terms a task keeps.
+WORDS_KEPT = 200_000
+#: Voters that go together less than this (as squared correlation within a class) count as independent.
+LEAST_TOGETHER = 0.1
 PATTERNS = {
     "<exclaims>": re.compile(r"!{2,}|\?!|!\?"),
     "<addresses>": re.compile(r"\b(?:you|your|you're|u) (?:are|all|people|little|fucking|damn)\b", re.IGNORECASE),
@@ -54,36 +59,49 @@ class ToxicityModel:
     bias: float
     weights: dict[str, float]
 
-    def score(self, text: str | None) -> float:
-        """Chance from 0 to 1 that ``text`` is toxic."""
-        words = set(WORD.findall((text or "").lower()))
-        known, weights = self.weights.keys(), self.weights
-        found = (words & known) | ({f"{w[:n]}*" for n in PREFIXES for w in words if len(w) > n} & known)
-        found |= {name for name, pattern in PATTERNS.items() if name in known and pattern.search(text or "")}
-        return float(1 / (1 + np.exp(-np.clip(self.bias + sum(weights[t] for t in found), -30, 30))))
+    def scorer(self) -> Callable[[str | None], float]:
+        """A function from texts to the chance, 0 to 1, that they are toxic; it looks up each distinct word once."""
+        weights, known = self.weights, {}
 
+        def terms_of(word: str) -> list[str]:
+            return [t for t in (word, *(f"{word[:n]}*" for n in PREFIXES if len(word) > n)) if t in weights]
 
-def posterior_labels(votes: np.ndarray, labels: np.ndarray, trust: float = 0.9, rounds: int = 10) -> np.ndarray:
+        def score(text: str | None) -> float:
+            text, found = text or "", set()
+            if len(known) > WORDS_KEPT:
+                known.clear()
+            for word in set(WORD.findall(text.lower())):
+                if word not in known:
+                    known[word] = terms_of(word)
+                found.update(known[word])
+            found.update(name for name, pattern in PATTERNS.items() if name in weights and pattern.search(text))
+            return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.bias + sum(weights[t] for t in sorted(found))))))
+
+        return score
+
+
+def posterior_labels(votes: np.ndarray, labels: np.ndarray, trust: float = 0.9, rounds: int = 20) -> np.ndarray:
     """The label model: the chance of label 1 for each row of ``votes`` (documents by voters, 0 or 1).
 
-    ``labels`` are a voter on every document that is right with chance
-    ``trust``; the others vote for label 1 or abstain.  Alternates between
-    each voter's rates of voting in either class and the posterior that they
-    imply.  Voters whose votes still go together within the classes repeat
-    each other, so a voter's evidence is divided by its sum of squared
-    correlations.
+    ``labels`` are one more voter, which is believed with chance ``trust`` at
+    first.  Alternates between how often each voter votes in either class and
+    the posterior that all votes and abstentions imply; so the labels end up
+    with the trust that they earn.  Voters whose votes still go together
+    within the classes repeat each other, so a voter's evidence is divided by
+    its sum of squared correlations.
     """
-    known = np.where(labels > 0.5, 1, -1) * np.log(trust / (1 - trust))
-    posterior = np.where(labels > 0.5, trust, 1 - trust).astype(votes.dtype)
+    rows = np.c_[votes, labels > 0.5].astype(np.float32)
+    posterior = np.where(labels > 0.5, trust, 1 - trust).astype(np.float32)
     for _ in range(rounds):
-        total = np.array([(1 - posterior).sum(), posterior.sum()], votes.dtype)
-        rates = (np.stack([(1 - posterior) @ votes, posterior @ votes]) + 0.5) / (total[:, None] + 1)
-        residual = votes - np.outer(posterior, rates[1]) - np.outer(1 - posterior, rates[0])
+        total = np.array([(1 - posterior).sum(), posterior.sum()], np.float32)
+        rates = (np.stack([(1 - posterior) @ rows, posterior @ rows]) + 0.5) / (total[:, None] + 1)
+        residual = rows - np.outer(posterior, rates[1]) - np.outer(1 - posterior, rates[0])
         residual /= np.sqrt(np.square(residual).sum(axis=0)) + 1e-6
-        repeats = np.maximum(np.square(residual.T @ residual).sum(axis=1), 1)
-        evidence = votes @ (np.log(rates[1] / rates[0]) / repeats)
-        prior = np.log(total[1] / total[0])
-        posterior = (1 / (1 + np.exp(-np.clip(prior + known + evidence, -30, 30)))).astype(votes.dtype)
+        together = np.square(residual.T @ residual)
+        repeats = np.maximum(np.where(together < LEAST_TOGETHER, 0, together).sum(axis=1), 1)
+        voted, abstained = np.log(rates[1] / rates[0]) / repeats, np.log((1 - rates[1]) / (1 - rates[0])) / repeats
+        odds = np.log(total[1] / total[0]) + abstained.sum() + rows @ (voted - abstained)
+        posterior = (1 / (1 + np.exp(-np.clip(odds, -30, 30)))).astype(np.float32)
     return posterior
 
 
@@ -156,8 +174,9 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = model.scorer()
         for texts in batches:
-            yield texts.map(model.score)
+            yield texts.map(scorer)
 
     own = [c for c in docs.columns if c not in ("score", "predicted")]
     return docs.select(*own, score("text").alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

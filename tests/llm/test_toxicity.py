@@ -19,6 +19,20 @@ def test_label_model_recovers_labels_from_noisy_votes():
     assert (found == truth).mean() > 0.93 > (noisy == truth).mean()
 
 
+def test_posterior_labels_train_a_better_classifier_than_noisy_ones():
+    rng = np.random.default_rng(9)
+    truth = rng.random(4000) < 0.15
+    votes = np.where(truth[:, None], rng.random((4000, 12)) < rng.uniform(0.1, 0.5, 12), rng.random((4000, 12)) < 0.02).astype(np.float32)
+    noisy = np.where(truth, rng.random(4000) > 0.4, rng.random(4000) < 0.1).astype(np.float32)  # many toxic ones are missed
+    learned, held = slice(0, 2000), slice(2000, 4000)
+
+    def right(targets):
+        *weights, bias = toxicity.linear_classifier(votes[learned], targets)
+        return ((votes[held] @ np.array(weights) + bias > 0) == truth[held]).mean()
+
+    assert right(toxicity.posterior_labels(votes[learned], noisy[learned])) > right(noisy[learned]) + 0.01
+
+
 def test_invented_insults_are_learned(spark):
     rng = random.Random(6)  # invented words; those that begin with "grolf" are the insults of this test
     plain = ["".join(rng.choice("abdelmnorstu") for _ in range(rng.randrange(2, 8))) for _ in range(400)]
@@ -48,5 +62,5 @@ def test_odd_documents(spark, odd_documents, no_documents):
     scored = toxicity.score_documents(odd_documents.selectExpr("*", "'x' AS score"), model)
     assert scored.columns == [*odd_documents.columns, "score", "predicted"] and scored.count() == odd_documents.count()
     unlabelled = toxicity.fit(spark, no_documents, labels)
-    assert unlabelled.score("You stupid moron") > 0.9 > 0.1 > unlabelled.score(None)
+    assert unlabelled.scorer()("You stupid moron") > 0.9 > 0.1 > unlabelled.scorer()(None)
     assert toxicity.score_documents(no_documents, unlabelled).count() == 0
