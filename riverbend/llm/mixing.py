@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 #: Counts this many standard deviations over the mean are rarer than the steps of a hashed number.
 TAIL = 12
+#: Up to this many sources, their steps are sent to every task instead of shuffling the documents by source.
+MOST_SENT = 10_000
+#: With more sources, each is spread over this many groups, as one may hold a large part of the documents.
+SPREAD = 64
 
 
 def target_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
@@ -30,7 +34,8 @@ def _poisson_steps(rates: DataFrame) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed: int = 0,
+                most_sent: int = MOST_SENT) -> DataFrame:
     """Repeat or leave out rows of ``docs`` so that sources are present by ``weights`` (source, weight), in random order.
 
     A source's repetition rate is its share of the weights times ``epochs``
@@ -44,11 +49,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     weighted = weights.groupBy("source").agg(F.greatest(F.coalesce(F.sum("weight"), F.lit(0.0)), F.lit(0.0)).alias("weight"))
     sizes = docs.groupBy("source").agg(F.count("*").alias("n"))
     present = sizes.join(weighted.withColumnRenamed("source", "weighted"), F.col("source").eqNullSafe(F.col("weighted")))
-    total, = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()
+    total, n_sources = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     all_weights, = present.agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()
     rates = present.select(
         "source", (F.col("weight") / F.lit(all_weights or 1.0) * (epochs * total) / F.col("n")).alias("rate"))
     steps = _poisson_steps(rates).withColumnRenamed("source", "stepped")
+    if n_sources <= most_sent:
+        steps, group = F.broadcast(steps.withColumn("spread", F.lit(0))), F.lit(0)
+    else:
+        steps = steps.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        group = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(SPREAD)).cast("int")
 
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 11) / F.lit(float(1 << 53))
     copies = F.size(F.filter("steps", lambda at_most: at_most <= F.col("chance")))
@@ -56,7 +66,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     order = F.xxhash64(F.lit(seed + 1), "row.doc_id", "row.text", "copy")
     return (
         docs.select(F.struct("*").alias("row"))
-        .join(steps, F.col("row.source").eqNullSafe(F.col("stepped")))
+        .withColumn("group", group).join(steps, F.col("row.source").eqNullSafe(F.col("stepped")) & (F.col("group") == F.col("spread")))
         .withColumn("chance", chance).withColumn("copies", copies).where("copies > 0")
         .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
         .withColumn("place", order)

@@ -25,11 +25,17 @@ SHOUT = "!!|\\?\\?|[!?]{3}"
 SYMBOL_RUN = "[#*$%&<>|]+"
 #: Separators between the entries of a menu or breadcrumb.
 MENU_SEPARATOR = "[|»›•·>](?=[\\x20\\x09-\\x0D]|$)"
-#: Phrases of notices that sites and projects repeat, in lower case.
+#: Phrases of notices that sites and projects repeat, in lower case: English, German, French and Spanish.
 BOILERPLATE = (
     "all rights reserved", "licensed under the", "terms of service", "terms of use", "privacy policy",
     "cookie policy", "uses cookies", "accept cookies", "enable javascript", "subscribe to our newsletter",
     "sign up for our newsletter", "click here to", "skip to content", "back to top", "lorem ipsum",
+    "alle rechte vorbehalten", "allgemeine geschäftsbedingungen", "nutzungsbedingungen", "datenschutzerklärung",
+    "verwendet cookies", "cookies akzeptieren", "newsletter abonnieren", "zum inhalt springen", "nach oben",
+    "tous droits réservés", "conditions d'utilisation", "mentions légales", "politique de confidentialité",
+    "utilise des cookies", "accepter les cookies", "abonnez-vous à", "aller au contenu", "haut de page",
+    "todos los derechos reservados", "condiciones de uso", "aviso legal", "política de privacidad",
+    "utiliza cookies", "aceptar cookies", "suscríbete a", "saltar al contenido", "volver arriba",
 )
 
 
@@ -38,8 +44,13 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE), "")
 
 
-def line_is_clean(line: Column) -> Column:
-    """Whether a line passes the punctuation, navigation and boilerplate rules.
+def line_words(line: Column) -> Column:
+    """About how many words a line has: its stretches of white space, and one."""
+    return F.regexp_count(line, F.lit(WHITE)) + 1
+
+
+def line_is_clean(line: Column, n_words: Column) -> Column:
+    """Whether a line of about ``n_words`` words passes the punctuation, navigation and boilerplate rules.
 
     - Punctuation: some word ends a sentence, and neither shouting marks nor
       runs of symbols come as often as every fourth word.
@@ -48,7 +59,7 @@ def line_is_clean(line: Column) -> Column:
     - Boilerplate: none of the ``BOILERPLATE`` phrases.
     """
     def often(pattern: str) -> Column:
-        return F.regexp_count(line, F.lit(pattern)) * 4 >= F.regexp_count(line, F.lit(WHITE)) + 1
+        return F.regexp_count(line, F.lit(pattern)) * 4 >= n_words
 
     punctuated = line.rlike(SENTENCE_END) & ~often(SHOUT) & ~often(SYMBOL_RUN)
     menu = (F.regexp_count(line, F.lit(MENU_SEPARATOR)) >= 3) & often(MENU_SEPARATOR)
@@ -71,7 +82,9 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.5) -> DataFrame:
 
     return (
         docs.select(*own, F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(WORD)).alias("_lines"))
-        .withColumn("_clean", F.filter("_lines", line_is_clean))
+        .withColumn("_counted", F.transform("_lines", lambda x: F.struct(
+            x.alias("line"), line_words(x).alias("n_words"))))
+        .withColumn("_clean", F.filter("_counted", lambda x: line_is_clean(x["line"], x["n_words"]))["line"])
         .select(*own, F.array_join("_clean", "\n").alias("clean_text"),
                 ((length("_clean") > 0) & (length("_clean") >= (1 - max_lost) * length("_lines"))).alias("enough_left"))
     )

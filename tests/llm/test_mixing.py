@@ -30,6 +30,8 @@ def test_sources_reach_their_weights(spark):
     assert abs(share["hot"] - 0.2) < 0.01 and abs(share["cold"] - 0.6) < 0.02 and abs(share[None] - 0.2) < 0.02
     again = mixing.mix_sources(docs.repartition(5), weights, epochs=2.0, seed=3)
     assert mixed.exceptAll(again).isEmpty() and again.exceptAll(mixed).isEmpty()
+    shuffled = mixing.mix_sources(docs, weights, epochs=2.0, seed=3, most_sent=0)  # as with very many sources
+    assert mixed.exceptAll(shuffled).isEmpty() and shuffled.count() == mixed.count()
     ids = [r.doc_id for r in mixed.limit(500).collect()]
     assert ids != sorted(ids)
 

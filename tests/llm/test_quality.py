@@ -32,12 +32,13 @@ def test_statistics(spark, odd_documents):
 
 GOOD = ["A made-up sentence that ends well.", "He asked: “Is this made up?”", "Price was $5 for it, he said. And then more words"]
 BAD = ["Home | News | Sport | Contact | About.", "BUY!! THIS!! MADE!! UP!! THING!! NOW.", "word### more*** of$$$ this&&& junk.",
-       "Licensed under the Apache License, Version 2.0.", "no end to this line"]
+       "Licensed under the Apache License, Version 2.0.", "no end to this line",
+       "Diese Seite verwendet Cookies.", "© Made up. Tous droits réservés.", "Lea nuestro aviso legal."]
 
 
 def test_line_rules(spark):
     lines = spark.createDataFrame([(x,) for x in GOOD + BAD], "line string")
-    assert [r[0] for r in lines.select(quality.line_is_clean(lines.line)).collect()] == [True] * len(GOOD) + [False] * len(BAD)
+    assert [r[0] for r in lines.select(quality.line_is_clean(lines.line, quality.line_words(lines.line))).collect()] == [True] * len(GOOD) + [False] * len(BAD)
 
 
 def test_documents_that_lose_too_much(spark, odd_documents, no_documents):
