@@ -44,13 +44,13 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE), "")
 
 
-def line_words(line: Column) -> Column:
-    """About how many words a line has: its stretches of white space, and one."""
-    return F.regexp_count(line, F.lit(WHITE)) + 1
+def measured(line: Column) -> Column:
+    """A line with what several rules need of it: lower case, and about how many words it has."""
+    return F.struct(line.alias("line"), F.lower(line).alias("lowered"), (F.regexp_count(line, F.lit(WHITE)) + 1).alias("n_words"))
 
 
-def line_is_clean(line: Column, n_words: Column) -> Column:
-    """Whether a line of about ``n_words`` words passes the punctuation, navigation and boilerplate rules.
+def line_is_clean(found: Column) -> Column:
+    """Whether a ``measured`` line passes the punctuation, navigation and boilerplate rules.
 
     - Punctuation: some word ends a sentence, and neither shouting marks nor
       runs of symbols come as often as every fourth word.
@@ -58,13 +58,14 @@ def line_is_clean(line: Column, n_words: Column) -> Column:
       fourth word.
     - Boilerplate: none of the ``BOILERPLATE`` phrases.
     """
+    line = found["line"]
+
     def often(pattern: str) -> Column:
-        return F.regexp_count(line, F.lit(pattern)) * 4 >= n_words
+        return F.regexp_count(line, F.lit(pattern)) * 4 >= found["n_words"]
 
     punctuated = line.rlike(SENTENCE_END) & ~often(SHOUT) & ~often(SYMBOL_RUN)
     menu = (F.regexp_count(line, F.lit(MENU_SEPARATOR)) >= 3) & often(MENU_SEPARATOR)
-    lowered = F.lower(line)
-    notice = reduce(or_, (F.contains(lowered, F.lit(phrase)) for phrase in BOILERPLATE))
+    notice = reduce(or_, (F.contains(found["lowered"], F.lit(phrase)) for phrase in BOILERPLATE))
     return punctuated & ~menu & ~notice
 
 
@@ -82,9 +83,8 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.5) -> DataFrame:
 
     return (
         docs.select(*own, F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(WORD)).alias("_lines"))
-        .withColumn("_counted", F.transform("_lines", lambda x: F.struct(
-            x.alias("line"), line_words(x).alias("n_words"))))
-        .withColumn("_clean", F.filter("_counted", lambda x: line_is_clean(x["line"], x["n_words"]))["line"])
+        .withColumn("_measured", F.transform("_lines", measured))
+        .withColumn("_clean", F.filter("_measured", line_is_clean)["line"])
         .select(*own, F.array_join("_clean", "\n").alias("clean_text"),
                 ((length("_clean") > 0) & (length("_clean") >= (1 - max_lost) * length("_lines"))).alias("enough_left"))
     )

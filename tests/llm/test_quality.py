@@ -38,7 +38,7 @@ BAD = ["Home | News | Sport | Contact | About.", "BUY!! THIS!! MADE!! UP!! THING
 
 def test_line_rules(spark):
     lines = spark.createDataFrame([(x,) for x in GOOD + BAD], "line string")
-    assert [r[0] for r in lines.select(quality.line_is_clean(lines.line, quality.line_words(lines.line))).collect()] == [True] * len(GOOD) + [False] * len(BAD)
+    assert [r[0] for r in lines.select(quality.line_is_clean(quality.measured(lines.line))).collect()] == [True] * len(GOOD) + [False] * len(BAD)
 
 
 def test_documents_that_lose_too_much(spark, odd_documents, no_documents):
