@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.tokenize import whitespace_tokens
-from riverbend.session import list_names
+from riverbend.session import list_names, path_exists
 from riverbend.streaming.runner import BATCH_COL, read_totals, run_partials
 
 LINE_SCHEMA = "logged_at timestamp, line string"
@@ -40,6 +40,6 @@ def run_sliding_word_count(spark: SparkSession, source_dir: str, out_dir: str, c
     run_partials(reader.parquet(source_dir), sliding_counts, parts, checkpoint)
     landed = sum(name.startswith(f"{BATCH_COL}=") for name in list_names(spark, parts))
     final = f"{out_dir}/final/batches={landed}"
-    counts = read_totals(spark, parts, ["window_start", "window_end", "word"], "count")
-    counts.write.mode("ignore").parquet(final)  # there already if no file came since the last run
+    if not path_exists(spark, f"{final}/_SUCCESS"):  # there already if no file came since the last run
+        read_totals(spark, parts, ["window_start", "window_end", "word"], "count").write.mode("overwrite").parquet(final)
     return spark.read.parquet(final)

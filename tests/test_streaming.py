@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import datetime as dt
 import os
 import sys
 import time
@@ -315,3 +316,15 @@ def test_group_goes_on_from_its_own_progress(spark, scratch):
     assert first == [(0, 4), (0, 5), (1, 0)]
     # redelivered records, and commits that come too late to matter
     assert run([(0, 2), (0, 5), (0, 6), (1, 1)], [("t", 0, 0), ("t", 1, 99)]) == [*first[:2], (0, 6), (1, 0), (1, 1)]
+
+
+def test_word_count_after_a_failed_final_write(spark, scratch):
+    lines = spark.createDataFrame([(dt.datetime(2026, 3, 2), "made up up")], "logged_at timestamp, line string")
+    lines.write.parquet(f"{scratch}/lines")
+    folder = f"{scratch}/out/final/batches=1"
+    os.makedirs(folder)  # what a write that failed leaves: a folder without its marker, with part of the rows
+    lines.selectExpr("logged_at AS window_start", "logged_at AS window_end", "'half' AS word", "1L AS count").write.mode("append").option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    for _ in range(2):
+        counts = run_sliding_word_count(spark, f"{scratch}/lines", f"{scratch}/out", f"{scratch}/checkpoint")
+        assert sorted(row[2:] for row in rows_of(counts)) == [("made", 1), ("made", 1), ("up", 2), ("up", 2)]
