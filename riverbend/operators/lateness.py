@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbend.functions.times import floor_ms
-from riverbend.operators.ordered import ordered_prefix, with_running_state
+from riverbend.operators.ordered import lowest_of, ordered_prefix, with_running_state
 
 ON_TIME = "on_time"
 ALLOWED = "allowed"
@@ -64,8 +64,7 @@ def classify(rows: DataFrame, ms: str, order: Sequence[str], size_ms: int, delay
     else:
         # until every feed has delivered, the silent ones hold the watermark at its start
         seen = with_running_state(
-            rows, order, feed, F.col(ms), "max", lambda state: min(state.values()) if len(state) >= n_feeds else None,
-            "_seen", T.LongType(), inclusive=False, start=seeds)
+            rows, order, feed, F.col(ms), "max", lowest_of(n_feeds), "_seen", T.LongType(), inclusive=False, start=seeds)
     return (
         seen.withColumn("ws", floor_ms(F.col(ms), size_ms))
         .withColumn("watermark", _watermark(F.col("_seen"), delay_ms).cast("bigint"))

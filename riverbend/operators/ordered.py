@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from operator import add
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
@@ -30,7 +30,8 @@ ROWS_PER_RANGE = 2_000_000
 ROWS_AT_ONCE = 256
 RANGE, _IS_ROW, _VALUE, _BEFORE = "_prefix_range", "_prefix_is_row", "_prefix_value", "_prefix_before"
 _AGGREGATES = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
-_COMBINED = {"sum": add, "max": max, "min": min}
+#: How two numbers become one, and the number that changes nothing.
+_COMBINED = {"sum": (np.add, 0), "max": (np.maximum, np.iinfo(np.int64).min), "min": (np.minimum, np.iinfo(np.int64).max)}
 
 
 def order_numbers(df: DataFrame, order: Sequence[str | Column]) -> list[Column]:
@@ -136,7 +137,7 @@ def row_number_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str |
 
 
 def with_running_state(df: DataFrame, order: Sequence[str], by: str, value: Column, kind: str,
-                       look: Callable[[dict[str, int]], object], result: str, result_type: T.DataType,
+                       look: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Array], result: str, result_type: T.DataType,
                        inclusive: bool = True, start: dict[str, int] | None = None,
                        num_ranges: int | None = None) -> DataFrame:
     """Add ``result``: what ``look`` reads from the state of all ``by`` values when a row arrives.
@@ -145,6 +146,10 @@ def with_running_state(df: DataFrame, order: Sequence[str], by: str, value: Colu
     of its whole-number ``value``, the row's own included if ``inclusive``;
     ``start`` is the state before the first row.  Rows where either is NULL
     leave the state as it is.  Any number of ``by`` values may occur.
+
+    ``look(names, numbers, seen)`` gets many rows at a time: the ``by`` values,
+    and two arrays with a line for each row and a column for each name, of
+    which ``seen`` tells where there is a number yet.
     """
     ranged, count = with_ranges(df.withColumn(_VALUE, value.cast("long")), order, num_ranges)
     along = Window.partitionBy(by).orderBy(RANGE)
@@ -161,26 +166,55 @@ def with_running_state(df: DataFrame, order: Sequence[str], by: str, value: Colu
         ranged.unionByName(before, allowMissingColumns=True)
         .repartition(RANGE).sortWithinPartitions(RANGE, F.col(_BEFORE).isNull(), *order)
     )
-    combine, names, first = _COMBINED[kind], df.columns, start or {}
-    schema = T.StructType([*marked.select(*names).schema, T.StructField(result, result_type)])
-    arrow_type = pa.map_(pa.string(), pa.int64()) if isinstance(result_type, T.MapType) else pa.int64()
+    (combine, neutral), columns, first = _COMBINED[kind], df.columns, start or {}
+    schema = T.StructType([*marked.select(*columns).schema, T.StructField(result, result_type)])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, state = None, {}
-        for batch in batches:
-            for row in range(0, len(batch), ROWS_AT_ONCE):
-                part, found = batch.slice(row, ROWS_AT_ONCE), []
-                for number, known, key, amount in zip(*(part[c].to_pylist() for c in (RANGE, _BEFORE, by, _VALUE))):
-                    if number != at:
-                        at, state = number, dict(first)
-                    if known is None and not inclusive:
-                        found.append(look(state))
-                    for name, more in known or [(key, amount)]:
-                        if name is not None and more is not None:
-                            state[name] = combine(state[name], more) if name in state else more
-                    if known is None and inclusive:
-                        found.append(look(state))
-                rows = pa.Table.from_batches([part]).filter(pc.is_null(part[_BEFORE])).select(names)
-                yield from rows.append_column(result, pa.array(found, arrow_type)).to_batches()
+        at, places, numbers, seen = None, {}, np.array([], np.int64), np.array([], bool)
+        for part in (batch.slice(row, ROWS_AT_ONCE) for batch in batches for row in range(0, len(batch), ROWS_AT_ONCE)):
+            ranges = part[RANGE].to_numpy(zero_copy_only=False)
+            edges = [0, *(np.flatnonzero(np.diff(ranges)) + 1), len(part)]
+            for lo, hi in zip(edges, edges[1:]):
+                rows = part.slice(lo, hi - lo)
+                if ranges[lo] != at:
+                    at, state = ranges[lo], dict(first)
+                    if rows[_BEFORE][0].is_valid:
+                        for name, number in rows[_BEFORE][0].as_py():
+                            state[name] = int(combine(state.get(name, neutral), number))
+                        rows = rows.slice(1)
+                    places = {name: place for place, name in enumerate(state)}
+                    numbers, seen = np.array([*state.values()], np.int64), np.ones(len(state), bool)
+                named = rows[by].dictionary_encode()
+                place = np.array([*(places.setdefault(name, len(places)) for name in named.dictionary.to_pylist()), -1])
+                more = len(places) - len(numbers)
+                numbers, seen = np.append(numbers, np.full(more, neutral)), np.append(seen, np.zeros(more, bool))
+                # line 0 is the state before the first row, line i that after row i
+                steps, news = np.full((len(rows) + 1, len(places)), neutral), np.zeros((len(rows) + 1, len(places)), bool)
+                steps[0], news[0] = numbers, seen
+                counts = np.flatnonzero(pc.and_(rows[by].is_valid(), rows[_VALUE].is_valid()).to_numpy(zero_copy_only=False))
+                which = place[named.indices.fill_null(-1).to_numpy(zero_copy_only=False)][counts]
+                steps[counts + 1, which] = rows[_VALUE].fill_null(0).to_numpy(zero_copy_only=False)[counts]
+                news[counts + 1, which] = True
+                steps, news = combine.accumulate(steps), np.logical_or.accumulate(news)
+                numbers, seen = steps[-1], news[-1]
+                shown = slice(1, None) if inclusive else slice(None, -1)
+                found = look(np.array([*places], object), steps[shown], news[shown])
+                yield from pa.Table.from_batches([rows]).select(columns).append_column(result, found).to_batches()
 
     return marked.mapInArrow(walk, schema)
+
+
+def lowest_of(count: int) -> Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Array]:
+    """For ``with_running_state``: the lowest number of all names, null until ``count`` names have one."""
+
+    def look(names: np.ndarray, numbers: np.ndarray, seen: np.ndarray) -> pa.Array:
+        lowest = np.where(seen, numbers, np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
+        return pa.array(lowest, mask=seen.sum(axis=1) < max(count, 1))
+
+    return look
+
+
+def as_maps(names: np.ndarray, numbers: np.ndarray, seen: np.ndarray) -> pa.Array:
+    """For ``with_running_state``: a map of all names that have a number."""
+    ends = np.append(0, np.cumsum(seen.sum(axis=1)))
+    return pa.MapArray.from_arrays(pa.array(ends, pa.int32()), pa.array(names[np.nonzero(seen)[1]], pa.string()), pa.array(numbers[seen]))

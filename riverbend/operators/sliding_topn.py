@@ -119,3 +119,42 @@ def top_n_from_segments(seg: DataFrame, item: str, size_ms: int, slide_ms: int,
     return top.select(F.timestamp_millis(start).alias("window_start"),
                       F.timestamp_millis(start + F.lit(size_ms)).alias("window_end"),
                       F.col("rank").cast("int"), F.col(item).alias("item"), F.col("sales").cast("bigint"))
+
+
+def approx_sliding_top_n(events: DataFrame, item: str, ts: str, size_ms: int, slide_ms: int, n: int, tracked: int) -> DataFrame:
+    """(window_start, rank, item, sales): about the best ``n`` items per sliding window, from sketches of bounded size.
+
+    A sketch keeps at most ``tracked`` items (a power of 2).  Its counts are
+    exact until there are more than three quarters of that; beyond it they are
+    off by at most about ``3.5 / tracked`` of the window's messages.
+
+    Each pane has one sketch.  Panes are put in blocks as long as a window, and
+    merged along the block from either end.  A window that starts inside a
+    block is the rest of that block and the beginning of the next, so it takes
+    two sketches whatever its number of panes.
+    """
+    if size_ms % slide_ms:
+        raise ValueError("the slide must divide the window size")
+    span = size_ms // slide_ms
+    panes = (
+        events.select(item, F.floor(epoch_ms(ts) / F.lit(slide_ms)).cast("bigint").alias("p")).groupBy("p")
+        .agg(F.expr(f"approx_top_k_accumulate(`{item}`, {tracked})").alias("sketch"))
+        .withColumn("first", F.col("p") - F.pmod("p", F.lit(span)))
+    )
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    block = Window.partitionBy("first")
+    along, back = block.orderBy("p"), block.orderBy(F.col("p").desc())
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    from_here = panes.select(merged.over(back.rowsBetween(*so_far)).alias("sketch"), F.sequence(
+        F.coalesce(F.lag("p").over(along) + 1, F.col("first")), F.col("p")).alias("starts"))
+    # a window that ends with its block is that whole block, which the other side has
+    ends = F.least(F.coalesce(F.lead("p").over(along) - 1, F.col("first") + span - 2), F.col("first") + span - 2)
+    up_to_here = panes.select("p", merged.over(along.rowsBetween(*so_far)).alias("sketch"), ends.alias("end")).where("end >= p").select(
+        "sketch", F.sequence(F.col("p") - span + 1, F.col("end") - span + 1).alias("starts"))
+    windows = from_here.union(up_to_here).select("sketch", F.explode("starts").alias("s")).groupBy("s").agg(merged.alias("sketch"))
+    # some more than n, so that items with equal counts come in order
+    found = F.expr(f"approx_top_k_estimate(sketch, {min(10 * n, tracked)})")
+    ranked = F.slice(F.array_sort(F.transform(found, lambda one: F.struct((-one["count"]).alias("less"), one["item"].alias("item")))), 1, n)
+    return windows.select("s", F.posexplode(ranked).alias("at", "one")).select(
+        F.timestamp_millis(F.col("s") * slide_ms).alias("window_start"), (F.col("at") + 1).alias("rank"), "one.item",
+        (-F.col("one.less")).cast("double").alias("sales"))

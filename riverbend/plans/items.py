@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.times import bucket_start
-from riverbend.operators.sliding_topn import item_segments, pruned_top_n_from_segments, sliding_top_n
+from riverbend.operators.sliding_topn import approx_sliding_top_n, sliding_top_n
 from riverbend.session import work_dir
 from riverbend.sources.message_log import decode_records, utf8
 from riverbend.sources.tables import read_table, stream_table
@@ -55,18 +55,13 @@ def sliding_top_items_stream(spark: SparkSession, base_dir: str, n: int = TOP_N,
                              f"{work}/checkpoint")
 
 
-def approx_sliding_top_items(spark: SparkSession, base_dir: str, n: int = TOP_N) -> DataFrame:
-    """(window_start, rank, item, sales): the sliding top items for very large logs, ``sales`` as a double.
+def approx_sliding_top_items(spark: SparkSession, base_dir: str, n: int = TOP_N, tracked: int = 1 << 14) -> DataFrame:
+    """(window_start, rank, item, sales): about the sliding top items, for logs with too many items to count each.
 
-    Items whose counts stay below a per-block bar set by the best-selling
-    candidates are never expanded to windows, so the work follows the items
-    that can rank rather than the whole item universe.  The pruning is
-    exact: the counts carry no error.
+    Every 5 s of the log become one sketch of at most ``tracked`` items.
     """
     events = sales_events(_messages(spark, base_dir, "msg_time", "msg_value"))
-    segments = item_segments(events, "item", "msg_time", WINDOW_MS, SLIDE_MS)
-    top = pruned_top_n_from_segments(segments, "item", WINDOW_MS, SLIDE_MS, n)
-    return top.select("window_start", "rank", "item", F.col("sales").cast("double"))
+    return approx_sliding_top_n(events, "item", "msg_time", WINDOW_MS, SLIDE_MS, n, tracked)
 
 
 def normalised_item(value) -> F.Column:

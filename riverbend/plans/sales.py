@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from riverbend.functions.collections import expand_counts, first_element, last_element
 from riverbend.functions.times import bucket_start
 from riverbend.operators.joins import cross_join
-from riverbend.operators.ordered import ordered_prefix, with_running_state
+from riverbend.operators.ordered import as_maps, ordered_prefix, with_running_state
 from riverbend.operators.ordering import first_n, group_first_n, sort_partitions, top_n
 from riverbend.session import work_dir
 from riverbend.sources.tables import read_table, stream_table
@@ -110,7 +110,7 @@ def totals_snapshot(sales: DataFrame) -> DataFrame:
     """Per sale, a map of each category seen so far to its running quantity, and their sum (NULL adds 0)."""
     seen = with_running_state(
         sales.select("sale_id", "category", "quantity", "sold_at"), ARRIVAL, "category", F.coalesce("quantity", F.lit(0)), "sum",
-        lambda state: list(state.items()), "totals", T.MapType(T.StringType(), T.LongType()))
+        as_maps, "totals", T.MapType(T.StringType(), T.LongType()))
     grand = F.aggregate(F.map_values("totals"), F.lit(0).cast("bigint"), lambda total, q: total + q)
     return seen.select("sale_id", "totals", grand.alias("grand_total"))
 
