@@ -88,28 +88,45 @@ def window_summary(classified: DataFrame, key: str, ms: str, size_ms: int) -> Da
                       F.timestamp_millis("_first").alias("first_time"), F.timestamp_millis("_last").alias("last_time"))
 
 
-def window_firings(classified: DataFrame, key: str, ms: str, order: Sequence[str]) -> DataFrame:
-    """One row per window firing: the on-time firing, then one per allowed row, cumulative.
+def on_time_windows(classified: DataFrame, key: str, ms: str, before: DataFrame | None = None) -> DataFrame:
+    """(key, ws, rows, first, last, fired) of the on-time rows per key and window, added to the windows ``before``."""
+    found = classified.where(F.col("status") == ON_TIME).groupBy(key, "ws").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(ms).alias("first"), F.max(ms).alias("last"), F.lit(0).cast("bigint").alias("fired"))
+    return _added_up(before.unionByName(found), key) if before else found
+
+
+def _added_up(windows: DataFrame, key: str) -> DataFrame:
+    return windows.groupBy(key, "ws").agg(*(how(name).alias(name) for how, name in (
+        (F.sum, "rows"), (F.min, "first"), (F.max, "last"), (F.sum, "fired"))))
+
+
+def firings_of(windows: DataFrame, classified: DataFrame, key: str, ms: str, order: Sequence[str], closed: Column) -> DataFrame:
+    """What ``windows`` fire: first those that are ``closed`` and haven't yet, then once for every allowed row of ``classified``.
 
     Only allowed rows -- those arriving within the lateness span after their
-    window closed -- go through a running window; on-time rows are reduced by
-    a plain aggregate first.
+    window closed -- go through a running window.
     """
-    base = (classified.where(F.col("status") == ON_TIME).groupBy(key, "ws")
-            .agg(F.count(F.lit(1)).alias("_n0"), F.min(ms).alias("_min0"), F.max(ms).alias("_max0")))
-    first = base.select(key, "ws", F.lit(1).alias("firing"), F.col("_n0").alias("rows"),
-                        F.col("_min0").alias("_first"), F.col("_max0").alias("_last"))
+    first = windows.where((F.col("fired") == 0) & closed).withColumn("fired", F.lit(1))
     w = Window.partitionBy(key, "ws").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    allowed = (classified.where(F.col("status") == ALLOWED)
-               .select(key, "ws", F.row_number().over(Window.partitionBy(key, "ws").orderBy(*order)).alias("_k"),
-                       F.min(ms).over(w).alias("_rmin"), F.max(ms).over(w).alias("_rmax")))
-    later = allowed.join(base, [key, "ws"], "left").select(
-        key, "ws",
-        (F.col("_k") + F.when(F.col("_n0").isNotNull(), F.lit(1)).otherwise(F.lit(0))).alias("firing"),
-        (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_k")).alias("rows"),
-        F.least(F.col("_min0"), F.col("_rmin")).alias("_first"),
-        F.greatest(F.col("_max0"), F.col("_rmax")).alias("_last"))
-    out = first.unionByName(later)
-    return out.select(key, F.timestamp_millis("ws").alias("window_start"), F.col("firing").cast("int"),
-                      F.col("rows").cast("bigint"), F.timestamp_millis("_first").alias("first_time"),
-                      F.timestamp_millis("_last").alias("last_time"))
+    allowed = classified.where(F.col("status") == ALLOWED).select(
+        key, "ws", F.count(F.lit(1)).over(w).alias("_k"), F.min(ms).over(w).alias("_rmin"), F.max(ms).over(w).alias("_rmax"))
+    fired = F.when(F.col("fired").isNull(), 0).otherwise(F.greatest("fired", F.lit(1)))
+    later = allowed.join(windows, [key, "ws"], "left").select(
+        key, "ws", (F.coalesce("rows", F.lit(0)) + F.col("_k")).alias("rows"), F.least("first", "_rmin").alias("first"),
+        F.greatest("last", "_rmax").alias("last"), (fired + F.col("_k")).alias("fired"))
+    return first.unionByName(later).select(
+        key, F.timestamp_millis("ws").alias("window_start"), F.col("fired").cast("int").alias("firing"), F.col("rows").cast("bigint"),
+        F.timestamp_millis("first").alias("first_time"), F.timestamp_millis("last").alias("last_time"))
+
+
+def windows_after(windows: DataFrame, classified: DataFrame, key: str, ms: str, closed: Column) -> DataFrame:
+    """``windows`` once :func:`firings_of` has run: their rows with the allowed ones, and how often each has fired."""
+    allowed = classified.where(F.col("status") == ALLOWED).groupBy(key, "ws").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(ms).alias("first"), F.max(ms).alias("last"), F.count(F.lit(1)).alias("fired"))
+    fired = F.when((F.col("fired") == 0) & closed, 1).otherwise(F.col("fired"))
+    return _added_up(windows.withColumn("fired", fired).unionByName(allowed), key)
+
+
+def window_firings(classified: DataFrame, key: str, ms: str, order: Sequence[str]) -> DataFrame:
+    """One row per window firing: the on-time firing, then one per allowed row, cumulative."""
+    return firings_of(on_time_windows(classified, key, ms), classified, key, ms, order, F.lit(True))

@@ -7,10 +7,11 @@ redeliveries, and land the log resumably into a keyed table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbend.functions.times import bucket_start
+from riverbend.operators.ordered import ordered_prefix
 from riverbend.operators.sliding_topn import approx_sliding_top_n, sliding_top_n
 from riverbend.session import work_dir
 from riverbend.sources.message_log import decode_records, utf8
@@ -83,6 +84,30 @@ def item_hourly_counts_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_item_counts(_messages(spark, base_dir))
 
 
+def next_purchases(messages: DataFrame, n: int) -> DataFrame:
+    """(item, rank, next_item, times, followed): the ``n`` items that buyers most often buy right after each item.
+
+    The sale before each sale is the latest one along the log, so a buyer with
+    very many sales is spread over ranges of time.
+    """
+    sales = messages.dropDuplicates(RECORD_ID).select(
+        utf8("msg_key").alias("buyer"), normalised_item(F.col("msg_value")).alias("item"), "msg_time", *RECORD_ID)
+    order = ["msg_time", *RECORD_ID]
+    paired = ordered_prefix(sales.where("buyer is not null and item != ''"), ["buyer"], order,
+                            {"before": ("max", F.struct(*order, "item"))}, inclusive=False)
+    pairs = (paired.where("before is not null").groupBy(F.col("before.item").alias("item"), F.col("item").alias("next_item"))
+             .agg(F.count(F.lit(1)).alias("times")))
+    best = Window.partitionBy("item").orderBy(F.col("times").desc(), "next_item")
+    followed = pairs.groupBy("item").agg(F.sum("times").alias("followed"))
+    ranked = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return ranked.join(followed, "item").select("item", "rank", "next_item", "times", "followed")
+
+
+def item_next_purchases(spark: SparkSession, base_dir: str, n: int = TOP_N) -> DataFrame:
+    """For every item, what its buyers most often buy next; redelivered sales count once."""
+    return next_purchases(_messages(spark, base_dir), n)
+
+
 def consume_items(spark: SparkSession, messages: DataFrame, work: str, committed: DataFrame | None = None) -> DataFrame:
     """Land a stream of item messages in the table of a consumer group, each record once; returns the table.
 
@@ -142,3 +167,12 @@ KAFKA_INGEST_DUCKDB = """
 SELECT DISTINCT topic, partition, "offset", msg_time, decode(msg_key) AS msg_key, decode(msg_value) AS msg_value
 FROM item_messages
 """
+
+NEXT_PURCHASES_DUCKDB = r"""
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM item_messages WHERE msg_key IS NOT NULL),
+s AS (SELECT decode(msg_key) AS buyer, lower(regexp_replace(decode(msg_value), '^\s+|\s+$', '', 'g')) AS item, msg_time, topic, partition, "offset" FROM d),
+f AS (SELECT item, lead(item) OVER (PARTITION BY buyer ORDER BY msg_time NULLS FIRST, topic, partition, "offset") AS next_item FROM s WHERE item <> ''),
+p AS (SELECT item, next_item, count(*) AS times FROM f WHERE next_item IS NOT NULL GROUP BY ALL)
+SELECT item, (row_number() OVER (PARTITION BY item ORDER BY times DESC, next_item))::INT AS rank, next_item, times,
+       (sum(times) OVER (PARTITION BY item))::BIGINT AS followed FROM p QUALIFY rank <= 3
+"""

@@ -9,15 +9,17 @@ data quality per feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riverbend.functions.times import epoch_ms, parse_event_time
 from riverbend.operators import lateness as L
 from riverbend.operators.asof import sessions
+from riverbend.operators.ordered import ordered_prefix
 from riverbend.session import work_dir
 from riverbend.sources.delimited import parse_sensor_lines
 from riverbend.sources.tables import read_table, stream_table
-from riverbend.streaming.late_data import classify_stream
+from riverbend.streaming.late_data import classify_stream, run_window_firings
 
 WINDOW_MS = 3000
 DELAY_MS = 10_000
@@ -100,13 +102,12 @@ def sensor_late_lines_stream(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def sensor_window_firings_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                                 max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Window firings under 2 s allowed lateness, from lines classified batch by batch on a stream."""
+                                 max_files_per_trigger: int | None = 1, ended: bool = True) -> DataFrame:
+    """Window firings under 2 s allowed lateness on a stream, each landed by the micro-batch that caused it."""
     work = out_dir or work_dir(spark, "firings-stream")
     stream = stream_table(spark, base_dir, "reading_lines", max_files_per_trigger)
-    landed = classify_stream(spark, stream, sensor_rows, "ms", ARRIVAL, WINDOW_MS, DELAY_MS, LATENESS_MS, work,
-                             f"{work}/checkpoint")
-    return L.window_firings(landed, "key", "ms", ARRIVAL)
+    return run_window_firings(spark, stream, sensor_rows, "key", "ms", ARRIVAL, WINDOW_MS, DELAY_MS, LATENESS_MS, work,
+                              f"{work}/checkpoint", ended)
 
 
 def multi_feed_window_summary_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -184,6 +185,43 @@ def late_line_report_per_feed(spark: SparkSession, base_dir: str) -> DataFrame:
                                                     for s in (L.ON_TIME, L.ALLOWED, L.LATE)])
 
 
+def event_lags(rows: DataFrame, feed: list[str], ms: str, order: list[str]) -> DataFrame:
+    """Add ``lag``: how far ``ms`` is behind the highest one that the feed had before, 0 if it isn't."""
+    seen = ordered_prefix(rows, feed, order, {"_seen": ("max", F.col(ms))}, inclusive=False)
+    return seen.withColumn("lag", F.greatest(F.coalesce(F.col("_seen") - F.col(ms), F.lit(0)), F.lit(0))).drop("_seen")
+
+
+def watermark_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(source_table, feed, valid_rows, out_of_order, behind_10s, delay_99_ms, delay_999_ms, delay_all_ms) for each feed.
+
+    The delays are those with which a watermark keeps 99 %, 99.9 % or all of
+    the feed's rows.  Lags are counted per millisecond, so what has to be
+    sorted for a feed is as long as its longest lag, however many rows it has.
+    """
+    def timed(table: str, number: str, time: str) -> DataFrame:
+        rows = read_table(spark, base_dir, table, [number, time, "received_at"])
+        return rows.select(F.lit(table).alias("feed"), "received_at", F.col(number).alias("number"), epoch_ms(parse_event_time(time)).alias("ms"),
+                           F.lit(table).alias("source_table"))
+
+    lines = sensor_rows(_lines(spark, base_dir)).select("feed", "received_at", F.col("line_id").alias("number"), "ms",
+                                                        F.lit("reading_lines").alias("source_table"))
+    rows = timed("trades", "trade_id", "tx_time").union(timed("quotes", "quote_id", "md_time")).union(lines).where("ms is not null")
+    feed = ["source_table", "feed"]
+    counted = event_lags(rows, feed, "ms", ["received_at", "number", "ms"]).groupBy(*feed, "lag").agg(F.count("*").alias("n"))
+    up_to = counted.select("*", F.sum("n").over(Window.partitionBy(*feed).orderBy("lag")).alias("up_to"),
+                           F.sum("n").over(Window.partitionBy(*feed)).alias("all"))
+
+    def rows_behind(ms: int) -> Column:
+        return F.sum(F.when(F.col("lag") > ms, F.col("n")).otherwise(0))
+
+    def delay(per_mille: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 1000 >= F.col("all") * per_mille, F.col("lag")))
+
+    return up_to.groupBy(*feed).agg(
+        F.sum("n").alias("valid_rows"), rows_behind(0).alias("out_of_order"), rows_behind(DELAY_MS).alias("behind_10s"),
+        delay(990).alias("delay_99_ms"), delay(999).alias("delay_999_ms"), delay(1000).alias("delay_all_ms"))
+
+
 # DuckDB statements stating what the sensor jobs return, used to check them.
 _CLASSIFIED = r"""
 WITH parsed AS (
@@ -282,3 +320,18 @@ FROM classified WHERE watermark < ws + 3000 - 1 GROUP BY key, ws
 MULTI_FEED_LATE_DUCKDB = _MULTI_FEED_CLASSIFIED + """
 SELECT line_id, feed, key, make_timestamp(ms * 1000) AS event_time FROM classified WHERE watermark >= ws + 3000 - 1
 """
+
+DELAY_REPORT_DUCKDB = _CLASSIFIED.format(lateness=0) + r""",
+texts AS (SELECT 'trades' AS feed, received_at, trade_id AS number, tx_time AS t FROM trades
+          UNION ALL SELECT 'quotes', received_at, quote_id, md_time FROM quotes),
+rows AS (SELECT feed AS source_table, feed, received_at, number, epoch_ms(TRY_CAST(t AS TIMESTAMP)) AS ms FROM texts
+         WHERE regexp_full_match(t, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}')
+         UNION ALL SELECT 'reading_lines', feed, received_at, line_id, ms FROM valid),
+lags AS (SELECT *, greatest(coalesce(max(ms) OVER (PARTITION BY source_table, feed ORDER BY received_at NULLS FIRST, number NULLS FIRST, ms
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - ms, 0), 0) AS lag FROM rows WHERE ms IS NOT NULL),
+placed AS (SELECT *, 1000 * count(*) OVER (PARTITION BY source_table, feed ORDER BY lag) AS up_to,
+                  count(*) OVER (PARTITION BY source_table, feed) AS n FROM lags)
+SELECT source_table, feed, count(*) AS valid_rows, count(*) FILTER (WHERE lag > 0) AS out_of_order, count(*) FILTER (WHERE lag > 10000) AS behind_10s,
+       min(lag) FILTER (WHERE up_to >= 990 * n) AS delay_99_ms, min(lag) FILTER (WHERE up_to >= 999 * n) AS delay_999_ms, max(lag) AS delay_all_ms
+FROM placed GROUP BY source_table, feed
+"""

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riverbend.functions.times import floor_ms
@@ -120,3 +121,34 @@ def window_process_stream(stream: DataFrame, ms: str, size_ms: int, keys: Sequen
 
     return placed.groupBy("_span", "_group").applyInPandasWithState(
         step, schema, "rows binary", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def follow_in_order(stream: DataFrame, key: str, ms: str, order: Sequence[str],
+                    step: Callable[[int | None, pd.DataFrame], tuple[int | None, pd.DataFrame]], schema: str) -> DataFrame:
+    """Hand each ``key``'s rows to ``step(carried, rows)`` in their ``order``, whatever order they come in.
+
+    ``step`` returns what to carry on to the key's next rows (None at first)
+    and the rows to emit.  ``stream`` needs a watermark; rows wait in the state
+    until it has passed ``ms``, their event time in epoch milliseconds, so that
+    nothing earlier can follow.
+    """
+    columns = T.StructType.fromDDL(schema).names
+
+    def follow(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if pd.isna(group[0]):
+            return  # the row that ends the input
+        packed, carried = state.get if state.exists else (None, None)
+        held = [pa.ipc.open_stream(packed).read_all()] if packed else []
+        if not state.hasTimedOut:
+            held += [pa.Table.from_pandas(batch, preserve_index=False) for batch in batches]
+        rows = pa.concat_tables(held, promote_options="permissive")
+        has_passed = pc.less_equal(rows[ms], state.getCurrentWatermarkMs())
+        due, rest = rows.filter(has_passed), rows.filter(pc.invert(has_passed))
+        if len(due):
+            carried, found = step(carried, due.sort_by([(name, "ascending") for name in order]).to_pandas())
+            yield found[columns]
+        state.update((_packed(rest) if len(rest) else None, carried))
+        if len(rest):
+            state.setTimeoutTimestamp(pc.min(rest[ms]).as_py())
+
+    return stream.groupBy(key).applyInPandasWithState(follow, schema, "rows binary, carried long", "append", GroupStateTimeout.EventTimeTimeout)

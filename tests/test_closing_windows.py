@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from helpers import rows_of
-from riverbend.plans import counters, trades
+from riverbend.plans import counters, prices, sensors, text, trades
 
 
 def at(second, code="AB000001"):
@@ -19,7 +20,9 @@ def feeds(spark, scratch):
     """A folder of made-up feeds, and a function that lets more rows arrive there as a file."""
     schemas = {"trades": "trade_id long, tx_time string, tx_code string, tx_value double",
                "quotes": "quote_id long, md_time string, md_code string, md_value double",
-               "counter_ticks": "key long, tick_ms long, value long"}
+               "counter_ticks": "key long, tick_ms long, value long",
+               "text_lines": "line_id long, source string, logged_at timestamp, line string",
+               "reading_lines": "line_id long, feed string, received_at timestamp, line string"}
 
     def arrive(name, rows):
         spark.createDataFrame(rows, schemas[name]).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
@@ -68,3 +71,60 @@ def test_callback_gets_all_ticks_of_a_closed_window(spark, feeds):
     assert summary(False) == [(-1, 0, 1, -2), (7, 0, 2, 5 + (1 << 31))]
     arrive("counter_ticks", [(7, 100, 9)])  # too late
     assert summary(True) == [(-1, 0, 1, -2), (7, 0, 2, 5 + (1 << 31)), (7, 5, 2, 2)]
+
+
+def test_alerts_follow_event_time_not_arrival(spark, feeds):
+    base, arrive = feeds
+    out = os.path.join(base, "job")
+
+    def alerts(ended):
+        found = prices.quote_move_alerts(spark, base, delay="10 seconds", out_dir=out, ended=ended)
+        return sorted((row[0], *row[3:]) for row in rows_of(found))
+
+    arrive("quotes", [(2, *at(3), 1.05), (1, *at(1), 1.0), (3, *at(3), 1.08), (9, *at(4), None), (8, *at(4), 0.001)])
+    assert alerts(False) == []  # nothing is certain yet
+    arrive("quotes", [(4, *at(2), 1.04), (5, *at(30), 1.1025)])
+    assert alerts(False) == [(2, 105, 100)]
+    arrive("quotes", [(6, *at(2), 9.0)])  # too late
+    assert alerts(True) == [(2, 105, 100), (5, 110, 105)]
+
+
+def test_new_words_come_out_once(spark, feeds):
+    base, arrive = feeds
+    out = os.path.join(base, "job")
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def words(ended):
+        found = text.log_new_words(spark, base, "10 seconds", out, ended)
+        return {row[0]: row[3] for row in rows_of(found)}
+
+    def line(number, second, words):
+        return number, "a.log", start + dt.timedelta(seconds=second), words
+
+    arrive("text_lines", [line(3, 5, "Disk full"), line(2, 5, "disk"), line(4, 6, ""), line(5, 7, None)])
+    assert words(False) == {}
+    arrive("text_lines", [line(1, 4, "FULL"), line(6, 60, "disk ok")])
+    assert words(False) == {"disk": 2, "full": 1}
+    arrive("text_lines", [line(7, 61, "full ok")])
+    assert words(True) == {"disk": 2, "full": 1, "ok": 6}
+
+
+def test_each_run_adds_only_new_firings(spark, feeds):
+    base, arrive = feeds
+    out = os.path.join(base, "job")
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def firings(ended):
+        found = sensors.sensor_window_firings_stream(spark, base, out, ended=ended)
+        return sorted((row[1].second, *row[2:4]) for row in rows_of(found))
+
+    def line(number, ms):
+        return number, "feed-a", start + dt.timedelta(seconds=number), f"s,{ms}"
+
+    arrive("reading_lines", [line(1, 1000), line(2, 2000), line(3, 12_000)])
+    assert firings(False) == []  # the watermark is at 2 s
+    arrive("reading_lines", [line(4, 13_500)])
+    assert firings(False) == [(0, 1, 2)]
+    arrive("reading_lines", [line(5, 500), line(6, 15_500), line(7, 100)])  # allowed, then too late
+    assert firings(False) == [(0, 1, 2), (0, 2, 3)]
+    assert firings(True) == [(0, 1, 2), (0, 2, 3), (12, 1, 2), (15, 1, 1)]

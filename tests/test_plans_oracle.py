@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_matches_sql
-from riverbend.plans import counters, items, lines, people, sales, sensors, text, trades
+from riverbend.plans import counters, items, lines, people, prices, sales, sensors, text, trades
 
 CASES = [
     (counters.global_tumbling_sum, counters.GLOBAL_WINDOW_SUM_DUCKDB),
@@ -64,6 +64,13 @@ CASES = [
     (text.sliding_word_count, text.SLIDING_WORD_COUNT_DUCKDB),
     (text.hourly_word_count, text.HOURLY_WORD_COUNT_DUCKDB),
     (text.counted_line_copy, text.LINE_COUNT_DUCKDB),
+    (sensors.watermark_delay_report, sensors.DELAY_REPORT_DUCKDB),
+    (items.item_next_purchases, items.NEXT_PURCHASES_DUCKDB),
+    (items.approx_sliding_top_items, items.APPROX_TOP_ITEMS_DUCKDB),
+    (text.log_file_keywords, text.LOG_KEYWORDS_DUCKDB),
+    (text.log_new_words, text.NEW_WORDS_DUCKDB),
+    (prices.minute_price_grid, prices.PRICE_GRID_DUCKDB),
+    (prices.quote_move_alerts, prices.MOVE_ALERTS_DUCKDB),
 ]
 
 
