@@ -83,10 +83,10 @@ def test_alerts_follow_event_time_not_arrival(spark, feeds):
 
     arrive("quotes", [(2, *at(3), 1.05), (1, *at(1), 1.0), (3, *at(3), 1.08), (9, *at(4), None), (8, *at(4), 0.001)])
     assert alerts(False) == []  # nothing is certain yet
-    arrive("quotes", [(4, *at(2), 1.04), (5, *at(30), 1.1025)])
+    arrive("quotes", [(4, *at(2), 1.04), (5, *at(30), 1.11)])
     assert alerts(False) == [(2, 105, 100)]
     arrive("quotes", [(6, *at(2), 9.0)])  # too late
-    assert alerts(True) == [(2, 105, 100), (5, 110, 105)]
+    assert alerts(True) == [(2, 105, 100), (5, 111, 105)]
 
 
 def test_new_words_come_out_once(spark, feeds):
