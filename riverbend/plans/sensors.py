@@ -18,7 +18,7 @@ from riverbend.operators.asof import sessions
 from riverbend.operators.ordered import ordered_prefix
 from riverbend.session import work_dir
 from riverbend.sources.delimited import parse_sensor_lines
-from riverbend.sources.tables import read_table, stream_table
+from riverbend.sources.tables import read_table, stream_in_order, stream_table
 from riverbend.streaming.late_data import classify_stream, run_window_firings
 
 WINDOW_MS = 3000
@@ -119,7 +119,7 @@ def multi_feed_window_summary_stream(spark: SparkSession, base_dir: str, out_dir
     """
     work = out_dir or work_dir(spark, "multi-feed-stream")
     n_feeds = L.count_feeds(_lines(spark, base_dir), "feed")
-    stream = stream_table(spark, base_dir, "reading_lines", max_files_per_trigger)
+    stream = stream_in_order(spark, base_dir, "reading_lines", ARRIVAL, max_files_per_trigger)
     landed = classify_stream(spark, stream, sensor_rows, "ms", ARRIVAL, WINDOW_MS, DELAY_MS, 0, work,
                              f"{work}/checkpoint", feed="feed", n_feeds=n_feeds)
     multi_feed_late_lines(landed).write.mode("overwrite").parquet(f"{work}/late")

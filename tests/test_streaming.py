@@ -246,19 +246,27 @@ def test_top_items_lose_no_late_file(spark, scratch):
 
 
 def test_streams_that_follow_arrival_order_refuse_a_late_file(spark, scratch):
+    """Files of one run may come in any order; one that is earlier than what a run before has counted may not."""
     from riverbend.plans import sales, sensors
 
     # made-up rows, the newest in the first file
-    rows = spark.range(400).withColumn("at", F.timestamp_seconds("id"))
-    _newest_first(rows.select(F.col("id").alias("sale_id"), F.lit("a").alias("category"), F.lit(1).alias("quantity"),
-                              F.col("at").alias("sold_at")), "sale_id", os.path.join(scratch, "category_sales.parquet"))
-    with pytest.raises(StreamingQueryException, match="out of order"):
-        sales.running_category_quantity_stream(spark, scratch, out_dir=os.path.join(scratch, "running"))
-    _newest_first(rows.select(F.col("id").alias("line_id"), F.lit("f").alias("feed"), F.col("at").alias("received_at"),
-                              F.concat(F.lit("s,"), F.col("id") * 1000).alias("line")), "line_id",
-                  os.path.join(scratch, "reading_lines.parquet"))
-    with pytest.raises(StreamingQueryException, match="out of order"):
-        sensors.sensor_late_lines_stream(spark, scratch, out_dir=os.path.join(scratch, "late"))
+    rows = spark.range(-9, 400).withColumn("at", F.timestamp_seconds("id")).withColumn("s", F.pmod(F.hash("id"), F.lit(30)))
+    sold = rows.select(F.col("id").alias("sale_id"), F.lit("a").alias("category"), F.lit(1).alias("quantity"), F.col("at").alias("sold_at"))
+    ticks = rows.select(F.col("id").alias("tick_id"), F.col("id").alias("tick_ms"), F.col("id") % 3, F.col("s").alias("value")).toDF(
+        "tick_id", "tick_ms", "key", "value")
+    lines = rows.select(F.col("id").alias("line_id"), F.when(F.col("id") % 3 > 0, "f").otherwise("g").alias("feed"), F.col("at").alias("received_at"),
+                        F.concat(F.lit("s,"), (F.col("id") + 100 - F.col("s")) * 1000).alias("line"))
+    for name, table, number, jobs in (
+            ("reading_lines", lines, "line_id", [(sensors.multi_feed_window_summary_stream, sensors.multi_feed_window_summary)])):
+        folder = os.path.join(scratch, f"{name}.parquet")
+        _newest_first(table.where(F.col(number) >= 0), number, folder)
+        for stream, batch in jobs:
+            expected = sorted(rows_of(batch(spark, scratch)))
+            assert expected and sorted(rows_of(stream(spark, scratch, out_dir=os.path.join(scratch, stream.__name__)))) == expected
+        table.where(F.col(number) < 0).coalesce(1).write.mode("append").parquet(folder)
+        for stream, _ in jobs:
+            with pytest.raises(StreamingQueryException, match="out of order"):
+                stream(spark, scratch, out_dir=os.path.join(scratch, stream.__name__))
 
 
 def test_running_totals_go_on_over_micro_batches(spark, scratch):
