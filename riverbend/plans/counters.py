@@ -18,7 +18,7 @@ from riverbend.operators.routing import connect_map, select_route, split_labels
 from riverbend.operators.window_process import window_process
 from riverbend.operators.windows import tumbling_aggregate
 from riverbend.session import work_dir
-from riverbend.sources.tables import read_table, stream_table
+from riverbend.sources.tables import read_table, stream_in_order, stream_table
 from riverbend.streaming.closing import run_feeds, window_process_stream
 from riverbend.streaming.keyed_state import run_running_total
 from riverbend.streaming.runner import read_latest, read_totals, run_partials, run_upsert
@@ -130,7 +130,7 @@ def pairwise_key_average_stream(spark: SparkSession, base_dir: str, out_dir: str
     has of every pair, so a pair may be split between two of them.
     """
     work = out_dir or work_dir(spark, "pairwise-stream")
-    stream = stream_table(spark, base_dir, "counter_ticks", 1).select("tick_id", "tick_ms", "key", "value")
+    stream = stream_in_order(spark, base_dir, "counter_ticks", TICK_ORDER).select("tick_id", "tick_ms", "key", "value")
     parts = run_running_total(spark, stream, "key", TICK_ORDER, F.lit(1), "row_no", lambda rows: group_sums(rows, 2), work,
                               f"{work}/checkpoint")
     sums = parts.groupBy("key", "pair_no").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
