@@ -17,7 +17,7 @@ from riverbend.operators.joins import cross_join
 from riverbend.operators.ordered import as_maps, ordered_prefix, with_running_state
 from riverbend.operators.ordering import first_n, group_first_n, sort_partitions, top_n
 from riverbend.session import work_dir
-from riverbend.sources.tables import read_table, stream_table
+from riverbend.sources.tables import read_table, stream_in_order, stream_table
 from riverbend.streaming.keyed_state import run_running_total
 
 ARRIVAL = ["sold_at", "sale_id"]
@@ -75,7 +75,7 @@ def running_category_quantity_stream(spark: SparkSession, base_dir: str, out_dir
     sale gives one row.  Results land in ``<out_dir>/out`` and are returned.
     """
     work = out_dir or work_dir(spark, "running-quantity-stream")
-    stream = stream_table(spark, base_dir, "category_sales", 1).select("sale_id", "category", "quantity", "sold_at")
+    stream = stream_in_order(spark, base_dir, "category_sales", ARRIVAL).select("sale_id", "category", "quantity", "sold_at")
     return run_running_total(
         spark, stream, "category", ARRIVAL, F.coalesce("quantity", F.lit(0)), "running_quantity",
         lambda rows: rows.select("sale_id", "category", "running_quantity"), work, f"{work}/checkpoint")

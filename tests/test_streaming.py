@@ -257,6 +257,7 @@ def test_streams_that_follow_arrival_order_refuse_a_late_file(spark, scratch):
     lines = rows.select(F.col("id").alias("line_id"), F.when(F.col("id") % 3 > 0, "f").otherwise("g").alias("feed"), F.col("at").alias("received_at"),
                         F.concat(F.lit("s,"), (F.col("id") + 100 - F.col("s")) * 1000).alias("line"))
     for name, table, number, jobs in (
+            ("category_sales", sold, "sale_id", [(sales.running_category_quantity_stream, sales.running_category_quantity)]),
             ("counter_ticks", ticks, "tick_id", [(counters.pairwise_key_average_stream, counters.pairwise_key_average)]),
             ("reading_lines", lines, "line_id", [(sensors.multi_feed_window_summary_stream, sensors.multi_feed_window_summary)])):
         folder = os.path.join(scratch, f"{name}.parquet")
