@@ -18,7 +18,7 @@ from riverbend.operators.asof import sessions
 from riverbend.operators.ordered import ordered_prefix
 from riverbend.session import work_dir
 from riverbend.sources.delimited import parse_sensor_lines
-from riverbend.sources.tables import read_table, stream_in_order, stream_table
+from riverbend.sources.tables import read_table, stream_in_order
 from riverbend.streaming.late_data import classify_stream, run_window_firings
 
 WINDOW_MS = 3000
@@ -105,7 +105,7 @@ def sensor_window_firings_stream(spark: SparkSession, base_dir: str, out_dir: st
                                  max_files_per_trigger: int | None = 1, ended: bool = True) -> DataFrame:
     """Window firings under 2 s allowed lateness on a stream, each landed by the micro-batch that caused it."""
     work = out_dir or work_dir(spark, "firings-stream")
-    stream = stream_table(spark, base_dir, "reading_lines", max_files_per_trigger)
+    stream = stream_in_order(spark, base_dir, "reading_lines", ARRIVAL, max_files_per_trigger)
     return run_window_firings(spark, stream, sensor_rows, "key", "ms", ARRIVAL, WINDOW_MS, DELAY_MS, LATENESS_MS, work,
                               f"{work}/checkpoint", ended)
 

@@ -260,6 +260,7 @@ def test_streams_that_follow_arrival_order_refuse_a_late_file(spark, scratch):
             ("category_sales", sold, "sale_id", [(sales.running_category_quantity_stream, sales.running_category_quantity)]),
             ("counter_ticks", ticks, "tick_id", [(counters.pairwise_key_average_stream, counters.pairwise_key_average)]),
             ("reading_lines", lines, "line_id", [(sensors.sensor_late_lines_stream, sensors.sensor_late_lines),
+                                                 (sensors.sensor_window_firings_stream, sensors.sensor_window_firings),
                                                  (sensors.multi_feed_window_summary_stream, sensors.multi_feed_window_summary)])):
         folder = os.path.join(scratch, f"{name}.parquet")
         _newest_first(table.where(F.col(number) >= 0), number, folder)
