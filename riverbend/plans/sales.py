@@ -19,6 +19,7 @@ from riverbend.operators.ordering import first_n, group_first_n, sort_partitions
 from riverbend.session import work_dir
 from riverbend.sources.tables import read_table, stream_in_order, stream_table
 from riverbend.streaming.keyed_state import run_running_total
+from riverbend.streaming.runner import BATCH_COL, run_batches, state_folder
 
 ARRIVAL = ["sold_at", "sale_id"]
 HOUR_MS = 3_600_000
@@ -85,24 +86,27 @@ def category_totals_per_trigger(spark: SparkSession, base_dir: str, out_dir: str
                                 max_files_per_trigger: int | None = 1) -> DataFrame:
     """(batch_id, totals, grand_total): a snapshot of every category's running quantity per trigger.
 
-    The sales are read as a stream and summed per category in the state
-    store (complete mode: one row per category, a small result).  Each
-    micro-batch turns the category totals into one map and writes it under
-    its batch id, so a replayed trigger rewrites its own snapshot.
+    The sales are read as a stream.  Each micro-batch adds its own sums to the
+    category totals that the one before left (one row per category), turns them
+    into one map and writes both under its batch id, so a replayed trigger
+    rewrites its own snapshot.
     """
     work = out_dir or work_dir(spark, "totals-per-trigger")
-    sales = stream_table(spark, base_dir, "category_sales", max_files_per_trigger)
-    totals = sales.groupBy("category").agg(F.sum(F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))).alias("q"))
+    sales = stream_table(spark, base_dir, "category_sales", max_files_per_trigger).select(
+        "category", F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)).alias("q"))
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        row = batch.agg(F.map_from_entries(F.collect_list(F.struct("category", "q"))).alias("totals"),
-                        F.sum("q").alias("grand_total"))
+        before, state = state_folder(spark, f"{work}/state", batch_id), f"{work}/state/{BATCH_COL}={batch_id}"
+        sums = batch.groupBy("category").agg(F.sum("q").alias("q"))
+        if before:
+            sums = sums.union(spark.read.parquet(before)).groupBy("category").agg(F.sum("q").alias("q"))
+        sums.write.mode("overwrite").parquet(state)
+        row = spark.read.schema(sums.schema).parquet(state).agg(
+            F.map_from_entries(F.collect_list(F.struct("category", "q"))).alias("totals"), F.sum("q").alias("grand_total"))
         row.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "totals", "grand_total") \
             .write.mode("overwrite").parquet(f"{work}/snapshots/batch={batch_id}")
 
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(snapshot)
-              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True))
-    writer.start().awaitTermination()
+    run_batches(sales, snapshot, f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/snapshots").drop("batch")
 
 

@@ -191,6 +191,21 @@ def test_totals_per_trigger_end_at_the_final_totals(spark, sf_small, scratch):
     assert last.totals == final.totals and last.grand_total == final.grand_total
 
 
+def test_small_totals_take_no_task_for_each_shuffle_partition(spark, scratch):
+    """The totals of three files, one for each trigger; a state store would have a part for every shuffle partition."""
+    from riverbend.plans import sales
+
+    # made-up rows
+    rows = spark.range(30).select(F.col("id").alias("sale_id"), F.concat(F.lit("c"), F.col("id") % 4).alias("category"),
+                                  F.lit(2).alias("quantity"), F.col("id").alias("key"), F.lit(3).alias("value"))
+    for name in ("category_sales", "counter_ticks"):
+        _newest_first(rows, "sale_id", os.path.join(scratch, f"{name}.parquet"), files=3)
+    snaps = sales.category_totals_per_trigger(spark, scratch, out_dir=os.path.join(scratch, "totals"))
+    assert [row.grand_total for row in snaps.orderBy("batch_id").collect()] == [22, 42, 60]
+    for job in ("totals",):
+        assert not os.path.exists(os.path.join(scratch, job, "checkpoint", "state"))
+
+
 def test_ingest_resumes_after_a_stop_without_loss_or_repeats(spark, sf_small, scratch):
     from riverbend.sources.message_log import decode_records
     from riverbend.streaming.ingest import ingest_records
