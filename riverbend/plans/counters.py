@@ -21,7 +21,7 @@ from riverbend.session import work_dir
 from riverbend.sources.tables import read_table, stream_in_order, stream_table
 from riverbend.streaming.closing import run_feeds, window_process_stream
 from riverbend.streaming.keyed_state import run_running_total
-from riverbend.streaming.runner import read_latest, read_totals, run_partials, run_upsert
+from riverbend.streaming.runner import read_totals, run_partials
 
 TICK_ORDER = ["tick_ms", "tick_id"]
 
@@ -177,13 +177,14 @@ def arrival_time_windows(spark: SparkSession, base_dir: str, size: str = "5 seco
     """Keyed 5 s window counts and sums by the wall clock when each micro-batch is processed.
 
     The ticks are read as a stream; every row is stamped with the processing
-    time of its micro-batch, and the windowed counts are upserted per batch
-    (update mode, since no event-time watermark can close a wall-clock window).
+    time of its micro-batch, which lands its own counts and sums.  Those of a
+    window that several micro-batches fall in are added up.
     """
     work = out_dir or work_dir(spark, "arrival-windows")
     ticks = stream_table(spark, base_dir, "counter_ticks", 1).select("key", "value")
-    run_upsert(arrival_windows(ticks, size), f"{work}/out", f"{work}/checkpoint")
-    return read_latest(spark, f"{work}/out", ["key", "window_start"])
+    run_partials(ticks, lambda batch: arrival_windows(batch, size), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").groupBy("key", "window_start", "window_end").agg(
+        F.sum("ticks").alias("ticks"), F.sum("total").alias("total"))
 
 
 def connected_streams_map(spark: SparkSession, base_dir: str) -> DataFrame:

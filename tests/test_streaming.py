@@ -202,7 +202,9 @@ def test_small_totals_take_no_task_for_each_shuffle_partition(spark, scratch):
         _newest_first(rows, "sale_id", os.path.join(scratch, f"{name}.parquet"), files=3)
     snaps = sales.category_totals_per_trigger(spark, scratch, out_dir=os.path.join(scratch, "totals"))
     assert [row.grand_total for row in snaps.orderBy("batch_id").collect()] == [22, 42, 60]
-    for job in ("totals",):
+    windows = counters.arrival_time_windows(spark, scratch, out_dir=os.path.join(scratch, "windows"))
+    assert windows.agg(F.sum("ticks"), F.sum("total"), F.countDistinct("key")).first() == (30, 90, 30)
+    for job in ("totals", "windows"):
         assert not os.path.exists(os.path.join(scratch, job, "checkpoint", "state"))
 
 
