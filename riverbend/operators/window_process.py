@@ -43,9 +43,14 @@ def _group_bounds(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
     return np.append(np.flatnonzero(change), n)
 
 
-def groups_of_sorted(batches: Iterator[pd.DataFrame], cols: Sequence[str]) -> Iterator[pd.DataFrame]:
-    """Each group of the sorted rows as one frame; a group's pieces are joined once, when it ends."""
+def _whole_groups(batches: Iterator[pd.DataFrame], cols: Sequence[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """The sorted rows as frames that hold groups as a whole, with their bounds; a group's pieces are joined once, when it ends."""
     pieces: list[pd.DataFrame] = []
+
+    def joined() -> tuple[pd.DataFrame, np.ndarray]:
+        group = pd.concat(pieces, ignore_index=True)
+        return group, np.array([0, len(group)])
+
     for batch in batches:
         if batch.empty:
             continue
@@ -53,14 +58,41 @@ def groups_of_sorted(batches: Iterator[pd.DataFrame], cols: Sequence[str]) -> It
         if pieces:
             meeting = pd.concat([pieces[-1].iloc[-1:], batch.iloc[:1]], ignore_index=True)
             if len(_group_bounds(meeting, cols)) > 2:
-                yield pd.concat(pieces, ignore_index=True)
+                yield joined()
                 pieces = []
-        for first, end in zip(bounds[:-2], bounds[1:-1]):
-            yield pd.concat([*pieces, batch.iloc[first:end]], ignore_index=True) if pieces else batch.iloc[first:end]
-            pieces = []
+            elif len(bounds) > 2:
+                pieces.append(batch.iloc[:bounds[1]])
+                yield joined()
+                pieces, bounds = [], bounds[1:]
+        if len(bounds) > 2:
+            yield batch.iloc[bounds[0]:bounds[-2]], bounds[:-1] - bounds[0]
         pieces.append(batch.iloc[bounds[-2]:])
     if pieces:
-        yield pd.concat(pieces, ignore_index=True)
+        yield joined()
+
+
+def groups_of_sorted(batches: Iterator[pd.DataFrame], cols: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Each group of the sorted rows as one frame."""
+    for rows, bounds in _whole_groups(batches, cols):
+        for first, end in zip(bounds, bounds[1:]):
+            yield rows.iloc[first:end]
+
+
+def call_per_window(fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], dict], batches: Iterator[pd.DataFrame],
+                    keys: Sequence[str], start: str, size_ms: int) -> Iterator[dict]:
+    """``fn(key, window_start, window_end, rows)`` for each window of rows sorted by ``keys`` and ``start``, the window's first ms.
+
+    There may be a window for almost every row, so all that can be done for
+    many windows at once is: a window then costs one small copy beside ``fn``.
+    """
+    for rows, bounds in _whole_groups(batches, [*keys, start]):
+        starts, names, rest = rows[start].array, [rows[key].array for key in keys], rows.drop(columns=start)
+        for first, end in zip(bounds, bounds[1:]):
+            window = rest.iloc[first:end].copy()
+            window.index = pd.RangeIndex(end - first)
+            at = int(starts[first])
+            yield fn(tuple(name[first] for name in names), pd.Timestamp(at, unit="ms", tz="UTC"),
+                     pd.Timestamp(at + size_ms, unit="ms", tz="UTC"), window)
 
 
 def _frames(rows: Iterator[dict], size: int = 10_000) -> Iterator[pd.DataFrame]:
@@ -85,15 +117,8 @@ def window_process(df: DataFrame, ms: str | Column, size_ms: int, keys: Sequence
                 .repartition(n, *group_cols)
                 .sortWithinPartitions(*group_cols))
 
-    def call(group: pd.DataFrame) -> dict:
-        start_ms = int(group[_WS].iloc[0])
-        key = tuple(group[k].iloc[0] for k in key_list)
-        start = pd.Timestamp(start_ms, unit="ms", tz="UTC")
-        end = pd.Timestamp(start_ms + size_ms, unit="ms", tz="UTC")
-        return fn(key, start, end, group.drop(columns=[_WS]).reset_index(drop=True))
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _frames(map(call, groups_of_sorted(batches, group_cols)))
+        return _frames(call_per_window(fn, batches, key_list, _WS, size_ms))
 
     return arranged.mapInPandas(run, schema)
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riverbend.functions.times import floor_ms
-from riverbend.operators.window_process import groups_of_sorted
+from riverbend.operators.window_process import call_per_window
 from riverbend.streaming.runner import run_append
 
 #: Event time of the row that ends an input; later than any event.
@@ -96,19 +96,14 @@ def window_process_stream(stream: DataFrame, ms: str, size_ms: int, keys: Sequen
     placed = stream.select("*", floor_ms(ms, size_ms * WINDOWS_TOGETHER).alias("_span"), floor_ms(ms, size_ms).alias("_start"),
                            F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("_group"))
 
-    def call(rows: pd.DataFrame) -> dict:
-        start = int(rows["_start"].iloc[0])
-        bounds = (pd.Timestamp(at, unit="ms", tz="UTC") for at in (start, start + size_ms))
-        return fn(tuple(rows[key].iloc[0] for key in keys), *bounds, rows.drop(columns="_start").reset_index(drop=True))
-
     def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if pd.isna(group[0]):
             return  # the row that ends the input
         held = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
         if state.hasTimedOut:
             is_closed = pc.less_equal(held[0]["_start"], state.getCurrentWatermarkMs() - size_ms)
-            closed = held[0].filter(is_closed).to_pandas().sort_values(["_start", *keys], ignore_index=True)
-            yield pd.DataFrame([call(rows) for rows in groups_of_sorted([closed], ["_start", *keys])])
+            closed = held[0].filter(is_closed).to_pandas().sort_values([*keys, "_start"], ignore_index=True)
+            yield pd.DataFrame(call_per_window(fn, iter([closed]), keys, "_start", size_ms))
             rest = held[0].filter(pc.invert(is_closed))
         else:
             new = [pa.Table.from_pandas(batch.drop(columns=["_span", "_group"]), preserve_index=False) for batch in batches]

@@ -170,3 +170,21 @@ def test_window_callback_groups_null_keys_together(spark):
     out = window_process(df, "tick_ms", 5000, ["key"], count,
                          "key bigint, window_start timestamp, window_end timestamp, ticks bigint, total bigint")
     assert sorted((r.key is None, r.ticks) for r in out.collect()) == [(False, 10), (True, 10)]
+
+
+def test_windows_cut_by_batches_reach_the_callback_whole():
+    import pandas as pd
+
+    from riverbend.operators.window_process import call_per_window
+
+    # made-up rows: key, first ms of the window, value
+    rows = pd.DataFrame([(1, 0, 1), (1, 0, 2), (1, 5, 3), (2, 5, 4), (2, 5, 5), (2, 5, 6), (2, 10, 7), (3, 0, 8)], columns=["key", "at", "value"])
+
+    def seen(key, start, end, window):
+        assert list(window.index) == list(range(len(window))) and list(window.columns) == ["key", "value"]
+        return {"key": key[0], "ms": start.value // 10**6, "size": (end - start).value // 10**6, "values": list(window["value"])}
+
+    expected = [(1, 0, 5, [1, 2]), (1, 5, 5, [3]), (2, 5, 5, [4, 5, 6]), (2, 10, 5, [7]), (3, 0, 5, [8])]
+    for size in range(1, 9):
+        batches = (rows.iloc[i:i + size] for i in range(0, 8, size))
+        assert [tuple(found.values()) for found in call_per_window(seen, batches, ["key"], "at", 5)] == expected
