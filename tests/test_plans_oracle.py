@@ -7,6 +7,7 @@ rows and keys, malformed lines).
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql
 from riverbend.plans import counters, items, lines, people, prices, sales, sensors, text, trades
@@ -102,6 +103,12 @@ def test_big_join_fingerprint(spark, sf_small):
     assert fp == sorted(tuple(r) for r in ref)
 
 
+def test_big_join_is_spread_over_tasks(spark, sf_small):
+    pairs = trades.trade_quote_sql_join(spark, sf_small)
+    sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
+
+
 def test_approx_distinct_words_within_five_percent(spark, sf_mid):
     from helpers import duck
 
