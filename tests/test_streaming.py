@@ -9,12 +9,13 @@ import sys
 import time
 import uuid
 
+import duckdb
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from helpers import assert_matches_sql, rows_of
+from helpers import assert_matches_sql, assert_same_bag, rows_of
 from riverbend.plans import connectors, counters, items, people, text, trades
 from riverbend.sinks.list_store import list_push
 from riverbend.sources.tables import read_table
@@ -72,6 +73,24 @@ def test_stream_select_and_stream_join(spark, sf_small, scratch):
     assert_matches_sql(joined, sf_small, trades.TRADE_COLUMNS_JOIN_DUCKDB)
 
 
+@pytest.mark.parametrize(("bound_seconds", "sql"), [(None, trades.TRADE_COLUMNS_JOIN_DUCKDB), (60, trades.BOUNDED_CODE_JOIN_DUCKDB)])
+def test_joined_streams_take_little_space(spark, scratch, bound_seconds, sql):
+    # made-up feeds of one code: a trade every 7 s, a quote every 3 s
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * F.col("step"))
+    spark.range(200).withColumn("step", F.lit(7)).select(
+        F.col("id").alias("trade_id"), at.cast("string").alias("tx_time"), F.lit("XA1").alias("tx_code"), F.rand(1).alias("tx_value"),
+        at.alias("received_at")).write.parquet(f"{scratch}/trades.parquet")
+    spark.range(460).withColumn("step", F.lit(3)).select(F.lit("XA1").alias("md_code"), at.alias("received_at")).write.parquet(f"{scratch}/quotes.parquet")
+    joined = trades.stream_trade_quote_join_csv(spark, scratch, f"{scratch}/work", bound_seconds)
+    con = duckdb.connect()
+    for name in ("trades", "quotes"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{scratch}/{name}.parquet/*.parquet')")
+    assert_same_bag(joined, con.execute(sql).fetchall())
+    folder = f"{scratch}/work/csv"
+    size = sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder) if name.startswith("part-"))
+    assert size < 4 * joined.count()
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
