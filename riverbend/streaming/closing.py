@@ -66,12 +66,16 @@ def unmatched_in_window(left: DataFrame, right: DataFrame, key: str, time: str,
     """Rows of the stream ``left`` without a row of ``right`` of the same ``key`` in the same tumbling window of ``time``.
 
     Both need a watermark.  A row comes out with its ``window`` once both have
-    passed that.  Of ``right`` only the keys of each window are held.
+    passed that.  The state has one entry for each key and window, with the
+    rows of ``left`` in it and whether ``right`` has any.
     """
-    there = right.select(F.col(key).alias("_other_key"), F.window(time, size).alias("_other_window")).dropDuplicates()
-    joined = left.withColumn("window", F.window(time, size)).join(
-        there, (F.col(key) == F.col("_other_key")) & (F.col("window") == F.col("_other_window")), "left_outer")
-    return joined.where(F.col("_other_key").isNull()).drop("_other_key", "_other_window")
+    rows = left.select(time, key, F.struct(*left.columns).alias("_row"))
+    others = right.select(time, key, F.lit(None).cast(rows.schema["_row"].dataType).alias("_row"))
+    # null keys match nothing; a filter for them would also take out the row that ends the input
+    is_match = F.col("_row").isNull() & F.col(key).isNotNull()
+    held = rows.union(others).groupBy(F.window(time, size), key).agg(
+        F.collect_list("_row").alias("_rows"), F.max(is_match).alias("_is_matched"))
+    return held.where(~F.col("_is_matched")).select("window", F.inline("_rows"))
 
 
 def _packed(rows: pa.Table) -> bytes:

@@ -57,6 +57,17 @@ def test_unmatched_quotes(spark, feeds):
     assert sorted((row[0], row[1], row[4]) for row in rows_of(found)) == [(2, "AB000001", None), (3, "AB000001 ", 5.0)]
 
 
+def test_unmatched_rows_are_held_in_one_state_store(spark, feeds):
+    base, arrive = feeds
+    arrive("trades", [(1, *at(1), 1.0), (2, *at(1, None), 2.0), (3, *at(4), 3.0)])
+    arrive("quotes", [(1, *at(2), 1.0), (2, *at(2, None), 1.0)])
+    found = trades.unmatched_trades_per_window_stream(spark, base, out_dir=f"{base}/job")
+    assert sorted(row[0] for row in rows_of(found)) == [2, 3]  # codes that are null match nothing
+    state = f"{base}/job/checkpoint/state"
+    assert [name for name in os.listdir(state) if name.isdigit()] == ["0"]
+    assert [name for name in os.listdir(f"{state}/0/0") if os.path.isdir(f"{state}/0/0/{name}")] in ([], ["_metadata"])
+
+
 def test_callback_gets_all_ticks_of_a_closed_window(spark, feeds):
     base, arrive = feeds
     out = os.path.join(base, "job")
