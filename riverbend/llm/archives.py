@@ -30,6 +30,8 @@ ARC_FIELDS = {
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CRLF = "\r\n"
+#: How Spark writes archives: the usual level of gzip takes most of the time of a conversion.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 #: Bytes of records handed on at a time.
 BATCH_BYTES = 8 << 20
 
@@ -173,7 +175,7 @@ def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str, prefer:
     # a record ends with two line ends, which is what the writer puts between rows
     joined.withColumn("block", block).select(
         F.concat(F.encode(header, "UTF-8"), "block").cast("string").alias("value")
-    ).write.option("lineSep", CRLF * 2).option("compression", "gzip").text(warc_folder)
+    ).write.option("lineSep", CRLF * 2).options(**FAST_GZIP).text(warc_folder)
 
 
 def warc_records(spark: SparkSession, folder: str) -> DataFrame:
