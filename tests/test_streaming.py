@@ -20,6 +20,7 @@ from riverbend.plans import connectors, counters, items, people, text, trades
 from riverbend.sinks.list_store import list_push
 from riverbend.sources.tables import read_table
 from riverbend.streaming.ingest import ingest_records
+from riverbend.streaming import runner, word_count
 from riverbend.streaming.word_count import run_sliding_word_count
 
 
@@ -376,3 +377,22 @@ def test_word_count_after_a_failed_final_write(spark, scratch):
     for _ in range(2):
         counts = run_sliding_word_count(spark, f"{scratch}/lines", f"{scratch}/out", f"{scratch}/checkpoint")
         assert sorted(row[2:] for row in rows_of(counts)) == [("made", 1), ("made", 1), ("up", 2), ("up", 2)]
+
+
+def test_word_count_keeps_tasks_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr(word_count, "TASK_CHARS", 2_000)
+    monkeypatch.setattr(runner, "TASK_PARTIALS", 500)
+    # made-up lines in one file: half of them at the same moment, as lines without a time of their own have it
+    lines = spark.range(2000).select(
+        F.timestamp_seconds(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))).alias("logged_at"),
+        F.concat(F.lit("word w"), F.col("id")).alias("line"))
+    lines.coalesce(1).write.parquet(f"{scratch}/lines")
+    before = spark.conf.get(runner.READ_TASKS, None)
+    counts = run_sliding_word_count(spark, f"{scratch}/lines", f"{scratch}/out", f"{scratch}/checkpoint")
+    assert spark.conf.get(runner.READ_TASKS, None) == before
+    assert counts.where("word = 'word' AND window_start = timestamp_seconds(0)").select("count").collect() == [(1001,)]
+    assert counts.count() == counts.select("window_start", "word").distinct().count()
+    assert counts.agg(F.sum("count")).first()[0] == 2000 * 2 * 2  # two words a line, two windows a moment
+    for folder in ("out/parts", "out/final"):  # each task writes one file
+        rows = spark.read.parquet(f"{scratch}/{folder}").groupBy(F.input_file_name()).count()
+        assert rows.agg(F.max("count")).first()[0] < 1500, folder
